@@ -1,0 +1,136 @@
+"""Keeping stored train lines, and the visit features built from them, current under deliveries."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillroll.operators.aggregates import group_count
+from tillroll.operators.cleaning import complete_lines
+from tillroll.operators.joins import Lookup
+from tillroll.operators.ordering import last_per_key
+from tillroll.operators.visits import BASE_FEATURES, base_features
+from tillroll.sources import files
+from tillroll.sources.keyed_table import KeyedTable
+from tillroll.sources.schemas import LINE_DELIVERIES, TRAIN_LINES
+from tillroll.workspace import materialize
+
+# Of two messages about a line, the one that sorts later by these columns wins.
+MESSAGE_ORDER = ("sent_at", "delivery_id")
+
+_FEATURES_SCHEMA = (
+    "visit_id bigint, trip_type int, scan_count int, is_weekend int, line_count bigint, "
+    "mean_fineline_freq double, fineline_freq_sum double"
+)
+_FREQUENCIES_SCHEMA = "fineline int, fineline_freq bigint, shift bigint"
+
+
+class LineStore:
+    """Stored receipt lines, each with the message that last set it.
+
+    A withdrawn line stays behind as a marker, so that an older message can't bring it back.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._table = KeyedTable(spark, path, LINE_DELIVERIES.toDDL(), ["line_no"])
+
+    def version(self) -> int | None:
+        """The number of merged batches; None before :meth:`load`."""
+        return self._table.version()
+
+    def load(self, lines: DataFrame) -> None:
+        """Store the starting lines, unless an earlier run did."""
+        if self.version() is None:
+            no_message = {name: F.lit(None).cast(LINE_DELIVERIES[name].dataType) for name in MESSAGE_ORDER}
+            self._table.replace(0, lines.withColumns({**no_message, "withdrawn": F.lit(False)}))
+
+    def merge(self, messages: DataFrame) -> None:
+        """Apply the messages that are newer than what is stored. A repeated batch changes nothing."""
+        version = self.version()
+        if version is None:
+            raise RuntimeError("Load the starting lines before merging deliveries.")
+        # Any message beats a line that never had one, and Parquet statistics let the scan skip those.
+        held = self._table.read().where(F.col("delivery_id").isNotNull())
+        held = held.select("line_no", F.struct(*MESSAGE_ORDER).alias("held"))
+        offered = last_per_key(messages, ["line_no"], MESSAGE_ORDER).join(held, "line_no", "left")
+        self._table.upsert(version + 1, offered.where(F.isnull("held") | (F.struct(*MESSAGE_ORDER) > F.col("held"))))
+
+    def lines(self, version: int | None = None) -> DataFrame:
+        """The lines that exist as of ``version``; ``delivery_id`` is null where no message touched one."""
+        return self._existing(self._table.read(version))
+
+    def difference(self, version: int) -> DataFrame:
+        """The lines that batch ``version`` put in, with ``weight`` 1, and those it took out, with -1."""
+        changes = self._table.changes(version)
+        taken_out = self.lines(version - 1).join(changes, "line_no", "left_semi")
+        put_in = self._existing(changes)
+        return put_in.withColumn("weight", F.lit(1)).unionByName(taken_out.withColumn("weight", F.lit(-1)))
+
+    @staticmethod
+    def _existing(stored: DataFrame) -> DataFrame:
+        return stored.where(~F.col("withdrawn")).select(*TRAIN_LINES.names, "delivery_id")
+
+
+class VisitFeatureStore:
+    """Stored base features of the visits in a :class:`LineStore`, version by version.
+
+    After a batch, only the visits that gained or lost a line are rolled up again. Other visits feel
+    the batch through the fineline frequencies alone, so their stored frequency sum is moved by the
+    shifts of their finelines. Visits that neither way affects are not rewritten.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, source: LineStore) -> None:
+        self._source = source
+        self._features = KeyedTable(spark, files.join(path, "visits"), _FEATURES_SCHEMA, ["visit_id"])
+        self._frequencies = KeyedTable(spark, files.join(path, "finelines"), _FREQUENCIES_SCHEMA, ["fineline"])
+
+    def refresh(self) -> None:
+        """Catch up with the lines. The features are written last, so an interrupted step is redone whole."""
+        if self._features.version() is None:
+            self._build()
+        for version in range(self._features.version() + 1, self._source.version() + 1):
+            self._advance(version)
+
+    def features(self) -> DataFrame:
+        """One row per visit with a complete line."""
+        return self._features.read().select("visit_id", "trip_type", *BASE_FEATURES)
+
+    def _build(self) -> None:
+        lines = complete_lines(self._source.lines(0))
+        counts = group_count(lines, "fineline", "fineline", "fineline_freq")
+        frequencies = self._save_frequencies(0, counts.withColumn("shift", F.col("fineline_freq")))
+        self._features.replace(0, _roll_up(lines, frequencies))
+
+    def _advance(self, version: int) -> None:
+        moves = materialize(complete_lines(self._source.difference(version)).select("visit_id", "fineline", "weight"))
+        frequencies = self._save_frequencies(version, _shift_counts(self._frequencies.read(version - 1), moves))
+        lines = complete_lines(self._source.lines(version))
+        touched = moves.select("visit_id").distinct()
+
+        rebuilt = _roll_up(lines.join(moves, "visit_id", "left_semi"), frequencies)
+        rebuilt = touched.join(rebuilt, "visit_id", "left").withColumn("deleted", F.isnull("line_count"))
+
+        shifts = frequencies.attach(lines).where(F.col("shift") != 0).groupBy("visit_id").agg(F.sum("shift").alias("shift"))
+        shifts = shifts.where(F.col("shift") != 0).join(touched, "visit_id", "left_anti")
+        moved_sum = F.col("fineline_freq_sum") + F.col("shift")
+        moved = self._features.read(version - 1).join(shifts, "visit_id")
+        moved = moved.withColumns(
+            {"fineline_freq_sum": moved_sum, "mean_fineline_freq": moved_sum / F.col("line_count"), "deleted": F.lit(False)}
+        )
+        self._features.upsert(version, rebuilt.unionByName(moved.drop("shift")))
+
+    def _save_frequencies(self, version: int, counts: DataFrame) -> Lookup:
+        self._frequencies.replace(version, counts)
+        return Lookup.of(self._frequencies.read(version), "fineline")
+
+
+def _roll_up(lines: DataFrame, frequencies: Lookup) -> DataFrame:
+    total = F.sum(F.col("fineline_freq").cast("double")).alias("fineline_freq_sum")
+    return base_features(lines, total, frequencies=frequencies)
+
+
+def _shift_counts(earlier: DataFrame, moves: DataFrame) -> DataFrame:
+    """The fineline frequencies after ``moves``, and the ``shift`` that each took."""
+    kept = earlier.select("fineline", F.col("fineline_freq").alias("lines"), F.lit(0).alias("weight"))
+    entries = kept.unionByName(moves.select("fineline", F.col("weight").alias("lines"), "weight"))
+    return entries.groupBy("fineline").agg(F.sum("lines").alias("fineline_freq"), F.sum("weight").alias("shift"))

@@ -1,0 +1,79 @@
+"""The few file system calls that jobs need. They go through Hadoop, so any Spark path works."""
+
+from __future__ import annotations
+
+import hashlib
+import posixpath
+
+from pyspark.sql import SparkSession
+
+FINISHED_MARKER = "_SUCCESS"
+
+
+def join(folder: str, *names: str) -> str:
+    """The path of ``names`` under ``folder``, which may be a URI."""
+    return posixpath.join(str(folder), *names)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything lies at ``path``."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether the write of ``folder`` ran to its end."""
+    return exists(spark, join(folder, FINISHED_MARKER))
+
+
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Record that everything in ``folder`` is written, unless Spark's writer already has."""
+    system, marker = _locate(spark, join(folder, FINISHED_MARKER))
+    system.createNewFile(marker)
+
+
+def finished_numbers(spark: SparkSession, folder: str, column: str) -> list[int]:
+    """The ascending numbers n of the finished subfolders named ``<column>=n``."""
+    system, pattern = _locate(spark, join(folder, f"{column}=*", FINISHED_MARKER))
+    markers = system.globStatus(pattern) or []
+    return sorted(int(marker.getPath().getParent().getName().partition("=")[2]) for marker in markers)
+
+
+def move_into(spark: SparkSession, path: str, folder: str) -> None:
+    """Move ``path`` into ``folder`` under the same name."""
+    system, source = _locate(spark, path)
+    _, target = _locate(spark, join(folder, source.getName()))
+    system.mkdirs(target.getParent())
+    if not system.rename(source, target):
+        raise OSError(f"Could not move {path} into {folder}")
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create ``folder`` unless it exists."""
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+
+
+def make_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Create ``folder``, which must be new, and have it removed when the application ends."""
+    system, location = _locate(spark, folder)
+    if system.exists(location):
+        raise FileExistsError(folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+
+
+def listing_digest(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and change times of all files under ``path``."""
+    system, location = _locate(spark, path)
+    listing = system.listFiles(location, True)
+    entries = []
+    while listing.hasNext():
+        entry = listing.next()
+        entries.append(f"{entry.getPath().toString()} {entry.getLen()} {entry.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

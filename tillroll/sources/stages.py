@@ -1,0 +1,84 @@
+"""Stored progress of jobs that can be stopped and started again."""
+
+from __future__ import annotations
+
+import hashlib
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tillroll.sources import files
+from tillroll.workspace import write_table
+
+log = logging.getLogger(__name__)
+
+
+def run_key(*identity: object) -> str:
+    """A folder name for one combination of input and settings, so that other runs' progress isn't reused."""
+    return "run-" + hashlib.sha256(repr(identity).encode()).hexdigest()[:16]
+
+
+def content_digest(df: DataFrame) -> tuple[int, int]:
+    """The row count and an order-free hash of a table with distinct rows."""
+    return tuple(df.agg(F.count("*"), F.bit_xor(F.xxhash64(*df.columns))).first())
+
+
+def run_stage(spark: SparkSession, folder: str, write: Callable[[str], object]) -> str:
+    """Have ``write`` fill ``folder`` unless an earlier run finished it, and return the folder.
+
+    A stage counts as finished only after ``write`` has returned, so a half-written one is redone.
+    ``write`` must therefore replace what it finds.
+    """
+    if files.is_finished(spark, folder):
+        log.info("Reusing %s", folder)
+    else:
+        write(folder)
+        files.mark_finished(spark, folder)
+    return folder
+
+
+def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few values computed in Python, such as scores or settings, as a one-partition table."""
+    struct = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct).coalesce(1)
+
+
+@dataclass(frozen=True)
+class Journal:
+    """A Parquet table that grows by numbered entries, each a subfolder ``<column>=<number>``.
+
+    Readers see only entries whose write finished, and writing a number again replaces that entry.
+    Repeating an interrupted write therefore neither loses nor doubles rows.
+    """
+
+    spark: SparkSession
+    path: str
+    column: str
+    schema: str
+
+    def numbers(self) -> list[int]:
+        """The finished entries, ascending."""
+        return files.finished_numbers(self.spark, self.path, self.column)
+
+    def write(self, number: int, rows: DataFrame, folder_per: Sequence[str] = ()) -> None:
+        """Store ``rows`` as entry ``number``, optionally partitioned further."""
+        write_table(rows, self._entry(number), folder_per)
+        files.mark_finished(self.spark, self._entry(number))
+
+    def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the given entries, by default all finished ones, with their number in ``column``."""
+        entries = [self._entry(number) for number in (self.numbers() if numbers is None else numbers)]
+        schema = f"{self.schema}, {self.column} int"
+        if not entries:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*entries)
+
+    def _entry(self, number: int) -> str:
+        return files.join(self.path, f"{self.column}={number}")
