@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -18,6 +20,8 @@ from tillroll.operators.ordering import row_position
 # Larger sets of values are numbered by index_values and go into sparse vectors.
 MAX_VOCABULARY_SIZE = 20_000
 
+_MAX_READABLE_NAME = 40
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -89,18 +93,24 @@ def index_values(df: DataFrame, column: str, output: str, max_rows: int = MAX_LO
 def pivot_counts(df: DataFrame, key: str, vocabulary: Vocabulary) -> DataFrame:
     """One row per ``key`` with a column per vocabulary value that counts its rows, zero where there are none.
 
-    The columns are called ``<column>_000`` and so on and carry their value as a comment, because
-    values that differ only in case would clash as column names.
+    Each column has the :func:`column_name` of its value and carries the value itself as a comment.
     """
-    counted = vocabulary.encode(df, "_position").groupBy(key)
-    counted = counted.agg(position_counts("_position", len(vocabulary)).alias("counts"))
+    grouped = vocabulary.encode(df, "_position").groupBy(key)
+    counted = grouped.agg(position_counts("_position", len(vocabulary)).alias("counts"))
     columns = [
-        F.get("counts", position).alias(f"{vocabulary.column}_{position:03d}", metadata={"comment": str(value)})
+        F.get("counts", position).alias(column_name(value), metadata={"comment": str(value)})
         for position, value in enumerate(vocabulary.values)
     ]
     return counted.select(key, *columns)
 
 
+def column_name(value: object) -> str:
+    """A plain column name for a value. The digest keeps apart values that differ only in case or punctuation."""
+    text = str(value)
+    readable = re.sub("[^a-z0-9]+", "_", text.lower())[:_MAX_READABLE_NAME]
+    return f"{readable}_{hashlib.sha256(text.encode()).hexdigest()[:8]}"
+
+
 def sparse_counts(df: DataFrame, key: str, position: str) -> DataFrame:
     """One row per ``key``: its ascending ``indices``, their row ``counts``, and ``unknown_lines`` without one.
 

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
+
+from tillroll.sources import files, receipts, schemas, tables
+from tillroll.sources.csv_files import CSV_DIALECT, read_text_lines, scan_csv
+from tillroll.workspace import output_folder, write_table
 
-from tillroll.sources import files, receipts, tables
-from tillroll.workspace import output_folder
+TEMPLATE_FILE = "sample_submission.csv"
 
 # ``checked`` has every distinct line but the headers, its typed values, and why it fails, if it does.
 CHECKED_LINES = r"""
@@ -53,3 +60,29 @@ def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 CSV_QUARANTINE_SQL = f"""
 WITH {CHECKED_LINES} SELECT file_name, line_no, raw_line, reason FROM checked WHERE reason IS NOT NULL
 """
+
+
+def import_csv_files(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
+    """Turn a folder of CSV files into a data folder for the other jobs, and count the lines by outcome.
+
+    ``train*.csv`` and ``test*.csv`` become the raw, train and test line tables; columns are taken by
+    position, whatever the header calls them. A ``sample_submission.csv`` becomes the template.
+    """
+    raw = read_text_lines(spark, files.join(csv_dir, "{train,test}*.csv"))
+    write_table(raw, tables.table_path(output_dir, "receipt_csv"))
+    ingest_receipt_csv(spark, output_dir, output_dir)
+    checked = receipts.read_checked_lines(spark, files.join(output_dir, "lines"))
+    for name, lines in zip(("train_lines", "test_lines"), receipts.line_tables(checked)):
+        write_table(lines, tables.table_path(output_dir, name))
+    if files.exists(spark, template := files.join(csv_dir, TEMPLATE_FILE)):
+        write_table(_read_template(spark, template), tables.table_path(output_dir, "submission_template"))
+    return checked.groupBy("outcome", "reason").agg(F.count("*").alias("line_count"))
+
+
+def _read_template(spark: SparkSession, path: str) -> DataFrame:
+    """A template whose first column is the visit and whose other column names end in a trip type code."""
+    _, *names = spark.read.options(**CSV_DIALECT).csv(path).columns
+    codes = [re.search("[0-9]+$", name) for name in names]
+    if not all(codes):
+        raise ValueError(f"Every column of {path} but the first must end in a trip type code.")
+    return scan_csv(spark, path, schemas.prediction_layout([int(code.group()) for code in codes], IntegerType()))
