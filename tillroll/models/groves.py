@@ -1,0 +1,74 @@
+"""Validating many forests without growing the same kind of tree again and again.
+
+A forest's trees are independent draws that depend on its depth and leaf limits but not on their
+number. A search soon settles on good limits and then mostly varies the number of trees. Its forests
+are therefore put together from groves, sets of trees grown in one fit: a forest takes the existing
+groves with its limits that fit into it, and only the missing trees are grown.
+"""
+
+from __future__ import annotations
+
+import threading
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.models.forest import Forest
+from tillroll.models.validation import FoldScore, fold_accuracies, score_fold
+from tillroll.operators.aggregates import array_sum
+from tillroll.sources import files
+from tillroll.sources.stages import run_key, run_stage
+from tillroll.workspace import write_table
+
+_VOTES_SCHEMA = "visit_id bigint, label int, trees int, probability array<double>"
+
+# MLlib adds the partition number to the seed, so the seeds of different groves lie far apart.
+_SEED_STRIDE = 1_000_003
+
+
+class GrovePool:
+    """The groves grown on the folds of ``examples``. Only their votes are kept, as tables under ``folder``."""
+
+    def __init__(self, examples: DataFrame, class_count: int, folder: str) -> None:
+        self._examples, self._class_count, self._folder = examples, class_count, folder
+        self._groves: list[Forest] = []
+        self._locks: dict[str, threading.Lock] = {}
+
+    def compose(self, forest: Forest) -> list[Forest]:
+        """Groves with the limits of ``forest`` and exactly its number of trees in all; at most the first is new."""
+        limits = forest.depth_limit, forest.leaf_limit
+        alike = [grove for grove in self._groves if (grove.depth_limit, grove.leaf_limit) == limits]
+        by_total: dict[int, list[Forest]] = {0: []}
+        for grove in alike:
+            for total, chosen in list(by_total.items()):
+                if total + grove.trees <= forest.trees:
+                    by_total.setdefault(total + grove.trees, [*chosen, grove])
+        covered = max(by_total)
+        if covered == forest.trees:
+            return by_total[covered]
+        self._groves.append(replace(forest, trees=forest.trees - covered, seed=forest.seed + _SEED_STRIDE * len(alike)))
+        return [self._groves[-1], *by_total[covered]]
+
+    def cross_validate(self, groves: Sequence[Forest]) -> list[FoldScore]:
+        """The accuracy on each fold of the forest that ``groves`` make up when fitted on the other folds."""
+        return fold_accuracies(self._examples, partial(self._pooled_votes, groves))
+
+    def _pooled_votes(self, groves: Sequence[Forest], fold: int) -> DataFrame:
+        reader = self._examples.sparkSession.read.schema(_VOTES_SCHEMA)
+        votes = reader.parquet(*[self._grow(grove, fold) for grove in groves])
+        total = array_sum("probability", self._class_count, weight="trees")
+        return votes.groupBy("visit_id", "label").agg(total.alias("probability"))
+
+    def _grow(self, grove: Forest, fold: int) -> str:
+        """The path of the grove's votes on ``fold``, after growing it unless they are stored already."""
+
+        def write(path: str) -> None:
+            scored = score_fold(grove, self._examples, self._class_count, fold)
+            write_table(scored.select("visit_id", "label", F.lit(grove.trees).alias("trees"), "probability"), path)
+
+        path = files.join(self._folder, run_key(grove, fold))
+        with self._locks.setdefault(path, threading.Lock()):
+            return run_stage(self._examples.sparkSession, path, write)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -44,16 +45,21 @@ def out_of_fold_scores(classifier: Classifier, examples: DataFrame, class_count:
     return reduce(DataFrame.unionByName, in_parallel(examples.sparkSession, fits))
 
 
-def cross_validate(classifier: Classifier, examples: DataFrame, class_count: int, folds: int = FOLDS) -> list[FoldScore]:
+def cross_validate(
+    classifier: Classifier, examples: DataFrame, class_count: int, folds: int = FOLDS
+) -> list[FoldScore]:
     """The accuracy on each ``fold`` of ``examples`` when fitted on the others."""
+    return fold_accuracies(examples, partial(score_fold, classifier, examples, class_count), folds)
+
+
+def fold_accuracies(examples: DataFrame, score: Callable[[int], DataFrame], folds: int = FOLDS) -> list[FoldScore]:
+    """Count the hits in what ``score`` gives for each fold that has visits, and others to fit on."""
     sizes = dict(examples.groupBy("fold").count().take(folds + 1))
 
     def validate(fold: int) -> FoldScore:
         size = sizes.get(fold, 0)
         others = sum(sizes.values()) - size
-        correct = 0
-        if size and others:
-            correct = score_fold(classifier, examples, class_count, fold).agg(F.count_if(is_correct())).first()[0]
+        correct = score(fold).agg(F.count_if(is_correct())).first()[0] if size and others else 0
         return FoldScore(fold, others, size, correct, correct / size if size else None)
 
     return in_parallel(examples.sparkSession, [partial(validate, fold) for fold in range(folds)])

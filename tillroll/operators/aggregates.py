@@ -84,6 +84,12 @@ def position_counts(position: str, width: int, element_type: str = "int") -> Col
     return F.expr(f"cast(array({counts}) as array<{element_type}>)")
 
 
+def array_sum(column: str, width: int, weight: str | None = None) -> Column:
+    """Aggregate: the entrywise sum of arrays with ``width`` entries, each times the row's ``weight`` if given."""
+    factor = f" * `{weight}`" if weight else ""
+    return F.expr("array(" + ", ".join(f"sum(`{column}`[{position}]{factor})" for position in range(width)) + ")")
+
+
 def category_difference(left: DataFrame, right: DataFrame, column: str) -> DataFrame:
     """The non-null values of ``column`` that occur in ``left`` but not in ``right``."""
     values = distinct_values(left, column).dropna()

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.probability import label_loss, predicted_label, vector_problem
+from tillroll.operators.aggregates import array_sum
 from tillroll.operators.encoding import Vocabulary
 from tillroll.operators.overlap import head_to_head
 from tillroll.sources import files, tables
@@ -121,11 +122,10 @@ FROM usable GROUP BY model_name, true_label, predicted_label
 def class_bias_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check for every model and class whether the predictions lean toward the large trip types."""
     usable = tables.read_past_predictions(spark, data_dir).where(is_usable()).dropDuplicates(["visit_id", "model_name"])
-    sums = ", ".join(f"sum(probability[{label}])" for label in range(CLASS_COUNT))
     # The rows are summed per cell of the confusion matrix, and only the cells are spread over the labels.
     cells = (
         usable.groupBy("model_name", "true_label", predicted_label(F.col("probability")).alias("predicted_label"))
-        .agg(F.count("*").alias("visits"), F.expr(f"array({sums})").alias("sums"))
+        .agg(F.count("*").alias("visits"), array_sum("probability", CLASS_COUNT).alias("sums"))
         .select("*", F.posexplode("sums").alias("label", "probability_sum"))
     )
 
