@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.models.network import Network, NetworkModel, TrainingState, cached_shards
+from tillroll.models.network_math import weight_count
 from tillroll.sources import files
 from tillroll.sources.stages import Journal, content_digest, run_key, small_table
 from tillroll.workspace import store
@@ -54,6 +55,5 @@ def _latest_state(journal: Journal, last_epoch: int) -> tuple[TrainingState, int
     if not saved:
         return None
     row = journal.read(saved[-1:]).first()
-    weight_count = sum((inputs + 1) * outputs for inputs, outputs in zip(row.sizes, row.sizes[1:]))
-    parameters = np.frombuffer(row.parameters, np.float32).reshape(-1, weight_count)
+    parameters = np.frombuffer(row.parameters, np.float32).reshape(-1, weight_count(row.sizes))
     return TrainingState(tuple(row.sizes), parameters, row.epoch, row.step, row.visit_count), row.attempt

@@ -14,7 +14,7 @@ from tillroll.functions.scalars import is_return
 
 def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Keep ``columns``, in that order. Names are taken literally, dots and backticks included."""
-    return df.select([_quoted(name) for name in columns])
+    return df.select([quoted(name) for name in columns])
 
 
 def drop_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -42,7 +42,7 @@ def align_columns(df: DataFrame, layout: StructType) -> DataFrame:
     present = set(df.columns)
     return df.select(
         [
-            (F.col(_quoted(field.name)) if field.name in present else F.lit(0)).cast(field.dataType).alias(field.name)
+            (F.col(quoted(field.name)) if field.name in present else F.lit(0)).cast(field.dataType).alias(field.name)
             for field in layout
         ]
     )
@@ -68,7 +68,8 @@ def filter_returns(df: DataFrame, quantity: str = "scan_count") -> DataFrame:
     return df.where(is_return(F.col(quantity)))
 
 
-def _quoted(name: str) -> str:
+def quoted(name: str) -> str:
+    """A column name in the form in which Spark takes it literally."""
     return "`" + name.replace("`", "``") + "`"
 
 

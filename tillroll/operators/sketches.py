@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # 2**14 HyperLogLog registers give a relative standard error of about 0.8%.
@@ -15,9 +15,9 @@ _REGISTER_BITS = 14
 _QUANTILE_ACCURACY = 2_000
 
 # A frequent-items sketch that tracks k values miscounts by at most this many k-ths of all rows.
-_FREQUENT_ITEMS_ERROR = 3.5
+_FREQUENT_ITEMS_ERROR = 6
 
-# The tasks' frequent-items sketches are merged in this many groups before the final merge.
+# The tasks' frequent-items sketches are merged in this many groups, whose counts are then added up.
 _MERGE_GROUPS = 256
 
 
@@ -45,12 +45,19 @@ def frequent_values(df: DataFrame, column: str, share: float) -> DataFrame:
     Each ``estimate`` is off by at most a quarter of ``share`` times the total.
     """
     tracked = math.ceil(_FREQUENT_ITEMS_ERROR * 4 / share)
-    candidates = math.ceil(2 / share)
-    values = df.select(F.col(column).alias("value")).where(F.col("value").isNotNull())
-    parts = values.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
-        F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch")
+    values = df.select(F.col(column).alias("item")).where(F.col("item").isNotNull())
+    # Each group also lists all its rows under a null value, which thus tops the list with the total.
+    all_rows = F.struct(F.lit(None).cast(values.schema["item"].dataType).alias("item"), F.count("*").alias("count"))
+    counters = F.array_append(F.expr(f"approx_top_k(item, {tracked}, {tracked})"), all_rows)
+    return (
+        values.groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(counters.alias("counters"))
+        .select(F.inline("counters"))
+        .groupBy(F.col("item").alias(column))
+        .agg(F.sum("count").alias("estimate"))
+        .orderBy(F.desc("estimate"))
+        # No more values than this can each be on half of ``share`` of the rows.
+        .limit(math.ceil(2 / share) + 1)
+        .withColumn("total", F.max("estimate").over(Window.partitionBy()))
+        .where(F.col(column).isNotNull() & (F.col("estimate") >= 0.75 * share * F.col("total")))
     )
-    whole = parts.agg(F.sum("n").alias("total"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
-    found = whole.where(F.col("total") > 0).select("total", F.inline(F.expr(f"approx_top_k_estimate(sketch, {candidates})")))
-    frequent = found.where(F.col("count") >= 0.75 * share * F.col("total"))
-    return frequent.select(F.col("item").alias(column), F.col("count").alias("estimate"), "total")

@@ -150,7 +150,7 @@ cells AS (SELECT *, coalesce((x - mean) / nullif(std, 0), 0) AS z FROM entries L
 FEATURE_MOMENTS_SQL = f"""
 WITH {WIDE_VISITS}, {_CELLS}
 SELECT if(slot <= 4, 'base', 'department') AS kind, ({list(BASE_FEATURES)} || known)[slot] AS feature, mean, std
-FROM moments, first_departments
+FROM (SELECT known, unnest(range(1, len(known) + 5)) AS slot FROM first_departments) LEFT JOIN moments USING (slot)
 """
 
 

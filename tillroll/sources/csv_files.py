@@ -6,9 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, IntegralType, LongType, StringType, StructField, StructType
 
 from tillroll.operators.joins import Lookup
+from tillroll.operators.selection import quoted
 from tillroll.workspace import materialize
 
 # The ways in which exports write a missing value.
@@ -34,28 +35,40 @@ def typed_value(text: Column, data_type: DataType) -> Column:
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read well-formed CSV files with a header. Without ``schema``, an extra pass infers the types.
+    """Read well-formed CSV files with a header. Without ``schema``, an extra pass finds the numeric columns.
 
     A value that doesn't fit its declared type fails the read. For exports that may hold broken
     lines, use :func:`read_text_lines` and :mod:`tillroll.sources.receipts`, which set them aside.
     """
-    reader = spark.read.options(**CSV_DIALECT, mode="FAILFAST")
-    if schema is None:
-        return reader.csv(path, inferSchema=True)
+    # Spark's reader knows only one spelling of a missing value, so all fields are read as text first.
+    as_text = schema and StructType([StructField(field.name, StringType()) for field in schema])
+    texts = spark.read.options(**CSV_DIALECT, mode="FAILFAST").csv(path, schema=as_text)
 
     def checked(field: StructField) -> Column:
-        text = F.col(f"`{field.name}`")
+        text = F.col(quoted(field.name))
         complaint = F.concat(F.lit(f"{field.name} must be {field.dataType.simpleString()} but is "), text)
         misfit = F.when(~is_missing(text), F.raise_error(complaint))
         return F.coalesce(typed_value(text, field.dataType), misfit).alias(field.name)
 
-    as_text = StructType([StructField(field.name, StringType()) for field in schema])
-    return reader.csv(path, schema=as_text).select([checked(field) for field in schema])
+    return texts.select([checked(field) for field in schema or _narrowest_types(texts)])
+
+
+def _narrowest_types(texts: DataFrame) -> StructType:
+    """For each text column, the first of bigint, double and string that all its values fit."""
+    types = (LongType(), DoubleType(), StringType())
+
+    def needed_type(text: Column) -> Column:
+        fits = [F.when(typed_value(text, data_type).isNotNull(), rank) for rank, data_type in enumerate(types)]
+        return F.max(F.coalesce(*fits))
+
+    ranks = texts.agg(*[needed_type(F.col(quoted(name))) for name in texts.columns]).first()
+    return StructType([StructField(name, types[rank or 0]) for name, rank in zip(texts.columns, ranks)])
 
 
 def write_csv(df: DataFrame, path: str, folder_per: Sequence[str] = ()) -> None:
     """Write a folder of CSV files with a header and no index column, replacing an earlier one."""
-    df.write.mode("overwrite").options(**CSV_DIALECT, partitionOverwriteMode="static").partitionBy(*folder_per).csv(path)
+    writer = df.write.mode("overwrite").options(**CSV_DIALECT, partitionOverwriteMode="static")
+    writer.partitionBy(*folder_per).csv(path)
 
 
 def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
