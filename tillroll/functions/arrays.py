@@ -20,12 +20,11 @@ def literal_array(values: Sequence, element_type: str) -> Column:
 def switch_on(position: Column, on: Sequence, off: Sequence, element_type: str) -> Column:
     """The entries of ``off``, but that of ``on`` at ``position`` (from 0). Null switches nothing."""
     on_array, off_array = literal_array(on, element_type), literal_array(off, element_type)
-    switched = F.concat(
-        F.slice(off_array, 1, position),
-        F.slice(on_array, position + 1, 1),
-        F.slice(off_array, position + 2, len(off)),
+    # Clamping sends every unusable position past the end, yet evaluates ``position`` only once.
+    before = F.pmod(F.least(F.greatest(position, F.lit(-1)), F.lit(len(off))), F.lit(len(off) + 1))
+    return F.concat(
+        F.slice(off_array, 1, before), F.slice(on_array, before + 1, 1), F.slice(off_array, before + 2, len(off))
     )
-    return F.when(position.between(0, len(off) - 1), switched).otherwise(off_array)
 
 
 def one_hot(position: Column, width: int, element_type: str = "double") -> Column:

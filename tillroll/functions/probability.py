@@ -26,12 +26,10 @@ def label_loss(probability: Column, label: Column) -> Column:
     return -F.log(F.greatest(F.get(probability, label), F.lit(MIN_PROBABILITY)))
 
 
-def vector_problem(column: str, class_count: int) -> Column:
-    """The first thing that keeps ``column`` from being a proper probability vector; null if nothing does."""
-    probability = F.col(column)
-    # Spelled out term by term because Spark interprets array lambdas instead of compiling them.
+def vector_problem(probability: Column, class_count: int) -> Column:
+    """The first thing that keeps an array from being a proper probability vector; null if nothing does."""
     # A null entry makes the sum null, and NaN is larger than every number.
-    total = F.expr(" + ".join(f"get(`{column}`, {label})" for label in range(class_count)))
+    total = F.aggregate(probability, F.lit(0.0), lambda so_far, entry: so_far + entry)
     largest = F.array_max(probability)
     return (
         F.when(probability.isNull(), "null_vector")

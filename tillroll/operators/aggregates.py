@@ -80,7 +80,7 @@ def position_counts(position: str, width: int, element_type: str = "int") -> Col
 
     Unlike ``pivot`` it needs no second shuffle, sits beside other aggregates, and works on streams.
     """
-    counts = ", ".join(f"sum(if(`{position}` = {value}, 1, 0))" for value in range(width))
+    counts = ", ".join(f"count(1) FILTER (WHERE `{position}` <=> {value})" for value in range(width))
     return F.expr(f"cast(array({counts}) as array<{element_type}>)")
 
 

@@ -23,13 +23,18 @@ _MAX_SORTED_ROWS = 100_000
 
 
 def head_rows(df: DataFrame, order: Sequence[str], limit: int = 5) -> DataFrame:
-    """The first ``limit`` rows."""
-    return df.orderBy(*order).limit(limit)
+    """The first ``limit`` rows. The leading ``order`` column must not be null.
+
+    A scan of that one column finds the cut-off, and Parquet statistics then skip nearly all the rest.
+    """
+    cut_off = _value_at_rank(df, F.asc(order[0]), order[0], limit)
+    return df.where(F.col(order[0]) <= cut_off).orderBy(*order).limit(limit)
 
 
 def tail_rows(df: DataFrame, order: Sequence[str], limit: int = 5) -> DataFrame:
-    """The last ``limit`` rows, still in ascending order."""
-    return df.orderBy(*[F.desc(name) for name in order]).limit(limit).orderBy(*order)
+    """The last ``limit`` rows, still in ascending order; otherwise like :func:`head_rows`."""
+    cut_off = _value_at_rank(df, F.desc(order[0]), order[0], limit)
+    return df.where(F.col(order[0]) >= cut_off).orderBy(*map(F.desc, order)).limit(limit).orderBy(*order)
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -104,6 +109,12 @@ def kth_smallest(df: DataFrame, value: Column, k: int, max_sorted_rows: int = _M
     return candidates.orderBy("value").limit(k).agg(F.max("value")).first()[0]
 
 
+def _value_at_rank(df: DataFrame, order: Column, column: str, rank: int):
+    """The value of ``column`` in the row at ``rank``, or in the last row if there are fewer."""
+    leading = df.select(column).orderBy(order).take(rank)
+    return leading[-1][0] if leading else None
+
+
 def _pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
     others = F.struct(*[name for name in df.columns if name not in keys])
     rank = F.col(order[0]) if len(order) == 1 else F.struct(*order)

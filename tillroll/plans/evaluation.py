@@ -35,7 +35,11 @@ usable AS (
 
 def is_usable() -> Column:
     """Whether a stored prediction can be scored."""
-    return F.col("true_label").between(0, CLASS_COUNT - 1) & vector_problem("probability", CLASS_COUNT).isNull()
+    return F.col("true_label").between(0, CLASS_COUNT - 1) & _flaw().isNull()
+
+
+def _flaw(class_count: int = CLASS_COUNT) -> Column:
+    return vector_problem(F.col("probability"), class_count)
 
 
 def _verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +76,7 @@ def prediction_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every model and visit whose prediction is missing, isn't a proper probability vector, or is repeated."""
     rows = tables.read_past_predictions(spark, data_dir)
     models = Vocabulary.fit(rows, "model_name")
-    checked = rows.withColumns({"model": models.position(), "flaw": vector_problem("probability", CLASS_COUNT)})
+    checked = rows.withColumns({"model": models.position(), "flaw": _flaw()})
 
     def findings(model: int) -> Column:
         is_own = F.col("model") == model
@@ -181,6 +185,6 @@ def export_probability_csv(spark: SparkSession, data_dir: str, output_dir: str |
     """
     path = files.join(output_folder(spark, "export_probability_csv", output_dir), "predictions")
     codes = tables.read_template_codes(spark, data_dir)
-    proper = tables.read_past_predictions(spark, data_dir).where(vector_problem("probability", len(codes)).isNull())
+    proper = tables.read_past_predictions(spark, data_dir).where(_flaw(len(codes)).isNull())
     write_predictions_by_model(proper.dropDuplicates(["model_name", "visit_id"]), codes, path)
     return read_predictions_by_model(spark, codes, path)
