@@ -15,14 +15,7 @@ from tillroll.sources import schemas
 TRIP_TYPES = [*range(2, 39), 999]
 INT_MIN, INT_MAX, LONG_MIN, LONG_MAX = -(2**31), 2**31 - 1, -(2**63), 2**63 - 1
 
-_SCHEMAS = {
-    "train_lines": schemas.TRAIN_LINES,
-    "test_lines": schemas.TEST_LINES,
-    "submission_template": schemas.prediction_layout(TRIP_TYPES, IntegerType()),
-    "receipt_csv": schemas.RECEIPT_CSV,
-    "line_deliveries": schemas.LINE_DELIVERIES,
-    "past_predictions": schemas.PAST_PREDICTIONS,
-}
+_SCHEMAS = schemas.TABLES | {"submission_template": schemas.prediction_layout(TRIP_TYPES, IntegerType())}
 
 
 def write_tables(folder: Path, **rows: list[tuple]) -> str:

@@ -70,8 +70,9 @@ def test_whatever_a_csv_writer_writes_is_read_back_exactly(spark, records, quoti
 def test_a_second_ingest_replaces_all_three_tables(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "output")
     ingest.ingest_receipt_csv(spark, awkward_dir, output)
-    quarantine = spark.read.parquet(f"{output}/lines/outcome=quarantine").select(*receipts.POSITION, "raw_line", "reason")
-    assert_same_rows(quarantine.collect(), ingest.csv_quarantine(spark, awkward_dir).collect())
+    quarantine = spark.read.parquet(f"{output}/lines/outcome=quarantine")
+    rejected = ingest.csv_quarantine(spark, awkward_dir)
+    assert_same_rows(quarantine.select(rejected.columns).collect(), rejected.collect())
 
     later = write_tables(tmp_path / "later", receipt_csv=[("test.csv", 2, "9,Monday,1,1,A,1")])
     assert [row.visit_id for row in ingest.ingest_receipt_csv(spark, later, output).collect()] == [9]
@@ -90,9 +91,10 @@ def test_lines_are_numbered_in_file_order_when_many_tasks_share_a_file(spark, co
 def test_csv_files_become_a_data_folder(spark, tmp_path):
     source, output = tmp_path / "csv", str(tmp_path / "tables")
     source.mkdir()
-    (source / "train_2.csv").write_text("Type,Visit,Day,Code,Count,Department,Fineline\r\n7,1,Friday,5,9,A,3\r\nbroken\r\n")
-    (source / "train_1.csv").write_text("Type,Visit,Day,Code,Count,Department,Fineline\n\n7,1,Monday,NULL,2,A,3.0\n")
-    (source / "test.csv").write_text('Visit,Day,Code,Count,Department,Fineline\n2,"Sunday",5,1,"B, C",\n')
+    header = "Visit,Day,Code,Count,Department,Fineline"
+    (source / "train_2.csv").write_text(f"Type,{header}\r\n7,1,Friday,5,9,A,3\r\nbroken\r\n")
+    (source / "train_1.csv").write_text(f"Type,{header}\n\n7,1,Monday,NULL,2,A,3.0\n")
+    (source / "test.csv").write_text(f'{header}\n2,"Sunday",5,1,"B, C",\n')
     (source / "sample_submission.csv").write_text('"Visit","Type_7","Type_999"\n2,0,0\n')
 
     outcomes = ingest.import_csv_files(spark, str(source), output)

@@ -20,7 +20,8 @@ def data_dir(request):
 
 def all_lines(data_dir):
     with connect(data_dir) as database:
-        return database.sql(f"WITH {shared_sql.ALL_LINES} SELECT split, department, upc, visit_id FROM all_lines").fetchall()
+        lines = database.sql(f"WITH {shared_sql.ALL_LINES} SELECT split, department, upc, visit_id FROM all_lines")
+        return lines.fetchall()
 
 
 def test_distinct_counts(spark, data_dir):

@@ -87,7 +87,8 @@ def test_cross_validation_reports_the_worst_fold(spark, medium_dir, fitted_visit
 
 
 def test_the_one_informative_feature_ranks_first(spark, tmp_path):
-    lines = [(visit, visit % 2, visit, ["Monday", "Sunday"][visit % 2], 1, 1, "AB"[visit % 7 % 2], 1) for visit in range(200)]
+    days = ["Monday", "Sunday"]
+    lines = [(visit, visit % 2, visit, days[visit % 2], 1, 1, "AB"[visit % 7 % 2], 1) for visit in range(200)]
     rows = forests.forest_feature_importance(spark, write_tables(tmp_path, train_lines=lines), SMALL).collect()
     assert (rows[0].feature, rows[0].importance_rank) == ("is_weekend", 1)
     assert len(rows) == 6 and rows[-1].cumulative_importance == pytest.approx(1)
@@ -115,7 +116,8 @@ def test_models_with_departments_beat_those_without(spark, medium_dir):
     assert [row.model_name for row in rows[2:]] == ["baseline_mlp", "class_shares"]
     assert [row.log_loss for row in rows] == sorted(row.log_loss for row in rows)
     assert min(row.accuracy for row in rows[:2]) > rows[2].accuracy > rows[3].accuracy
-    assert {(row.fit_visits + row.holdout_visits, row.holdout_visits) for row in rows} == {(visits, math.ceil(visits / 5))}
+    fifth = math.ceil(visits / 5)
+    assert {(row.fit_visits, row.holdout_visits) for row in rows} == {(visits - fifth, fifth)}
 
 
 def written_at(folder, stage):

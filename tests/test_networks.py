@@ -44,8 +44,10 @@ def test_the_gradient_agrees_with_finite_differences(points):
     rng = np.random.default_rng(1)
     weights = network_math.initial_weights(SIZES, rng) + rng.normal(0, 0.1, network_math.weight_count(SIZES))
     nudges = 1e-6 * np.eye(len(weights))
-    rises = [mean_loss(weights + n, SIZES, features, labels) - mean_loss(weights - n, SIZES, features, labels) for n in nudges]
-    np.testing.assert_allclose(network_math.gradient(weights, SIZES, features, labels), np.array(rises) / 2e-6, atol=1e-7)
+    above = np.array([mean_loss(weights + nudge, SIZES, features, labels) for nudge in nudges])
+    below = np.array([mean_loss(weights - nudge, SIZES, features, labels) for nudge in nudges])
+    slopes = network_math.gradient(weights, SIZES, features, labels)
+    np.testing.assert_allclose(slopes, (above - below) / 2e-6, atol=1e-7)
 
 
 @pytest.mark.parametrize(("optimizer", "first_step"), [("adam", 0.001), ("rmsprop", 0.001 / 0.1**0.5)])
@@ -149,7 +151,8 @@ def test_learning_curves_improve_on_every_fold(spark, medium_dir, tmp_path):
         assert fold.val_accuracy.max() >= 3 * max(scoring.class_shares(medium_dir).values())
     curves = spark.read.csv(str(tmp_path / "learning_curves"), header=True, inferSchema=True)
     last_fold = history[history.fold == 2]
-    assert dict(curves.where("metric = 'val_loss'").drop("metric").collect()) == dict(zip(last_fold.epoch, last_fold.val_loss))
+    written = dict(curves.where("metric = 'val_loss'").drop("metric").collect())
+    assert written == dict(zip(last_fold.epoch, last_fold.val_loss))
 
 
 def test_out_of_fold_scores_cover_the_folds(spark, medium_dir):
@@ -167,4 +170,4 @@ def test_the_two_attempt_job_saves_a_model_that_has_learned(spark, medium_dir, t
     assert [(row.epoch, row.attempt) for row in epochs] == [(epoch, 1 if epoch <= 5 else 2) for epoch in range(1, 11)]
     assert {row.visit_count for row in epochs} == {len(scoring.visits_by_sql(medium_dir, "train"))}
     assert epochs[-1].loss < epochs[0].loss and epochs[-1].accuracy >= 3 * max(shares.values())
-    assert load_network(spark, str(tmp_path / "model")).sizes[1:] == (128, 128, len(shares))
+    assert load_network(spark, str(tmp_path / "model/network")).sizes[1:] == (128, 128, len(shares))

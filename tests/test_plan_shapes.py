@@ -45,8 +45,8 @@ def test_each_split_is_rolled_up_in_one_shuffle_without_reading_product_codes(sp
 
 
 def test_filters_reach_the_scan(spark, small_dir):
-    assert re.search(r"PushedFilters: .*IsNotNull\(fineline\)", plan_of(preparation.clean_train_lines(spark, small_dir)))
-    assert re.search(r"PushedFilters: .*IsNull\(upc\)", plan_of(exploration.missing_upc_drilldown(spark, small_dir)))
+    assert re.search(r"Pushed.*IsNotNull\(fineline\)", plan_of(preparation.clean_train_lines(spark, small_dir)))
+    assert re.search(r"Pushed.*IsNull\(upc\)", plan_of(exploration.missing_upc_drilldown(spark, small_dir)))
 
 
 def test_a_raw_line_is_split_only_once(spark, small_dir):

@@ -6,7 +6,6 @@ import math
 from dataclasses import replace
 
 import numpy as np
-import pytest
 
 from tests import scoring
 from tillroll.models.forest import Forest
@@ -36,8 +35,8 @@ def test_proposals_are_rounded_down_and_raised_to_usable_values():
 
 def test_forests_are_composed_only_of_distinct_trees_with_their_own_limits():
     pool, grown = GrovePool(examples=None, class_count=3, folder=""), set()
-    wanted = [Forest(100, 30), Forest(120, 400), Forest(20, 31), Forest(90, 30), Forest(90, 30, min_leaf=5), Forest(220, 30)]
-    for forest in wanted:
+    alike = [Forest(100, 30), Forest(120, 400), Forest(20, 31), Forest(90, 30), Forest(220, 30)]
+    for forest in [*alike, Forest(90, 30, min_leaf=5)]:
         groves = pool.compose(forest)
         assert sum(grove.trees for grove in groves) == forest.trees
         assert {(grove.depth_limit, grove.leaf_limit) for grove in groves} == {(forest.depth_limit, forest.leaf_limit)}
@@ -77,6 +76,7 @@ def test_a_restarted_search_repeats_no_trial_and_ends_the_same(spark, small_dir,
     predictions = tuning.tuned_forest_predictions(spark, small_dir, str(tmp_path), SHORT).collect()
     assert validated == [trials[-1].trees]
 
-    scoring.assert_proper_predictions(predictions, scoring.visits_by_sql(small_dir, "test"), scoring.class_shares(small_dir))
+    test_visits = scoring.visits_by_sql(small_dir, "test")
+    scoring.assert_proper_predictions(predictions, test_visits, scoring.class_shares(small_dir))
     assert {row[3:] for row in predictions} == {(best.trees, best.max_depth, best.min_split, best.min_leaf)}
     assert spark.read.csv(str(tmp_path / "trials"), header=True).count() == 4

@@ -9,11 +9,12 @@ import pytest
 
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.handmade import withdrawal, write_tables
+from tillroll.operators.bounded import small_table
 from tillroll.operators.deliveries import LineStore, VisitFeatureStore
 from tillroll.plans import labels, maintenance
 from tillroll.sources import schemas, tables
 from tillroll.sources.keyed_table import KeyedTable
-from tillroll.sources.stages import run_stage, small_table
+from tillroll.sources.stages import run_stage
 
 
 def test_upserts_and_deletes_across_compactions(spark, tmp_path):
@@ -68,22 +69,25 @@ def churn(tmp_path_factory):
 
     def message(number):
         sent_at, line_no = datetime(2024, 3, 4) + timedelta(days=rng.randint(0, 3)), rng.randint(40, 70)
-        return withdrawal(number, sent_at, line_no, 1) if rng.random() < 0.3 else (number, sent_at, False, *line(line_no))
+        if rng.random() < 0.3:
+            return withdrawal(number, sent_at, line_no, 1)
+        return number, sent_at, False, *line(line_no)
 
     messages = [message(number) for number in range(60)]
     folder = tmp_path_factory.mktemp("churn")
     return write_tables(folder, train_lines=[line(number) for number in range(60)], line_deliveries=messages), messages
 
 
-def open_stores(spark, data_dir, folder):
+def open_stores(spark, data_dir, folder, **options):
     lines = LineStore(spark, str(folder / "lines"))
     lines.load(tables.read_train_lines(spark, data_dir))
-    return lines, VisitFeatureStore(spark, str(folder / "features"), lines)
+    return lines, VisitFeatureStore(spark, str(folder / "features"), lines, **options)
 
 
-def test_any_order_of_overlapping_batches_equals_a_rebuild(spark, churn, tmp_path):
+@pytest.mark.parametrize("max_patched_lines", [1_000, 10])
+def test_any_order_of_overlapping_batches_equals_a_rebuild(spark, churn, tmp_path, max_patched_lines):
     data_dir, messages = churn
-    lines, visits = open_stores(spark, data_dir, tmp_path)
+    lines, visits = open_stores(spark, data_dir, tmp_path, max_patched_lines=max_patched_lines)
     for batch in (messages[40:], messages[:3], messages[15:45], messages[:20]):
         lines.merge(spark.createDataFrame(batch, schemas.LINE_DELIVERIES))
     visits.refresh()

@@ -64,3 +64,9 @@ def test_streamed_scores_equal_those_of_the_whole_table(spark, request, tmp_path
     assert streamed.dtypes == at_once.dtypes
     assert sorted(streamed.collect()) == sorted(at_once.collect())
     assert committed_batches(tmp_path) == 4
+
+
+def test_other_input_is_not_mixed_into_an_existing_stream(spark, awkward_dir, empty_dir, tmp_path):
+    monitoring.stream_category_counts(spark, empty_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="other input"):
+        monitoring.stream_category_counts(spark, awkward_dir, str(tmp_path))

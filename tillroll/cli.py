@@ -25,20 +25,25 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                signature = inspect.signature(function)
-                is_job = list(signature.parameters)[:2] in _INPUT_PARAMETERS and signature.return_annotation == "DataFrame"
-                if is_job and function.__module__ == found.name and not name.startswith("_"):
+                if function.__module__ == found.name and _is_job(function):
                     jobs[name] = function
     return jobs
 
 
+def _is_job(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    takes_a_folder = list(signature.parameters)[:2] in _INPUT_PARAMETERS
+    return takes_a_folder and signature.return_annotation == "DataFrame" and not function.__name__.startswith("_")
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all jobs. Their docstrings are the help texts."""
     parser = argparse.ArgumentParser(prog="tillroll", description="Receipt analytics and trip type models on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in sorted(find_jobs().items()):
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         for parameter in inspect.signature(job).parameters.values():
             if parameter.annotation in _OPTION_TYPES:

@@ -6,13 +6,13 @@ Their size doesn't depend on the width of the array, so wide vocabularies stay i
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def literal_array(values: Sequence, element_type: str) -> Column:
+def literal_array(values: Iterable, element_type: str) -> Column:
     """A constant array of ``element_type``, sent to the JVM in one call and folded into a literal."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 

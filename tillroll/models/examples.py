@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Protocol
 
+from pyspark.ml import Transformer
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +18,8 @@ from tillroll.operators.encoding import Vocabulary, encode_labels
 # Bounds the memory of a training task: about 80 MB at 80 features.
 MAX_SHARD_ROWS = 250_000
 
+_SMALLEST_MLLIB_SHARD = 1_000
+
 
 class Model(Protocol):
     """A fitted classifier."""
@@ -34,29 +40,63 @@ def as_examples(visits: DataFrame, features: Column, classes: Vocabulary) -> Dat
     return encode_labels(visits, classes).withColumn("features", features)
 
 
-def shard_count(rows: int, smallest_shard: int) -> int:
+def shard_count(examples: DataFrame, smallest_shard: int) -> int:
     """How many partitions to train on.
 
     Every pass costs a task time in proportion to its rows, and the merge time in proportion to the
     number of tasks; a square root balances the two. The count depends on the data alone, so a seeded
     fit gives the same model on any cluster.
     """
-    return max(math.ceil(math.sqrt(rows / smallest_shard)), math.ceil(rows / MAX_SHARD_ROWS), 1)
+    rows = examples.count()
+    if rows == 0:
+        raise ValueError("There are no visits to fit on.")
+    return max(math.ceil(math.sqrt(rows / smallest_shard)), math.ceil(rows / MAX_SHARD_ROWS))
 
 
 def into_shards(examples: DataFrame, shards: int) -> DataFrame:
     """Deal the visits out at random, in an order that a recomputed partition repeats exactly."""
-    return examples.repartition(shards, "visit_id").sortWithinPartitions("visit_id")
+    return _deal(examples, shards).sortWithinPartitions("visit_id")
+
+
+@contextmanager
+def cached_vectors(examples: DataFrame, class_count: int) -> Iterator[DataFrame]:
+    """The examples as MLlib takes them, ``label`` and ``vector``, kept cached inside the block."""
+    # Declaring the classes keeps the output as wide as the label set when a fold lacks the last ones.
+    classes = {"ml_attr": {"type": "nominal", "num_vals": max(class_count, 2)}}
+    shards = into_shards(examples.select("visit_id", "label", "features"), shard_count(examples, _SMALLEST_MLLIB_SHARD))
+    label = F.col("label").cast("double").alias("label", metadata=classes)
+    vectors = shards.select(label, array_to_vector("features").alias("vector")).persist()
+    try:
+        yield vectors
+    finally:
+        vectors.unpersist()
+
+
+def with_mllib_probability(model: Transformer, examples: DataFrame, class_count: int) -> DataFrame:
+    """Add the ``probability`` that a model fitted on :func:`cached_vectors` gives."""
+    scored = model.transform(examples.withColumn("vector", array_to_vector("features")))
+    probability = F.slice(vector_to_array("probability"), 1, class_count)
+    return scored.select(*examples.columns, probability.alias("probability"))
+
+
+def predicted_trip_type(classes: Vocabulary) -> Column:
+    """The code of the largest entry of ``probability``; the lowest one on a tie."""
+    return classes.value_at(predicted_label(F.col("probability"))).alias("predicted_trip_type")
 
 
 def classify(model: Model, visits: DataFrame, features: Column, classes: Vocabulary) -> DataFrame:
     """Add ``probability`` and ``predicted_trip_type`` to ``visits``."""
     scored = model.transform(spread_for_scoring(visits).withColumn("features", features))
-    return scored.withColumn("predicted_trip_type", classes.value_at(predicted_label(F.col("probability"))))
+    return scored.select("*", predicted_trip_type(classes))
 
 
 def spread_for_scoring(visits: DataFrame) -> DataFrame:
-    """Give every core some visits. Their rows are small but slow to score, so sizing tasks by bytes gives too few."""
+    """Give every core some visits. They are small but slow to score, so tasks sized by bytes are too few."""
     spark = visits.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return visits.repartition(tasks, "visit_id")
+    return _deal(visits, tasks)
+
+
+def _deal(visits: DataFrame, partitions: int) -> DataFrame:
+    # By the bare key, Spark would skip this shuffle after a roll-up and then merge the small partitions again.
+    return visits.repartition(partitions, F.xxhash64("visit_id"))

@@ -13,13 +13,13 @@ from tillroll.concurrency import in_parallel
 from tillroll.functions.arrays import feature_array, one_hot
 from tillroll.functions.scalars import weekend_flag
 from tillroll.operators.aggregates import commonest, learn_modes, position_counts, tally_each
+from tillroll.operators.bounded import small_table
 from tillroll.operators.cleaning import IMPUTED_COLUMNS, complete_lines, fill_constant
 from tillroll.operators.encoding import Vocabulary
 from tillroll.operators.joins import Lookup, frequency_encode
-from tillroll.operators.scaling import Moments, learn_moments, scaled_indicators, z_scores
+from tillroll.operators.scaling import Moments, indicator_moments, learn_moments, scaled_indicators, z_scores
 from tillroll.operators.visits import BASE_FEATURES, base_features, label_if_any, of_first_line
 from tillroll.sources import files
-from tillroll.sources.stages import small_table
 from tillroll.workspace import materialize, store
 
 BASKET_FEATURES = ("scan_sum", "is_weekend", "line_count", "mean_fineline_freq")
@@ -79,6 +79,15 @@ class FirstLineFeatures:
         """Mean and standard deviation of each base feature over the train visits."""
         return learn_moments(self.visits, BASE_FEATURES)
 
+    def moments_table(self) -> DataFrame:
+        """The ``position``, ``kind``, name, mean and standard deviation of every :meth:`wide` feature."""
+        spark = self.visits.sparkSession
+        base, departments = in_parallel(spark, [lambda: self.moments, lambda: self.departments])
+        kinds = {"base": base.items(), "department": zip(departments.values, indicator_moments(departments))}
+        described = [(kind, name, *moments) for kind, entries in kinds.items() for name, moments in entries]
+        rows = [(position, *feature) for position, feature in enumerate(described)]
+        return small_table(spark, rows, "position int, kind string, feature string, mean double, std double")
+
     def indicators(self) -> Column:
         """A 1 for the visit's first department and a 0 for every other; only zeros if train never saw it."""
         return one_hot(self.departments.position(), len(self.departments), "int")
@@ -113,14 +122,18 @@ class BasketEncoder:
         """Learn the modes, the fineline frequencies and the departments in one scan of the complete lines."""
         tally = Lookup.of(tally_each(complete_lines(train_lines), IMPUTED_COLUMNS), *IMPUTED_COLUMNS)
         finelines, departments = (tally.table.where(F.col("column_name") == name) for name in IMPUTED_COLUMNS)
+        frequencies = finelines.select("fineline", F.col("n").alias("fineline_freq"))
         return cls(
             modes=tally.table.agg(*[commonest(name).alias(name) for name in IMPUTED_COLUMNS]).first().asDict(),
-            frequencies=Lookup(finelines.select("fineline", F.col("n").alias("fineline_freq")), ("fineline",), tally.is_small),
+            frequencies=Lookup(frequencies, ("fineline",), tally.is_small),
             departments=Vocabulary.from_counts(departments, "department"),
         )
 
     def encode_lines(self, lines: DataFrame) -> DataFrame:
-        """Fill the gaps and add ``is_weekend``, ``fineline_freq`` (0 if unseen) and ``department_index`` (null if unseen)."""
+        """Fill the gaps and add ``is_weekend``, ``fineline_freq`` and ``department_index``.
+
+        An unseen fineline has frequency 0, and an unseen department a null index.
+        """
         filled = mode_filled(lines, self.modes).withColumn("is_weekend", weekend_flag(F.col("weekday")))
         return self.departments.encode(frequency_encode(filled, "fineline", self.frequencies), "department_index")
 

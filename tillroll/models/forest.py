@@ -6,18 +6,15 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillroll.models.examples import into_shards, shard_count
+from tillroll.models.examples import cached_vectors, with_mllib_probability
 
 # MLlib numbers a tree's nodes with 32-bit integers and so grows no deeper than this.
 MAX_TREE_DEPTH = 30
 
 # From this depth on, remembering each row's node is faster than sending the trees with every task.
 _DEEP_TREE = 12
-_SMALLEST_SHARD = 1_000
 
 
 @dataclass(frozen=True)
@@ -29,9 +26,7 @@ class ForestModel:
 
     def transform(self, examples: DataFrame) -> DataFrame:
         """Add ``probability``."""
-        scored = self.forest.transform(examples.withColumn("vector", array_to_vector("features")))
-        probability = F.slice(vector_to_array("probability"), 1, self.class_count)
-        return scored.select(*examples.columns, probability.alias("probability"))
+        return with_mllib_probability(self.forest, examples, self.class_count)
 
     def importances(self) -> list[float]:
         """Each feature's share of the impurity that the trees remove."""
@@ -73,15 +68,6 @@ class Forest:
 
     def fit(self, examples: DataFrame, class_count: int) -> ForestModel:
         """Grow the forest."""
-        rows = examples.count()
-        if rows == 0:
-            raise ValueError("There are no visits to fit the forest on.")
-        # Declaring the classes keeps the output as wide as the label set when a fold lacks the last ones.
-        classes = {"ml_attr": {"type": "nominal", "num_vals": max(class_count, 2)}}
-        shards = into_shards(examples.select("visit_id", "label", "features"), shard_count(rows, _SMALLEST_SHARD))
-        training = shards.select(
-            F.col("label").cast("double").alias("label", metadata=classes), array_to_vector("features").alias("vector")
-        ).persist()
         estimator = RandomForestClassifier(
             featuresCol="vector",
             numTrees=self.trees,
@@ -93,7 +79,5 @@ class Forest:
             cacheNodeIds=self.depth_limit >= _DEEP_TREE,
             seed=self.seed,
         )
-        try:
-            return ForestModel(estimator.fit(training), class_count)
-        finally:
-            training.unpersist()
+        with cached_vectors(examples, class_count) as vectors:
+            return ForestModel(estimator.fit(vectors), class_count)

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.models.network import Network, NetworkModel, TrainingState, cached_shards
 from tillroll.models.network_math import weight_count
+from tillroll.operators.bounded import small_table
 from tillroll.sources import files
-from tillroll.sources.stages import Journal, content_digest, run_key, small_table
+from tillroll.sources.stages import Journal, content_digest, run_key
 from tillroll.workspace import store
 
 _EPOCH_SCHEMA = (
@@ -19,7 +20,9 @@ _EPOCH_SCHEMA = (
 _MODEL_SCHEMA = "sizes array<int>, weights array<float>"
 
 
-def train_resumably(network: Network, examples: DataFrame, class_count: int, folder: str) -> tuple[NetworkModel, DataFrame]:
+def train_resumably(
+    network: Network, examples: DataFrame, class_count: int, folder: str
+) -> tuple[NetworkModel, DataFrame]:
     """Train up to ``network.epochs``, repeating no epoch that an earlier call saved under ``folder``.
 
     Epochs are reused only if the examples and all other settings are the same, and the result equals
@@ -32,8 +35,9 @@ def train_resumably(network: Network, examples: DataFrame, class_count: int, fol
         journal = Journal(spark, files.join(folder, run), "epoch", _EPOCH_SCHEMA)
         state, attempt = _latest_state(journal, network.epochs) or (network.start(shards, class_count), 0)
         for state, scores, _ in network.train(shards, state):
-            row = (attempt + 1, state.trained_visits, scores.loss, scores.accuracy, state.step, state.sizes, state.parameters.tobytes())
-            journal.write(state.epoch, small_table(spark, [row], _EPOCH_SCHEMA))
+            report = attempt + 1, state.trained_visits, scores.loss, scores.accuracy
+            progress = state.step, state.sizes, state.parameters.tobytes()
+            journal.write(state.epoch, small_table(spark, [report + progress], _EPOCH_SCHEMA))
     log = journal.read(range(1, network.epochs + 1)).select("epoch", "attempt", "visit_count", "loss", "accuracy")
     return state.model(), log
 

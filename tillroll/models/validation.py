@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from tillroll.concurrency import in_parallel
 from tillroll.models.examples import Classifier, spread_for_scoring
 from tillroll.models.network import Network, cached_shards
+from tillroll.operators.bounded import small_table
 from tillroll.operators.metrics import is_correct
 from tillroll.operators.splits import FOLDS, outside_fold
-from tillroll.sources.stages import small_table
 
 FOLD_SCORE_SCHEMA = "fold int, fit_visits bigint, validation_visits bigint, correct_visits bigint, accuracy double"
 HISTORY_SCHEMA = (

@@ -1,8 +1,13 @@
-"""Fetching small results. Nothing that depends on the data is fetched without a limit."""
+"""Moving small tables between Spark and Python. Nothing that depends on the data is fetched without a limit."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 MAX_LOCAL_ROWS = 200_000
 MAX_LOCAL_BYTES = 32 * 2**20
@@ -26,3 +31,10 @@ def local_copy(df: DataFrame, max_rows: int = MAX_LOCAL_ROWS) -> DataFrame | Non
     if rows.num_rows > max_rows or rows.nbytes > MAX_LOCAL_BYTES:
         return None
     return df.sparkSession.createDataFrame(rows, df.schema)
+
+
+def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few values computed in Python, such as scores or settings, as a one-partition table."""
+    struct = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct).coalesce(1)

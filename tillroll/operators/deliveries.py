@@ -18,6 +18,9 @@ from tillroll.workspace import materialize
 # Of two messages about a line, the one that sorts later by these columns wins.
 MESSAGE_ORDER = ("sent_at", "delivery_id")
 
+# The visit ids of this many lines make a broadcast of some tens of megabytes.
+MAX_PATCHED_LINES = 2_000_000
+
 _FEATURES_SCHEMA = (
     "visit_id bigint, trip_type int, scan_count int, is_weekend int, line_count bigint, "
     "mean_fineline_freq double, fineline_freq_sum double"
@@ -77,10 +80,16 @@ class VisitFeatureStore:
     After a batch, only the visits that gained or lost a line are rolled up again. Other visits feel
     the batch through the fineline frequencies alone, so their stored frequency sum is moved by the
     shifts of their finelines. Visits that neither way affects are not rewritten.
+
+    A batch that moves more than ``max_patched_lines`` is too large to broadcast. Picking out its visits
+    would shuffle every line, so all visits are rolled up anew instead, which shuffles less.
     """
 
-    def __init__(self, spark: SparkSession, path: str, source: LineStore) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, source: LineStore, max_patched_lines: int = MAX_PATCHED_LINES
+    ) -> None:
         self._source = source
+        self._max_patched_lines = max_patched_lines
         self._features = KeyedTable(spark, files.join(path, "visits"), _FEATURES_SCHEMA, ["visit_id"])
         self._frequencies = KeyedTable(spark, files.join(path, "finelines"), _FREQUENCIES_SCHEMA, ["fineline"])
 
@@ -105,19 +114,10 @@ class VisitFeatureStore:
         moves = materialize(complete_lines(self._source.difference(version)).select("visit_id", "fineline", "weight"))
         frequencies = self._save_frequencies(version, _shift_counts(self._frequencies.read(version - 1), moves))
         lines = complete_lines(self._source.lines(version))
-        touched = moves.select("visit_id").distinct()
-
-        rebuilt = _roll_up(lines.join(moves, "visit_id", "left_semi"), frequencies)
-        rebuilt = touched.join(rebuilt, "visit_id", "left").withColumn("deleted", F.isnull("line_count"))
-
-        shifts = frequencies.attach(lines).where(F.col("shift") != 0).groupBy("visit_id").agg(F.sum("shift").alias("shift"))
-        shifts = shifts.where(F.col("shift") != 0).join(touched, "visit_id", "left_anti")
-        moved_sum = F.col("fineline_freq_sum") + F.col("shift")
-        moved = self._features.read(version - 1).join(shifts, "visit_id")
-        moved = moved.withColumns(
-            {"fineline_freq_sum": moved_sum, "mean_fineline_freq": moved_sum / F.col("line_count"), "deleted": F.lit(False)}
-        )
-        self._features.upsert(version, rebuilt.unionByName(moved.drop("shift")))
+        if moves.count() > self._max_patched_lines:
+            self._features.replace(version, _roll_up(lines, frequencies))
+        else:
+            self._features.upsert(version, _patch(self._features.read(version - 1), lines, frequencies, moves))
 
     def _save_frequencies(self, version: int, counts: DataFrame) -> Lookup:
         self._frequencies.replace(version, counts)
@@ -129,6 +129,21 @@ def _roll_up(lines: DataFrame, frequencies: Lookup) -> DataFrame:
     return base_features(lines, total, frequencies=frequencies)
 
 
+def _patch(stored: DataFrame, lines: DataFrame, frequencies: Lookup, moves: DataFrame) -> DataFrame:
+    """The rows of the ``stored`` features that ``moves``, few enough to broadcast, change or delete."""
+    touched = moves.select("visit_id")
+    rebuilt = _roll_up(lines.join(F.broadcast(touched), "visit_id", "left_semi"), frequencies)
+    rebuilt = touched.distinct().join(rebuilt, "visit_id", "left").withColumn("deleted", F.isnull("line_count"))
+
+    shifted_lines = frequencies.attach(lines.join(F.broadcast(touched), "visit_id", "left_anti")).where("shift != 0")
+    shifts = shifted_lines.groupBy("visit_id").agg(F.sum("shift").alias("shift")).where("shift != 0")
+    total = F.col("fineline_freq_sum") + F.col("shift")
+    shifted = stored.join(shifts, "visit_id").withColumns(
+        {"fineline_freq_sum": total, "mean_fineline_freq": total / F.col("line_count"), "deleted": F.lit(False)}
+    )
+    return rebuilt.unionByName(shifted.drop("shift"))
+
+
 def _shift_counts(earlier: DataFrame, moves: DataFrame) -> DataFrame:
     """The fineline frequencies after ``moves``, and the ``shift`` that each took."""
     kept = earlier.select("fineline", F.col("fineline_freq").alias("lines"), F.lit(0).alias("weight"))

@@ -6,13 +6,12 @@ import hashlib
 import re
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.arrays import literal_array, one_hot
 from tillroll.operators.aggregates import group_count, position_counts
-from tillroll.operators.bounded import MAX_LOCAL_ROWS, collect_at_most
+from tillroll.operators.bounded import MAX_LOCAL_ROWS, collect_at_most, small_table
 from tillroll.operators.joins import Lookup
 from tillroll.operators.ordering import row_position
 
@@ -66,8 +65,8 @@ class Vocabulary:
 
     def table(self, spark: SparkSession, position: str = "position") -> DataFrame:
         """One row per value, with its ``position`` and its count ``n``."""
-        rows = pa.table({self.column: self.values, position: range(len(self)), "n": self.counts})
-        return spark.createDataFrame(rows, f"{self.column} {self.data_type}, {position} int, n bigint")
+        rows = list(zip(self.values, range(len(self)), self.counts))
+        return small_table(spark, rows, f"{self.column} {self.data_type}, {position} int, n bigint")
 
 
 def encode_labels(visits: DataFrame, classes: Vocabulary) -> DataFrame:
@@ -84,7 +83,8 @@ def index_values(df: DataFrame, column: str, output: str, max_rows: int = MAX_LO
     """Number the distinct non-null values of ``column`` from 0 in ascending order, however many there are."""
     values = Lookup.of(df.select(column).dropna().distinct(), column, max_rows=max_rows)
     if values.is_small:
-        numbered = values.table.coalesce(1).sortWithinPartitions(column).withColumn(output, F.monotonically_increasing_id())
+        in_order = values.table.coalesce(1).sortWithinPartitions(column)
+        numbered = in_order.withColumn(output, F.monotonically_increasing_id())
     else:
         numbered = row_position(values.table, [column], output)
     return Lookup(numbered.withColumn(output, F.col(output).cast("int")), values.keys, values.is_small)
@@ -123,4 +123,5 @@ def sparse_counts(df: DataFrame, key: str, position: str) -> DataFrame:
         F.sort_array(F.collect_list(entry)).alias("entries"),
         F.sum(F.when(known, 0).otherwise(F.col("n"))).alias("unknown_lines"),
     )
-    return per_key.select(key, F.col("entries.index").alias("indices"), F.col("entries.n").alias("counts"), "unknown_lines")
+    lists = F.col("entries.index").alias("indices"), F.col("entries.n").alias("counts")
+    return per_key.select(key, *lists, "unknown_lines")

@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.encoding import Vocabulary
 
 _WORD_BITS = 64
+_VERDICT = ("predicted_label", "is_right", "loss")
 
 
 def co_occurrence(df: DataFrame, key: str, members: Vocabulary) -> DataFrame:
@@ -37,7 +38,7 @@ def co_occurrence(df: DataFrame, key: str, members: Vocabulary) -> DataFrame:
 
     # The matrix has one row per vocabulary entry, so it can be laid out as a single row.
     whole = matrix.agg(F.map_from_entries(F.collect_list(F.struct("a", "counts"))).alias("matrix"))
-    rows = whole.select(F.try_element_at("matrix", F.lit(size)).alias("totals"), F.explode("matrix").alias("a", "counts"))
+    rows = whole.select(F.col("matrix")[size].alias("totals"), F.explode("matrix").alias("a", "counts"))
     cells = rows.select("totals", "a", F.posexplode("counts").alias("b", "together"))
     return cells.where((F.col("a") < F.col("b")) & (F.col("b") < size) & (F.col("together") > 0)).select(
         members.value_at(F.col("a")).alias("member_a"),
@@ -57,11 +58,11 @@ def head_to_head(verdicts: DataFrame, models: Vocabulary) -> DataFrame:
     """
     positions = range(max(len(models), 1))
 
-    def verdict_of(position: int):
+    def verdict_of(position: int) -> Column:
         is_own = F.col("position") == position
-        return F.struct(*[F.max(F.when(is_own, F.col(name))).alias(name) for name in ("predicted_label", "is_right", "loss")])
+        return F.struct(*[F.max(F.when(is_own, F.col(name))).alias(name) for name in _VERDICT])
 
-    def totals_against(position: int):
+    def totals_against(position: int) -> Column:
         own, other = F.col("own"), F.col("verdicts")[position]
         shared = other["loss"].isNotNull()
         return F.struct(
@@ -73,11 +74,15 @@ def head_to_head(verdicts: DataFrame, models: Vocabulary) -> DataFrame:
             F.avg(other["loss"]).alias("log_loss_b"),
         )
 
-    visits = verdicts.withColumn("position", models.position()).groupBy("visit_id")
-    visits = visits.agg(F.array(*map(verdict_of, positions)).alias("verdicts"))
-    per_model = visits.select("verdicts", F.posexplode("verdicts").alias("a", "own")).where(F.col("own.loss").isNotNull())
-    totals = per_model.groupBy("a").agg(F.array(*map(totals_against, positions)).alias("totals"))
-    cells = totals.select("a", F.posexplode("totals").alias("b", "cell"))
-    return cells.where((F.col("a") < F.col("b")) & (F.col("cell.visit_count") > 0)).select(
-        models.value_at(F.col("a")).alias("model_a"), models.value_at(F.col("b")).alias("model_b"), "cell.*"
+    return (
+        verdicts.withColumn("position", models.position())
+        .groupBy("visit_id")
+        .agg(F.array(*map(verdict_of, positions)).alias("verdicts"))
+        .select("verdicts", F.posexplode("verdicts").alias("a", "own"))
+        .where(F.col("own.loss").isNotNull())
+        .groupBy("a")
+        .agg(F.array(*map(totals_against, positions)).alias("totals"))
+        .select("a", F.posexplode("totals").alias("b", "cell"))
+        .where((F.col("a") < F.col("b")) & (F.col("cell.visit_count") > 0))
+        .select(models.value_at(F.col("a")).alias("model_a"), models.value_at(F.col("b")).alias("model_b"), "cell.*")
     )

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.arrays import literal_array
 from tillroll.operators.aggregates import group_count, tallied_value, tally_each, value_counts
-from tillroll.operators.selection import filter_returns
+from tillroll.operators.selection import filter_returns, quoted
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def table_shape(df: DataFrame) -> DataFrame:
 
 def null_counts(df: DataFrame) -> DataFrame:
     """``null_count`` for each ``column_name``, from one scan."""
-    return per_column(df, {name: {"null_count": F.count("*") - F.count(name)} for name in df.columns})
+    return per_column(df, {name: {"null_count": f"count(*) - count({quoted(name)})"} for name in df.columns})
 
 
 def column_profile(df: DataFrame, unique: Sequence[str] = ()) -> DataFrame:
@@ -28,31 +29,36 @@ def column_profile(df: DataFrame, unique: Sequence[str] = ()) -> DataFrame:
     shuffled: they have as many values as the table has rows.
     """
     tallied = [name for name in df.columns if name not in unique]
-
-    def rows_where(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
-
-    all_rows = rows_where(F.col("column_name") == tallied[0])
+    all_rows = f"coalesce(sum(n), 0) div {len(tallied)}"
     measures = {}
     for ordinal, (name, data_type) in enumerate(df.dtypes):
-        filled = all_rows if name in unique else rows_where(F.col(name).isNotNull())
+        filled = all_rows if name in unique else f"coalesce(sum(n) FILTER (WHERE {quoted(name)} IS NOT NULL), 0)"
+        missing = f"{all_rows} - {filled}"
         measures[name] = {
-            "ordinal": F.lit(ordinal),
-            "data_type": F.lit(data_type),
+            "ordinal": str(ordinal),
+            "data_type": f"'{data_type}'",
             "non_null_count": filled,
-            "null_count": all_rows - filled,
-            "distinct_count": all_rows if name in unique else F.count_if(F.col("column_name") == name),
+            "null_count": missing,
+            "distinct_count": all_rows if name in unique else f"count({quoted(name)}) + least({missing}, 1)",
         }
     return per_column(tally_each(df, tallied), measures)
 
 
-def per_column(df: DataFrame, measures: Mapping[str, Mapping[str, Column]]) -> DataFrame:
-    """Aggregate the whole table once and lay the result out as one row per ``column_name``."""
-    rows = [
-        F.struct(F.lit(column).alias("column_name"), *[value.alias(name) for name, value in values.items()])
-        for column, values in measures.items()
-    ]
-    return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+def per_column(df: DataFrame, measures: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """Aggregate the whole table once and lay the result out as one row per ``column_name``.
+
+    ``measures`` gives, for each column, the SQL aggregate behind each output column. Text is used
+    because building hundreds of ``Column`` objects takes a call into the JVM for every one.
+    """
+    rows = ", ".join(
+        "struct(" + ", ".join(f"{value} AS {name}" for name, value in values.items()) + ")"
+        for values in measures.values()
+    )
+    return (
+        df.agg(F.expr(f"array({rows})").alias("rows"))
+        .select(F.posexplode("rows").alias("position", "row"))
+        .select(F.get(literal_array(measures, "string"), "position").alias("column_name"), "row.*")
+    )
 
 
 def category_distribution(df: DataFrame, columns: Sequence[str], output: str = "n") -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.arrays import switch_on
 from tillroll.operators.encoding import Vocabulary
 from tillroll.operators.profiling import per_column
+from tillroll.operators.selection import quoted
 
 
 class Moments(NamedTuple):
@@ -25,18 +26,14 @@ class Moments(NamedTuple):
         return (value - self.mean) / self.std if self.std else 0.0
 
 
-def sample_std(column: str) -> Column:
-    """Aggregate: the sample standard deviation, exactly 0 for a constant column.
-
-    Merging partial moments can leave a tiny positive remainder, and dividing by it would turn a
-    constant feature into noise.
-    """
-    return F.stddev_samp(column) * (F.min(column) != F.max(column)).cast("double")
+def column_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``mean`` and sample standard deviation ``std`` for each ``column_name``, from one scan."""
 
+    def moments(column: str) -> dict[str, str]:
+        # Merging partial moments can leave a constant column a tiny deviation, which would scale to noise.
+        return {"mean": f"avg({column})", "std": f"stddev_samp({column}) * double(min({column}) != max({column}))"}
 
-def column_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``mean`` and ``std`` for each ``column_name``, from one scan."""
-    return per_column(df, {name: {"mean": F.avg(name), "std": sample_std(name)} for name in columns})
+    return per_column(df, {name: moments(quoted(name)) for name in columns})
 
 
 def learn_moments(df: DataFrame, columns: Sequence[str]) -> dict[str, Moments]:

@@ -35,7 +35,8 @@ def approx_quantiles(df: DataFrame, group: str, column: str, percents: Sequence[
     """Per ``group`` and ``pct``: the exact row count ``n`` and a ``quantile`` that occurs in ``column``."""
     quantiles = F.percentile_approx(column, [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
     summary = df.groupBy(group).agg(F.count("*").alias("n"), quantiles.alias("quantile"))
-    return summary.withColumn("pct", F.lit(list(percents))).select(group, "n", F.inline(F.arrays_zip("pct", "quantile")))
+    pairs = F.arrays_zip("pct", "quantile")
+    return summary.withColumn("pct", F.lit(list(percents))).select(group, "n", F.inline(pairs))
 
 
 def frequent_values(df: DataFrame, column: str, share: float) -> DataFrame:

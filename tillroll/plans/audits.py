@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.aggregates import commonest, tally_each
@@ -54,10 +54,10 @@ def visit_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         visits = lines.groupBy("visit_id").agg(F.count("*").alias("line_count"), *varies)
         measures = {
             name: {
-                "visit_count": F.count("*"),
-                "multi_line_visits": F.count_if(F.col("line_count") > 1),
-                "varying_visits": F.count_if(name),
-                "empty_visits": F.count_if(F.isnull(name)),
+                "visit_count": "count(*)",
+                "multi_line_visits": "count_if(line_count > 1)",
+                "varying_visits": f"count_if({name})",
+                "empty_visits": f"count_if({name} IS NULL)",
             }
             for name in columns
         }
@@ -171,30 +171,25 @@ def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     ``distance`` is the total variation distance between the two distributions of non-null values:
     0 if they are the same, 1 if they share no value.
     """
-    lines = tables.read_all_lines(spark, data_dir)
-    sides = {"in_train": F.col("split") == "train", "in_test": F.col("split") == "test"}
-    in_train, in_test = map(F.col, sides)
-
-    def filled_rows(name: str) -> Column:
-        return F.array(*[F.count_if(side & F.isnotnull(name)) for side in sides.values()]).alias(name)
-
     # Knowing the totals beforehand lets the per-value counts, one per product, be summed as they come.
-    totals = lines.agg(*map(filled_rows, _DRIFT_COLUMNS)).first()
-
-    def measures(name: str) -> dict[str, Column]:
-        own = F.isnotnull(name)
-        train_total, test_total = totals[name]
-        gap = F.abs(F.try_divide(in_train, F.lit(train_total)) - F.try_divide(in_test, F.lit(test_total)))
-        distance = F.sum(F.when(own, gap)) / 2
+    filled_rows = [F.count(name).alias(name) for name in _DRIFT_COLUMNS]
+    totals = tables.for_each_split(spark, data_dir, lambda lines: lines.agg(*filled_rows))
+    total = {row.split: row for row in totals.collect()}
+
+    def measures(name: str) -> dict[str, str]:
+        own = f"{name} IS NOT NULL"
+        gap = f"abs(try_divide(in_train, {total['train'][name]}) - try_divide(in_test, {total['test'][name]}))"
+        distance = f"sum({gap}) FILTER (WHERE {own}) / 2"
         return {
-            "train_values": F.count_if(own & (in_train > 0)),
-            "test_values": F.count_if(own & (in_test > 0)),
-            "unseen_values": F.count_if(own & (in_train == 0)),
-            "unseen_lines": F.coalesce(F.sum(F.when(own & (in_train == 0), in_test)), F.lit(0)),
-            "distance": F.when(distance > 1, 1.0).otherwise(distance),
+            "train_values": f"count_if({own} AND in_train > 0)",
+            "test_values": f"count_if({own} AND in_test > 0)",
+            "unseen_values": f"count_if({own} AND in_train = 0)",
+            "unseen_lines": f"coalesce(sum(in_test) FILTER (WHERE {own} AND in_train = 0), 0)",
+            "distance": f"if({distance} > 1, 1, {distance})",
         }
 
-    values = tally_each(lines, _DRIFT_COLUMNS, *[F.count_if(side).alias(name) for name, side in sides.items()])
+    rows_by_split = [F.count_if(F.col("split") == split).alias(f"in_{split}") for split in ("train", "test")]
+    values = tally_each(tables.read_all_lines(spark, data_dir), _DRIFT_COLUMNS, *rows_by_split)
     return per_column(values, {name: measures(name) for name in _DRIFT_COLUMNS})
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.concurrency import in_parallel
-from tillroll.functions.probability import predicted_label
-from tillroll.models.examples import Classifier, as_examples, spread_for_scoring
+from tillroll.models.examples import Classifier, as_examples, predicted_trip_type, spread_for_scoring
 from tillroll.models.features import FirstLineFeatures
 from tillroll.models.shares import CellShares, ClassShares
+from tillroll.operators.bounded import small_table
 from tillroll.operators.encoding import Vocabulary, encode_labels
 from tillroll.operators.metrics import score_summary
 from tillroll.operators.splits import with_holdout
@@ -20,7 +20,6 @@ from tillroll.plans import shared_sql
 from tillroll.plans.forests import BASE_FOREST
 from tillroll.plans.networks import BASELINE_NETWORK, DEPARTMENT_NETWORK
 from tillroll.sources import tables
-from tillroll.sources.stages import small_table
 from tillroll.workspace import materialize
 
 
@@ -57,8 +56,7 @@ def class_share_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     classes = Vocabulary.fit(train, "trip_type")
     model = CellShares(("is_weekend", "line_count")).fit(encode_labels(train, classes), len(classes))
     scored = model.transform(tables.read_test_lines(spark, data_dir).groupBy("visit_id").agg(*cell))
-    predicted = classes.value_at(predicted_label(F.col("probability")))
-    return scored.select("visit_id", "cell_visits", "probability", predicted.alias("predicted_trip_type"))
+    return scored.select("visit_id", "cell_visits", "probability", predicted_trip_type(classes))
 
 
 CLASS_SHARE_BENCHMARK_SQL = f"""

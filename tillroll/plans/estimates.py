@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.bounded import small_table
 from tillroll.operators.sketches import approx_quantiles, distinct_sketch, frequent_values, merged_distinct_count
 from tillroll.operators.visits import labelled_visits
 from tillroll.sources import tables
-from tillroll.sources.stages import small_table
 
 BASKET_PERCENTS = (25, 50, 75, 90, 99)
 FREQUENT_PRODUCT_SHARE = 0.001

@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,8 +38,8 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     train, test = tables.read_train_lines(spark, data_dir), tables.read_test_lines(spark, data_dir)
     upc_facts = [
-        _entry("upc", "missing", F.count_if(F.isnull("upc"))),
-        _entry("upc", "rx_present", F.count_if(F.isnotnull("upc") & (F.col("department") == PRESCRIPTIONS))),
+        ("upc", "missing", "count(*) - count(upc)"),
+        ("upc", "rx_present", f"count(upc) FILTER (WHERE department = '{PRESCRIPTIONS}')"),
     ]
     parts = [
         _table_totals(train, "train_lines", *_null_entries(train, "train_nulls"), *upc_facts),
@@ -52,18 +52,15 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, parts)
 
 
-def _entry(section: str, item: str, count: Column) -> Column:
-    return F.struct(F.lit(section).alias("section"), F.lit(item).alias("item"), count.cast("bigint").alias("n"))
+def _null_entries(lines: DataFrame, section: str) -> list[tuple[str, str, str]]:
+    return [(section, name, f"count(*) - count({name})") for name in lines.columns]
 
 
-def _null_entries(lines: DataFrame, section: str) -> list[Column]:
-    return [_entry(section, name, F.count("*") - F.count(name)) for name in lines.columns]
-
-
-def _table_totals(table: DataFrame, name: str, *entries: Column) -> DataFrame:
-    """The size of a table and any further whole-table ``entries``, from one scan."""
-    size = [_entry("rows", name, F.count("*")), _entry("columns", name, F.lit(len(table.columns)))]
-    return table.agg(F.array(*size, *entries).alias("entries")).select(F.inline("entries"))
+def _table_totals(table: DataFrame, name: str, *entries: tuple[str, str, str]) -> DataFrame:
+    """The size of a table and any further ``entries`` of section, item and SQL aggregate, from one scan."""
+    entries = (("rows", name, "count(*)"), ("columns", name, f"{len(table.columns)}L"), *entries)
+    rows = ", ".join(f"struct('{section}' AS section, '{item}' AS item, {n} AS n)" for section, item, n in entries)
+    return table.selectExpr(f"array({rows}) AS entries").select(F.inline("entries"))
 
 
 def _distributions(train: DataFrame) -> DataFrame:

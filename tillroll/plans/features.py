@@ -9,11 +9,10 @@ from tillroll.concurrency import in_parallel
 from tillroll.models.features import BasketEncoder, FirstLineFeatures, unlabelled_visits, zero_filled
 from tillroll.operators.cleaning import complete_lines
 from tillroll.operators.encoding import Vocabulary, encode_labels, index_values, sparse_counts
-from tillroll.operators.scaling import indicator_moments, z_scores
+from tillroll.operators.scaling import z_scores
 from tillroll.operators.visits import BASE_FEATURES, base_features
 from tillroll.plans import shared_sql
 from tillroll.sources import files, tables
-from tillroll.sources.stages import small_table
 from tillroll.workspace import output_folder, store, write_table
 
 
@@ -58,7 +57,7 @@ def visit_department_features(spark: SparkSession, data_dir: str, output_dir: st
 
 def _with_vocabulary(spark: SparkSession, entries: Column, vocabulary: Vocabulary, folder: str) -> Column:
     """Write the vocabulary, and return ``entries`` as a ``departments`` column that lists it."""
-    write_table(vocabulary.table(spark).coalesce(1), files.join(folder, "vocabulary"))
+    write_table(vocabulary.table(spark), files.join(folder, "vocabulary"))
     return entries.alias("departments", metadata={"vocabulary": list(vocabulary.values)})
 
 
@@ -133,11 +132,7 @@ FROM entries GROUP BY split, visit_id
 
 def feature_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the mean and sample standard deviation of every wide feature over the train visits, for scaling."""
-    features = FirstLineFeatures.fit(tables.read_train_lines(spark, data_dir))
-    base, departments = in_parallel(spark, [lambda: features.moments, lambda: features.departments])
-    kinds = {"base": base.items(), "department": zip(departments.values, indicator_moments(departments))}
-    rows = [(kind, name, *moments) for kind, entries in kinds.items() for name, moments in entries]
-    return small_table(spark, rows, "kind string, feature string, mean double, std double")
+    return FirstLineFeatures.fit(tables.read_train_lines(spark, data_dir)).moments_table().drop("position")
 
 
 # ``cells`` has one row per visit and feature, with the feature's z-score.

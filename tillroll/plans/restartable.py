@@ -13,7 +13,7 @@ from tillroll.models.forest import Forest, ForestModel
 from tillroll.plans.forests import BASE_FOREST, fit_outside_holdout
 from tillroll.plans.publishing import publish_predictions
 from tillroll.sources import files, receipts, tables
-from tillroll.sources.stages import run_key, run_stage
+from tillroll.sources.stages import listing_digest, run_key, run_stage
 from tillroll.workspace import output_folder, write_table
 
 
@@ -26,7 +26,7 @@ class StagedForestJob:
 
     def __init__(self, spark: SparkSession, data_dir: str, folder: str, forest: Forest = BASE_FOREST) -> None:
         self._spark, self._data_dir, self._folder, self._forest = spark, data_dir, folder, forest
-        source = files.listing_digest(spark, tables.table_path(data_dir, "receipt_csv"))
+        source = listing_digest(spark, tables.table_path(data_dir, "receipt_csv"))
         self.stages_dir = files.join(folder, "stages", run_key(source))
 
     def lines(self) -> DataFrame:

@@ -118,7 +118,9 @@ def quantity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.bounded_histogram(read_train_lines(spark, data_dir), "scan_count", *CHART_QUANTITIES)
 
 
-QUANTITY_HISTOGRAM_SQL = "SELECT scan_count, count(*) AS n FROM train_lines WHERE scan_count BETWEEN -2 AND 7 GROUP BY 1"
+QUANTITY_HISTOGRAM_SQL = """
+SELECT scan_count, count(*) AS n FROM train_lines WHERE scan_count BETWEEN -2 AND 7 GROUP BY 1
+"""
 
 
 def pharmacy_departments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,13 +19,13 @@ from tillroll.models.perceptron import Perceptron
 from tillroll.models.search import ForestSearch, setting_columns
 from tillroll.models.validation import FOLD_SCORE_SCHEMA, cross_validate
 from tillroll.operators import metrics
+from tillroll.operators.bounded import small_table
 from tillroll.operators.splits import FOLDS, with_stratified_folds
 from tillroll.plans.evaluation import JUDGED_PREDICTIONS, is_usable
 from tillroll.plans.features import baseline_inputs, department_inputs
 from tillroll.plans.forests import BASE_FOREST
 from tillroll.plans.networks import BASELINE_NETWORK, network_history
 from tillroll.plans.tuning import forest_parameter_search, tuned_forest_predictions
-from tillroll.sources.stages import small_table
 from tillroll.sources.tables import read_past_predictions, read_template_codes, read_train_lines
 
 QUICK_EPOCHS = 10

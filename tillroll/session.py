@@ -1,43 +1,20 @@
-"""Starting a Spark session, and preparing one that somebody else started."""
+"""The Spark session that the command line and the tests start. The jobs run on any other session too."""
 
 from __future__ import annotations
 
-import shutil
-import tempfile
-import threading
-import weakref
 from collections.abc import Mapping
-from pathlib import Path
 
-from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_shipped_to = weakref.WeakSet()
-_shipping = threading.Lock()
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Without ``master``, spark-submit decides."""
     builder = SparkSession.builder.appName("tillroll").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the executors' Python workers, once per application."""
-    context = spark.sparkContext
-    with _shipping:
-        if context not in _shipped_to:
-            package = Path(__file__).resolve().parent
-            # Spark serves the archive to every executor, also to those that join later.
-            archive = Path(tempfile.mkdtemp(dir=SparkFiles.getRootDirectory()), f"{package.name}-tasks")
-            context.addPyFile(shutil.make_archive(str(archive), "zip", package.parent, package.name))
-            _shipped_to.add(context)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import posixpath
 
 from pyspark.sql import SparkSession
@@ -63,17 +62,6 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     system.deleteOnExit(location)
 
 
-def listing_digest(spark: SparkSession, path: str) -> str:
-    """A digest of the names, sizes and change times of all files under ``path``."""
-    system, location = _locate(spark, path)
-    listing = system.listFiles(location, True)
-    entries = []
-    while listing.hasNext():
-        entry = listing.next()
-        entries.append(f"{entry.getPath().toString()} {entry.getLen()} {entry.getModificationTime()}")
-    return hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()
-
-
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -53,6 +53,15 @@ PAST_PREDICTIONS = StructType(
     )
 )
 
+# The template is missing here because its columns follow the trip types; see prediction_layout.
+TABLES = {
+    "train_lines": TRAIN_LINES,
+    "test_lines": TEST_LINES,
+    "receipt_csv": RECEIPT_CSV,
+    "line_deliveries": LINE_DELIVERIES,
+    "past_predictions": PAST_PREDICTIONS,
+}
+
 
 def class_columns(codes: Iterable[int]) -> list[str]:
     """The column of each trip type in a prediction file."""

@@ -7,12 +7,10 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from tillroll.operators.bounded import small_table
 from tillroll.sources import files
 from tillroll.workspace import write_table
 
@@ -29,6 +27,12 @@ def content_digest(df: DataFrame) -> tuple[int, int]:
     return tuple(df.agg(F.count("*"), F.bit_xor(F.xxhash64(*df.columns))).first())
 
 
+def listing_digest(spark: SparkSession, path: str) -> tuple[int, int]:
+    """A digest of the names, sizes and change times of the files under ``path``. None of them is opened."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return content_digest(listing.select("path", "length", "modificationTime"))
+
+
 def run_stage(spark: SparkSession, folder: str, write: Callable[[str], object]) -> str:
     """Have ``write`` fill ``folder`` unless an earlier run finished it, and return the folder.
 
@@ -43,13 +47,6 @@ def run_stage(spark: SparkSession, folder: str, write: Callable[[str], object])
     return folder
 
 
-def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A few values computed in Python, such as scores or settings, as a one-partition table."""
-    struct = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
-    return spark.createDataFrame(table, struct).coalesce(1)
-
-
 @dataclass(frozen=True)
 class Journal:
     """A Parquet table that grows by numbered entries, each a subfolder ``<column>=<number>``.

@@ -16,14 +16,19 @@ def table_path(data_dir: str, name: str) -> str:
     return files.join(data_dir, f"{name}.parquet")
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name``, read with its declared schema."""
+    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+
+
 def read_train_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled receipt lines, one per scan. ``line_no`` is unique and gives the source order."""
-    return spark.read.schema(schemas.TRAIN_LINES).parquet(table_path(data_dir, "train_lines"))
+    return read_table(spark, data_dir, "train_lines")
 
 
 def read_test_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Receipt lines of the visits to classify."""
-    return spark.read.schema(schemas.TEST_LINES).parquet(table_path(data_dir, "test_lines"))
+    return read_table(spark, data_dir, "test_lines")
 
 
 def read_all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,17 +38,17 @@ def read_all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_receipt_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unparsed CSV exports, one row per text line."""
-    return spark.read.schema(schemas.RECEIPT_CSV).parquet(table_path(data_dir, "receipt_csv"))
+    return read_table(spark, data_dir, "receipt_csv")
 
 
 def read_line_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that add, replace or withdraw train lines."""
-    return spark.read.schema(schemas.LINE_DELIVERIES).parquet(table_path(data_dir, "line_deliveries"))
+    return read_table(spark, data_dir, "line_deliveries")
 
 
 def read_past_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class probabilities that earlier models gave, with the class each visit turned out to have."""
-    return spark.read.schema(schemas.PAST_PREDICTIONS).parquet(table_path(data_dir, "past_predictions"))
+    return read_table(spark, data_dir, "past_predictions")
 
 
 def read_template_codes(spark: SparkSession, data_dir: str) -> list[int]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.plans.ingest import CHECKED_LINES
-from tillroll.sources import files, receipts, tables
+from tillroll.sources import files, receipts
 from tillroll.sources.stages import Journal
 from tillroll.streaming.replay import REPLAY_BATCHES, replay
 from tillroll.streaming.sinks import start_batches
@@ -75,7 +75,7 @@ def stream_csv_ingest(
     """Stream the raw receipt lines into ``lines`` under ``output_dir``, restarting halfway, and return the ledger."""
     folder = output_folder(spark, "stream_csv_ingest", output_dir)
     loader = ReceiptLoader(spark, folder)
-    replay(tables.read_receipt_csv(spark, data_dir), loader.start, folder, batches, restart=True)
+    replay(spark, data_dir, "receipt_csv", loader.start, folder, batches, restart=True)
     return loader.ledger()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.scalars import is_return, recode
 from tillroll.operators.profiling import category_distribution
 from tillroll.plans.exploration import CHART_CODES
-from tillroll.sources import files, tables
+from tillroll.sources import files
 from tillroll.sources.keyed_table import KeyedTable
 from tillroll.sources.stages import Journal
 from tillroll.streaming.replay import REPLAY_BATCHES, replay
@@ -44,7 +44,7 @@ def stream_category_counts(
     """Stream the train lines, keeping their counts by trip type, day, department, fineline and quantity current."""
     folder = output_folder(spark, "stream_category_counts", output_dir)
     counter = CategoryCounter(spark, folder)
-    replay(tables.read_train_lines(spark, data_dir), counter.start, folder, batches)
+    replay(spark, data_dir, "train_lines", counter.start, folder, batches)
     return counter.counts.read()
 
 
@@ -102,7 +102,7 @@ def stream_delivery_quality(
     """Stream the deliveries, counting withdrawals, missing codes and returns for each day of sending."""
     folder = output_folder(spark, "stream_delivery_quality", output_dir)
     monitor = DeliveryMonitor(spark, folder)
-    replay(tables.read_line_deliveries(spark, data_dir), monitor.start, folder, batches)
+    replay(spark, data_dir, "line_deliveries", monitor.start, folder, batches)
     return monitor.days.read()
 
 

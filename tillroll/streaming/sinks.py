@@ -2,14 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.sources import files
 from tillroll.sources.keyed_table import KeyedTable
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_ROCKSDB_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside the block keep their state in RocksDB, unless the session has chosen otherwise.
+
+    Spark's default store holds all state on the heap, which a row per visit outgrows.
+    """
+    unset = [name for name in _ROCKSDB_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _ROCKSDB_SETTINGS[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
 
 def start_batches(
     stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
