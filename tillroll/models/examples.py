@@ -91,10 +91,8 @@ def classify(model: Model, visits: DataFrame, features: Column, classes: Vocabul
 
 
 def spread_for_scoring(visits: DataFrame) -> DataFrame:
-    """Give every core some visits. They are small but slow to score, so tasks sized by bytes are too few."""
-    spark = visits.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return _deal(visits, tasks)
+    """One task per core. Visits are small but slow to score, and every task has to unpack the whole model."""
+    return _deal(visits, visits.sparkSession.sparkContext.defaultParallelism)
 
 
 def _deal(visits: DataFrame, partitions: int) -> DataFrame:
