@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.probability import predicted_label
 from tillroll.operators.encoding import Vocabulary, encode_labels
 
-# Bounds the memory of a training task: about 80 MB at 80 features.
-MAX_SHARD_ROWS = 250_000
+# Bounds the memory of a training task: 250,000 visits with 80 features each, or fewer and wider ones.
+MAX_SHARD_VALUES = 20_000_000
+_NARROWEST_VISIT = 64
 
 _SMALLEST_MLLIB_SHARD = 1_000
 
@@ -50,7 +51,9 @@ def shard_count(examples: DataFrame, smallest_shard: int) -> int:
     rows = examples.count()
     if rows == 0:
         raise ValueError("There are no visits to fit on.")
-    return max(math.ceil(math.sqrt(rows / smallest_shard)), math.ceil(rows / MAX_SHARD_ROWS))
+    # Few features don't make a visit cheap: it still needs room for its class probabilities.
+    width = max(examples.select(F.size("features")).first()[0], _NARROWEST_VISIT)
+    return max(math.ceil(math.sqrt(rows / smallest_shard)), math.ceil(rows * width / MAX_SHARD_VALUES))
 
 
 def into_shards(examples: DataFrame, shards: int) -> DataFrame:

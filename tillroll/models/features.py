@@ -88,6 +88,11 @@ class FirstLineFeatures:
         rows = [(position, *feature) for position, feature in enumerate(described)]
         return small_table(spark, rows, "position int, kind string, feature string, mean double, std double")
 
+    def adopt_moments(self, table: DataFrame) -> None:
+        """Scale the base features as a stored :meth:`moments_table` says."""
+        base = table.where(F.col("kind") == "base").orderBy("position").take(len(BASE_FEATURES))
+        self.moments = {row.feature: Moments(row.mean, row.std) for row in base}
+
     def indicators(self) -> Column:
         """A 1 for the visit's first department and a 0 for every other; only zeros if train never saw it."""
         return one_hot(self.departments.position(), len(self.departments), "int")

@@ -16,6 +16,9 @@ MAX_TREE_DEPTH = 30
 # From this depth on, remembering each row's node is faster than sending the trees with every task.
 _DEEP_TREE = 12
 
+# Every task holds this much in split histograms. MLlib's default of 256 keeps the garbage collector busy.
+_HISTOGRAM_MEGABYTES = 64
+
 
 @dataclass(frozen=True)
 class ForestModel:
@@ -77,6 +80,7 @@ class Forest:
             bootstrap=True,
             featureSubsetStrategy="sqrt",
             cacheNodeIds=self.depth_limit >= _DEEP_TREE,
+            maxMemoryInMB=_HISTOGRAM_MEGABYTES,
             seed=self.seed,
         )
         with cached_vectors(examples, class_count) as vectors:
