@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 
 from tillroll import plans, streaming
 from tillroll.session import build_session
-from tillroll.workspace import write_table
 
 _INPUT_PARAMETERS = (["spark", "data_dir"], ["spark", "csv_dir"])
 _OPTION_TYPES = {"str": str, "str | None": str, "int": int}
@@ -53,7 +52,7 @@ def build_parser() -> argparse.ArgumentParser:
                     required=parameter.default is parameter.empty,
                     default=argparse.SUPPRESS,
                 )
-        command.add_argument("--result", metavar="PATH", help="write the result there as Parquet instead of showing it")
+        command.add_argument("--result", metavar="PATH", help="write the result to this new Parquet folder")
     return parser
 
 
@@ -65,6 +64,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tillroll").setLevel(logging.INFO)
     result = job(build_session(), **options)
     if result_path:
-        write_table(result, result_path)
+        result.write.parquet(result_path)
     else:
         result.show()

@@ -80,10 +80,19 @@ def position_counts(position: str, width: int, element_type: str = "int") -> Col
 
     Unlike ``pivot`` it needs no second shuffle, sits beside other aggregates, and works on streams.
     """
-    counts = ", ".join(f"count(1) FILTER (WHERE `{position}` <=> {value})" for value in range(width))
+    counts = ", ".join(rows_at(position, value) for value in range(width))
     return F.expr(f"cast(array({counts}) as array<{element_type}>)")
 
 
+def rows_at(position: str, value: int) -> str:
+    """The SQL aggregate that counts the rows whose ``position`` is ``value``.
+
+    Of the ways to write this, it generates the least code; a wide aggregation of larger ones outgrows
+    what the JVM will compile.
+    """
+    return f"count(1) FILTER (WHERE `{position}` <=> {value})"
+
+
 def array_sum(column: str, width: int, weight: str | None = None) -> Column:
     """Aggregate: the entrywise sum of arrays with ``width`` entries, each times the row's ``weight`` if given."""
     factor = f" * `{weight}`" if weight else ""

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.arrays import literal_array, one_hot
-from tillroll.operators.aggregates import group_count, position_counts
+from tillroll.operators.aggregates import group_count, rows_at
 from tillroll.operators.bounded import MAX_LOCAL_ROWS, collect_at_most, small_table
 from tillroll.operators.joins import Lookup
 from tillroll.operators.ordering import row_position
@@ -83,6 +83,7 @@ def index_values(df: DataFrame, column: str, output: str, max_rows: int = MAX_LO
     """Number the distinct non-null values of ``column`` from 0 in ascending order, however many there are."""
     values = Lookup.of(df.select(column).dropna().distinct(), column, max_rows=max_rows)
     if values.is_small:
+        # In a single partition, which the checked size allows, the ids count up from 0.
         in_order = values.table.coalesce(1).sortWithinPartitions(column)
         numbered = in_order.withColumn(output, F.monotonically_increasing_id())
     else:
@@ -95,13 +96,13 @@ def pivot_counts(df: DataFrame, key: str, vocabulary: Vocabulary) -> DataFrame:
 
     Each column has the :func:`column_name` of its value and carries the value itself as a comment.
     """
-    grouped = vocabulary.encode(df, "_position").groupBy(key)
-    counted = grouped.agg(position_counts("_position", len(vocabulary)).alias("counts"))
     columns = [
-        F.get("counts", position).alias(column_name(value), metadata={"comment": str(value)})
+        F.expr(rows_at("_position", position)).alias(column_name(value), metadata={"comment": str(value)})
         for position, value in enumerate(vocabulary.values)
     ]
-    return counted.select(key, *columns)
+    if not columns:
+        return df.select(key).distinct()
+    return vocabulary.encode(df, "_position").groupBy(key).agg(*columns)
 
 
 def column_name(value: object) -> str:
