@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.concurrency import in_parallel
 from tillroll.functions.arrays import feature_array, one_hot
 from tillroll.functions.scalars import weekend_flag
-from tillroll.operators.aggregates import commonest, learn_modes, position_counts, tally_each
+from tillroll.operators.aggregates import commonest, position_counts, tally_each
 from tillroll.operators.bounded import small_table
 from tillroll.operators.cleaning import IMPUTED_COLUMNS, complete_lines, fill_constant
 from tillroll.operators.encoding import Vocabulary
@@ -37,14 +37,37 @@ def mode_filled(lines: DataFrame, modes: dict[str, Any]) -> DataFrame:
     return fill_constant(lines, {"scan_count": 0, **modes})
 
 
-def train_visits(train_lines: DataFrame) -> DataFrame:
-    """The base features, trip type and first ``department`` of every visit with a complete line."""
-    return base_features(complete_lines(train_lines), of_first_line("department"))
+@dataclass(frozen=True)
+class LineStatistics:
+    """What the complete train lines tell: the modes, each fineline's frequency, and the departments."""
+
+    modes: dict[str, Any]
+    frequencies: Lookup
+    departments: Vocabulary
+
+    @classmethod
+    def fit(cls, train_lines: DataFrame) -> Self:
+        """Learn all three in one scan."""
+        tally = Lookup.of(tally_each(complete_lines(train_lines), IMPUTED_COLUMNS), *IMPUTED_COLUMNS)
+        finelines, departments = (tally.table.where(F.col("column_name") == name) for name in IMPUTED_COLUMNS)
+        frequencies = finelines.select("fineline", F.col("n").alias("fineline_freq"))
+        return cls(
+            modes=tally.table.agg(*[commonest(name).alias(name) for name in IMPUTED_COLUMNS]).first().asDict(),
+            frequencies=Lookup(frequencies, ("fineline",), tally.is_small),
+            departments=Vocabulary.from_counts(departments, "department"),
+        )
+
+
+def train_visits(train_lines: DataFrame, frequencies: Lookup | None = None) -> DataFrame:
+    """The base features, trip type and first ``department`` of every visit with a complete line.
+
+    Passing the fineline ``frequencies``, if they are known already, saves a scan.
+    """
+    return base_features(complete_lines(train_lines), of_first_line("department"), frequencies=frequencies)
 
 
-def unlabelled_visits(lines: DataFrame, train_lines: DataFrame) -> DataFrame:
+def unlabelled_visits(lines: DataFrame, modes: dict[str, Any]) -> DataFrame:
     """The base features and first ``department`` of every visit to classify, after filling in the train modes."""
-    modes = learn_modes(complete_lines(train_lines), IMPUTED_COLUMNS)
     return base_features(mode_filled(lines, modes), of_first_line("department"))
 
 
@@ -60,9 +83,9 @@ class FirstLineFeatures:
         self.visits = visits
 
     @classmethod
-    def fit(cls, train_lines: DataFrame) -> FirstLineFeatures:
+    def fit(cls, train_lines: DataFrame, frequencies: Lookup | None = None) -> FirstLineFeatures:
         """Roll the train lines up and store the visits."""
-        return cls(materialize(train_visits(train_lines)))
+        return cls(materialize(train_visits(train_lines, frequencies)))
 
     @cached_property
     def classes(self) -> Vocabulary:
@@ -110,30 +133,13 @@ class FirstLineFeatures:
         return F.concat(self.scaled_base(), scaled_indicators(self.departments.position(), self.departments))
 
 
-@dataclass(frozen=True)
-class BasketEncoder:
+class BasketEncoder(LineStatistics):
     """Model inputs made of all the lines of a visit.
 
     Everything is learned from train, so a visit's features depend on no other visit to classify.
     That lets a saved encoder serve later batches and streams.
     """
 
-    modes: dict[str, Any]
-    frequencies: Lookup
-    departments: Vocabulary
-
-    @classmethod
-    def fit(cls, train_lines: DataFrame) -> BasketEncoder:
-        """Learn the modes, the fineline frequencies and the departments in one scan of the complete lines."""
-        tally = Lookup.of(tally_each(complete_lines(train_lines), IMPUTED_COLUMNS), *IMPUTED_COLUMNS)
-        finelines, departments = (tally.table.where(F.col("column_name") == name) for name in IMPUTED_COLUMNS)
-        frequencies = finelines.select("fineline", F.col("n").alias("fineline_freq"))
-        return cls(
-            modes=tally.table.agg(*[commonest(name).alias(name) for name in IMPUTED_COLUMNS]).first().asDict(),
-            frequencies=Lookup(frequencies, ("fineline",), tally.is_small),
-            departments=Vocabulary.from_counts(departments, "department"),
-        )
-
     def encode_lines(self, lines: DataFrame) -> DataFrame:
         """Fill the gaps and add ``is_weekend``, ``fineline_freq`` and ``department_index``.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.concurrency import in_parallel
-from tillroll.models.features import BasketEncoder, FirstLineFeatures, unlabelled_visits, zero_filled
+from tillroll.models.features import BasketEncoder, FirstLineFeatures, LineStatistics, unlabelled_visits, zero_filled
 from tillroll.operators.cleaning import complete_lines
 from tillroll.operators.encoding import Vocabulary, encode_labels, index_values, sparse_counts
 from tillroll.operators.scaling import z_scores
@@ -39,7 +39,9 @@ def baseline_inputs(spark: SparkSession, data_dir: str) -> tuple[FirstLineFeatur
 def department_inputs(spark: SparkSession, data_dir: str) -> tuple[FirstLineFeatures, DataFrame]:
     """The fitted train features, and the test visits with their gaps filled with the train modes."""
     train, test = tables.read_train_lines(spark, data_dir), tables.read_test_lines(spark, data_dir)
-    return tuple(in_parallel(spark, [lambda: FirstLineFeatures.fit(train), lambda: unlabelled_visits(test, train)]))
+    learned = LineStatistics.fit(train)
+    splits = [lambda: FirstLineFeatures.fit(train, learned.frequencies), lambda: unlabelled_visits(test, learned.modes)]
+    return tuple(in_parallel(spark, splits))
 
 
 def visit_department_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

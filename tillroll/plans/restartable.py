@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.concurrency import in_parallel
 from tillroll.models.examples import classify
-from tillroll.models.features import FirstLineFeatures, train_visits, unlabelled_visits
+from tillroll.models.features import FirstLineFeatures, LineStatistics, train_visits, unlabelled_visits
 from tillroll.models.forest import Forest, ForestModel
 from tillroll.plans.forests import BASE_FOREST, fit_outside_holdout
 from tillroll.plans.publishing import publish_predictions
@@ -43,9 +43,10 @@ class StagedForestJob:
 
         def write(path: str) -> None:
             train, test = receipts.line_tables(self.lines())
+            learned = LineStatistics.fit(train)
             splits = [
-                lambda: write_table(train_visits(train), files.join(path, "train")),
-                lambda: write_table(unlabelled_visits(test, train), files.join(path, "test")),
+                lambda: write_table(train_visits(train, learned.frequencies), files.join(path, "train")),
+                lambda: write_table(unlabelled_visits(test, learned.modes), files.join(path, "test")),
             ]
             in_parallel(self._spark, splits)
 
