@@ -70,3 +70,10 @@ def test_other_input_is_not_mixed_into_an_existing_stream(spark, awkward_dir, em
     monitoring.stream_category_counts(spark, empty_dir, str(tmp_path))
     with pytest.raises(ValueError, match="other input"):
         monitoring.stream_category_counts(spark, awkward_dir, str(tmp_path))
+
+
+def test_visit_state_lies_on_disk_and_the_session_is_left_as_it_was(spark, awkward_dir, tmp_path):
+    settings = spark.conf.getAll
+    visits.stream_visit_rollup(spark, awkward_dir, str(tmp_path), batches=2)
+    assert any(tmp_path.glob("checkpoint/state/**/*.changelog"))
+    assert spark.conf.getAll == settings

@@ -14,6 +14,10 @@ MAX_CONCURRENT_JOBS = 8
 
 def in_parallel(spark: SparkSession, calls: Iterable[Callable[[], Any]], at_once: int = MAX_CONCURRENT_JOBS) -> list:
     """The results of ``calls``, in order. Each keeps the caller's job group, tags and scheduler pool."""
-    with ThreadPoolExecutor(at_once) as pool:
+    pool = ThreadPoolExecutor(at_once)
+    try:
         futures = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
         return [future.result() for future in futures]
+    finally:
+        # After a failure, running calls may finish but waiting ones don't start.
+        pool.shutdown(cancel_futures=True)

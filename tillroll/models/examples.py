@@ -94,8 +94,12 @@ def classify(model: Model, visits: DataFrame, features: Column, classes: Vocabul
 
 
 def spread_for_scoring(visits: DataFrame) -> DataFrame:
-    """One task per core. Visits are small but slow to score, and every task has to unpack the whole model."""
-    return _deal(visits, visits.sparkSession.sparkContext.defaultParallelism)
+    """A task for each file behind ``visits``, and at least one per core.
+
+    Visits are small but slow to score, so sizing tasks by bytes gives too few. Every task has to unpack
+    the whole model, so a fixed large number is too many.
+    """
+    return _deal(visits, max(visits.sparkSession.sparkContext.defaultParallelism, len(visits.inputFiles())))
 
 
 def _deal(visits: DataFrame, partitions: int) -> DataFrame:
