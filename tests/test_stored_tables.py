@@ -10,11 +10,11 @@ import pytest
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.handmade import withdrawal, write_tables
 from tillroll.operators.bounded import small_table
-from tillroll.operators.deliveries import LineStore, VisitFeatureStore
 from tillroll.plans import labels, maintenance
 from tillroll.sources import schemas, tables
-from tillroll.sources.keyed_table import KeyedTable
-from tillroll.sources.stages import run_stage
+from tillroll.stores.deliveries import LineStore, VisitFeatureStore
+from tillroll.stores.keyed_table import KeyedTable
+from tillroll.stores.stages import run_stage
 
 
 def test_upserts_and_deletes_across_compactions(spark, tmp_path):

@@ -10,7 +10,7 @@ from tillroll.models.basket_classifier import BasketClassifier
 from tillroll.models.forest import Forest
 from tillroll.plans.ingest import CSV_QUARANTINE_SQL, INGEST_RECEIPT_CSV_SQL
 from tillroll.sources import receipts, tables
-from tillroll.sources.stages import Journal
+from tillroll.stores.stages import Journal
 from tillroll.streaming import ingest, monitoring, visits
 
 STATEFUL_JOBS = [

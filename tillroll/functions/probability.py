@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.sources.schemas import class_columns
-
 # Log loss treats smaller probabilities as this one, so that one sure mistake stays finite.
 MIN_PROBABILITY = 1e-15
 
@@ -40,6 +38,6 @@ def vector_problem(probability: Column, class_count: int) -> Column:
     )
 
 
-def probability_columns(probability: Column, codes: Sequence[int]) -> list[Column]:
-    """One ``trip_type_<code>`` column per entry."""
-    return [F.get(probability, label).alias(name) for label, name in enumerate(class_columns(codes))]
+def probability_columns(probability: Column, names: Sequence[str]) -> list[Column]:
+    """One column per entry, under the given ``names``."""
+    return [F.get(probability, label).alias(name) for label, name in enumerate(names)]

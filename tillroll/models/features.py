@@ -9,6 +9,7 @@ from typing import Any, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll import files
 from tillroll.concurrency import in_parallel
 from tillroll.functions.arrays import feature_array, one_hot
 from tillroll.functions.scalars import weekend_flag
@@ -19,7 +20,6 @@ from tillroll.operators.encoding import Vocabulary
 from tillroll.operators.joins import Lookup, frequency_encode
 from tillroll.operators.scaling import Moments, indicator_moments, learn_moments, scaled_indicators, z_scores
 from tillroll.operators.visits import BASE_FEATURES, base_features, label_if_any, of_first_line
-from tillroll.sources import files
 from tillroll.workspace import materialize, store
 
 BASKET_FEATURES = ("scan_sum", "is_weekend", "line_count", "mean_fineline_freq")

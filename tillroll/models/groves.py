@@ -16,11 +16,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll import files
 from tillroll.models.forest import Forest
 from tillroll.models.validation import FoldScore, fold_accuracies, score_fold
 from tillroll.operators.aggregates import array_sum
-from tillroll.sources import files
-from tillroll.sources.stages import run_key, run_stage
+from tillroll.stores.stages import run_key, run_stage
 from tillroll.workspace import write_table
 
 _VOTES_SCHEMA = "visit_id bigint, label int, trees int, probability array<double>"

@@ -7,11 +7,11 @@ from dataclasses import replace
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll import files
 from tillroll.models.network import Network, NetworkModel, TrainingState, cached_shards
 from tillroll.models.network_math import weight_count
 from tillroll.operators.bounded import small_table
-from tillroll.sources import files
-from tillroll.sources.stages import Journal, content_digest, run_key
+from tillroll.stores.stages import Journal, content_digest, run_key
 from tillroll.workspace import store
 
 _EPOCH_SCHEMA = (

@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll import files
 from tillroll.functions.probability import label_loss, predicted_label, vector_problem
 from tillroll.operators.aggregates import array_sum
 from tillroll.operators.encoding import Vocabulary
 from tillroll.operators.overlap import head_to_head
-from tillroll.sources import files, tables
+from tillroll.sources import tables
 from tillroll.sources.prediction_files import read_predictions_by_model, write_predictions_by_model
 from tillroll.workspace import output_folder
 

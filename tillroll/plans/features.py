@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll import files
 from tillroll.concurrency import in_parallel
 from tillroll.models.features import BasketEncoder, FirstLineFeatures, LineStatistics, unlabelled_visits, zero_filled
 from tillroll.operators.cleaning import complete_lines
@@ -12,7 +13,7 @@ from tillroll.operators.encoding import Vocabulary, encode_labels, index_values,
 from tillroll.operators.scaling import z_scores
 from tillroll.operators.visits import BASE_FEATURES, base_features
 from tillroll.plans import shared_sql
-from tillroll.sources import files, tables
+from tillroll.sources import tables
 from tillroll.workspace import output_folder, store, write_table
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from tillroll.sources import files, receipts, schemas, tables
+from tillroll import files
+from tillroll.sources import receipts, schemas, tables
 from tillroll.sources.csv_files import CSV_DIALECT, read_text_lines, scan_csv
 from tillroll.workspace import output_folder, write_table
 

@@ -8,11 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll import files
 from tillroll.operators.encoding import Vocabulary, with_one_hot_target
 from tillroll.operators.splits import expand_folds, with_contiguous_folds, with_holdout, with_stratified_folds
 from tillroll.operators.visits import labelled_visits
 from tillroll.plans import shared_sql
-from tillroll.sources import files, tables
+from tillroll.sources import tables
 from tillroll.workspace import materialize, output_folder, store
 
 

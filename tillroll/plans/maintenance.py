@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.deliveries import LineStore, VisitFeatureStore
+from tillroll import files
 from tillroll.plans import shared_sql
-from tillroll.sources import files, tables
+from tillroll.sources import tables
+from tillroll.stores.deliveries import LineStore, VisitFeatureStore
 from tillroll.workspace import output_folder
 
 DELIVERY_BATCHES = 3

@@ -6,10 +6,10 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from tillroll import files
 from tillroll.operators.bounded import small_table
 from tillroll.operators.encoding import Vocabulary
 from tillroll.operators.metrics import score_summary
-from tillroll.sources import files
 from tillroll.sources.csv_files import write_csv
 from tillroll.sources.prediction_files import write_predictions
 from tillroll.workspace import store

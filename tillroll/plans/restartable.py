@@ -6,14 +6,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll import files
 from tillroll.concurrency import in_parallel
 from tillroll.models.examples import classify
 from tillroll.models.features import FirstLineFeatures, LineStatistics, train_visits, unlabelled_visits
 from tillroll.models.forest import Forest, ForestModel
 from tillroll.plans.forests import BASE_FOREST, fit_outside_holdout
 from tillroll.plans.publishing import publish_predictions
-from tillroll.sources import files, receipts, tables
-from tillroll.sources.stages import listing_digest, run_key, run_stage
+from tillroll.sources import receipts, tables
+from tillroll.stores.stages import listing_digest, run_key, run_stage
 from tillroll.workspace import output_folder, write_table
 
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll import files
 from tillroll.functions.scalars import recode, weekend_flag
 from tillroll.operators import cleaning, joins, ordering, selection
 from tillroll.plans import shared_sql
 from tillroll.plans.exploration import CHART_CODES, PRESCRIPTIONS
-from tillroll.sources import files
 from tillroll.sources.csv_files import scan_csv, write_csv
 from tillroll.sources.schemas import TRAIN_LINES
 from tillroll.sources.tables import read_submission_template, read_test_lines, read_train_lines

@@ -26,6 +26,7 @@ from tillroll.plans.features import baseline_inputs, department_inputs
 from tillroll.plans.forests import BASE_FOREST
 from tillroll.plans.networks import BASELINE_NETWORK, network_history
 from tillroll.plans.tuning import forest_parameter_search, tuned_forest_predictions
+from tillroll.sources.schemas import class_columns
 from tillroll.sources.tables import read_past_predictions, read_template_codes, read_train_lines
 
 QUICK_EPOCHS = 10
@@ -139,5 +140,5 @@ STORED_LOG_LOSS_SQL = f"WITH {JUDGED_PREDICTIONS} SELECT model_name, avg(loss) A
 
 def stored_probability_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread every stored probability vector over the template's trip type columns."""
-    columns = probability_columns(F.col("probability"), read_template_codes(spark, data_dir))
+    columns = probability_columns(F.col("probability"), class_columns(read_template_codes(spark, data_dir)))
     return read_past_predictions(spark, data_dir).select("model_name", "visit_id", *columns)

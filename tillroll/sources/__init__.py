@@ -1 +1 @@
-"""Reading and writing: declared tables, CSV exports, stored tables and restartable stages."""
+"""Reading and writing: declared tables, raw receipt exports and prediction files."""

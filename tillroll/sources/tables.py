@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
-from tillroll.sources import files, schemas
+from tillroll import files
+from tillroll.sources import schemas
 
 
 def table_path(data_dir: str, name: str) -> str:

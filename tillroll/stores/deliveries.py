@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll import files
 from tillroll.operators.aggregates import group_count
 from tillroll.operators.cleaning import complete_lines
 from tillroll.operators.joins import Lookup
 from tillroll.operators.ordering import last_per_key
 from tillroll.operators.visits import BASE_FEATURES, base_features
-from tillroll.sources import files
-from tillroll.sources.keyed_table import KeyedTable
 from tillroll.sources.schemas import LINE_DELIVERIES, TRAIN_LINES
+from tillroll.stores.keyed_table import KeyedTable
 from tillroll.workspace import materialize
 
 # Of two messages about a line, the one that sorts later by these columns wins.

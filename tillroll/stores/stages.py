@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll import files
 from tillroll.operators.bounded import small_table
-from tillroll.sources import files
 from tillroll.workspace import write_table
 
 log = logging.getLogger(__name__)

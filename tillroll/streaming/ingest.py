@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll import files
 from tillroll.plans.ingest import CHECKED_LINES
-from tillroll.sources import files, receipts
-from tillroll.sources.stages import Journal
+from tillroll.sources import receipts
+from tillroll.stores.stages import Journal
 from tillroll.streaming.replay import REPLAY_BATCHES, replay
 from tillroll.streaming.sinks import start_batches
 from tillroll.workspace import output_folder

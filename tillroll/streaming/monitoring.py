@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll import files
 from tillroll.functions.scalars import is_return, recode
 from tillroll.operators.profiling import category_distribution
 from tillroll.plans.exploration import CHART_CODES
-from tillroll.sources import files
-from tillroll.sources.keyed_table import KeyedTable
-from tillroll.sources.stages import Journal
+from tillroll.stores.keyed_table import KeyedTable
+from tillroll.stores.stages import Journal
 from tillroll.streaming.replay import REPLAY_BATCHES, replay
 from tillroll.streaming.sinks import start_batches, start_upserts
 from tillroll.workspace import output_folder

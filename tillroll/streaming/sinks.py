@@ -8,8 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.sources import files
-from tillroll.sources.keyed_table import KeyedTable
+from tillroll import files
+from tillroll.stores.keyed_table import KeyedTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB_SETTINGS = {

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources import files
+from tillroll import files
 
 log = logging.getLogger(__name__)
 
