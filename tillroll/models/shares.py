@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.arrays import literal_array
-from tillroll.operators.aggregates import position_counts
+from tillroll.operators.aggregates import array_sum, group_value_counts
+from tillroll.operators.encoding import Vocabulary, with_one_hot_target
 from tillroll.operators.joins import Lookup
 
 
@@ -34,32 +36,30 @@ class ClassShares:
         return ConstantModel(tuple(counts.get(label, 0) / total for label in range(class_count)))
 
 
-@dataclass(frozen=True)
-class CellSharesModel:
-    """Class shares by cell, and the overall shares for visits of a cell that was never seen."""
-
-    cells: Lookup
-    overall: ConstantModel
-
-    def transform(self, examples: DataFrame) -> DataFrame:
-        """Add ``probability`` and ``cell_visits``, the number of fitted visits in the row's cell."""
-        fallback = literal_array(self.overall.probability, "double")
-        return self.cells.attach(examples).withColumns(
-            {"cell_visits": F.coalesce("cell_visits", F.lit(0)), "probability": F.coalesce("probability", fallback)}
-        )
-
-
 @dataclass(frozen=True)
 class CellShares:
-    """Predicts the unsmoothed class shares of the fitted visits that agree in the ``cell`` columns."""
-
-    cell: tuple[str, ...]
+    """The unsmoothed class shares of the train visits that agree with a visit in some columns, its cell."""
 
-    def fit(self, examples: DataFrame, class_count: int) -> CellSharesModel:
-        """Count the labels in every cell."""
-        counts = examples.groupBy(*self.cell).agg(
-            F.count("*").alias("cell_visits"), position_counts("label", class_count, "bigint").alias("counts")
+    cells: Lookup
+    classes: Vocabulary
+
+    @classmethod
+    def fit(cls, visits: DataFrame, cell: Sequence[str]) -> CellShares:
+        """Count the trip types in every cell, in one pass over ``visits``."""
+        counts = Lookup.of(group_value_counts(visits, cell, "trip_type"), *cell, "trip_type").table
+        classes = Vocabulary.from_counts(counts.groupBy("trip_type").agg(F.sum("n").alias("n")), "trip_type")
+        targets = with_one_hot_target(counts, classes)
+        by_cell = targets.groupBy(*cell).agg(
+            F.sum("n").alias("cell_visits"),
+            array_sum("target", len(classes), weight="n").alias("counts"),
         )
         shares = F.transform("counts", lambda count: count / F.col("cell_visits")).alias("probability")
-        cells = Lookup.of(counts.select(*self.cell, "cell_visits", shares), *self.cell)
-        return CellSharesModel(cells, ClassShares().fit(examples, class_count))
+        return cls(Lookup.of(by_cell.select(*cell, "cell_visits", shares), *cell), classes)
+
+    def transform(self, visits: DataFrame) -> DataFrame:
+        """Add ``cell_visits`` and ``probability``, which falls back on the overall shares in an unseen cell."""
+        total = sum(self.classes.counts)
+        overall = literal_array([count / total for count in self.classes.counts], "double")
+        return self.cells.attach(visits).withColumns(
+            {"cell_visits": F.coalesce("cell_visits", F.lit(0)), "probability": F.coalesce("probability", overall)}
+        )

@@ -75,13 +75,13 @@ def learn_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, Any]:
     return column_modes(df, columns).first().asDict()
 
 
-def position_counts(position: str, width: int, element_type: str = "int") -> Column:
-    """Aggregate: an array with the number of rows for each value 0 .. width - 1 of ``position``.
+def position_counts(position: str, width: int) -> Column:
+    """Aggregate: an int array with the number of rows for each value 0 .. width - 1 of ``position``.
 
     Unlike ``pivot`` it needs no second shuffle, sits beside other aggregates, and works on streams.
     """
     counts = ", ".join(rows_at(position, value) for value in range(width))
-    return F.expr(f"cast(array({counts}) as array<{element_type}>)")
+    return F.expr(f"cast(array({counts}) as array<int>)")
 
 
 def rows_at(position: str, value: int) -> str:

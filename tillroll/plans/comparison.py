@@ -12,7 +12,6 @@ from tillroll.models.examples import Classifier, as_examples, predicted_trip_typ
 from tillroll.models.features import FirstLineFeatures
 from tillroll.models.shares import CellShares, ClassShares
 from tillroll.operators.bounded import small_table
-from tillroll.operators.encoding import Vocabulary, encode_labels
 from tillroll.operators.metrics import score_summary
 from tillroll.operators.splits import with_holdout
 from tillroll.operators.visits import labelled_visits, starts_on_weekend
@@ -20,7 +19,6 @@ from tillroll.plans import shared_sql
 from tillroll.plans.forests import BASE_FOREST
 from tillroll.plans.networks import BASELINE_NETWORK, DEPARTMENT_NETWORK
 from tillroll.sources import tables
-from tillroll.workspace import materialize
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,11 +50,10 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_share_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict for each test visit the class shares of train visits with its weekend flag and basket size."""
     cell = [starts_on_weekend(), F.count("*").alias("line_count")]
-    train = materialize(labelled_visits(tables.read_train_lines(spark, data_dir), *cell).drop("visit_id"))
-    classes = Vocabulary.fit(train, "trip_type")
-    model = CellShares(("is_weekend", "line_count")).fit(encode_labels(train, classes), len(classes))
+    train = labelled_visits(tables.read_train_lines(spark, data_dir), *cell)
+    model = CellShares.fit(train, ["is_weekend", "line_count"])
     scored = model.transform(tables.read_test_lines(spark, data_dir).groupBy("visit_id").agg(*cell))
-    return scored.select("visit_id", "cell_visits", "probability", predicted_trip_type(classes))
+    return scored.select("visit_id", "cell_visits", "probability", predicted_trip_type(model.classes))
 
 
 CLASS_SHARE_BENCHMARK_SQL = f"""
