@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from tillroll.operators.joins import unseen_rows
 from tillroll.plans import audits, evaluation, exploration, features, ingest, labels, preparation, trips
 
 ROW_WISE_JOBS = [
@@ -55,3 +56,9 @@ def test_a_raw_line_is_split_only_once(spark, small_dir):
 
 def test_department_pairs_join_no_lines_to_lines(spark, like_a_cluster, small_dir):
     assert not re.search("SortMergeJoin|ShuffledHashJoin|Cartesian", plan_of(trips.department_pairs(spark, small_dir)))
+
+
+def test_a_small_batch_is_checked_against_a_large_store_without_shuffling_the_store(spark):
+    stored = spark.range(10**10).withColumnRenamed("id", "key")
+    plan = plan_of(unseen_rows(spark.range(100).withColumnRenamed("id", "key"), stored, ["key"]))
+    assert "BroadcastHashJoin LeftSemi" in plan

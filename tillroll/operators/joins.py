@@ -1,4 +1,4 @@
-"""Many-to-one left joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -86,6 +86,16 @@ def join_feature_blocks(first: DataFrame, *others: DataFrame, key: str = "visit_
     return reduce(lambda left, right: left.join(right, key, "left"), others, first)
 
 
+def unseen_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct rows of ``batch`` whose ``keys`` aren't ``stored`` yet.
+
+    An anti join can broadcast only its right side, which is the one that keeps growing. Narrowing that
+    to the batch's own keys first spares it the shuffle whenever Spark finds the batch small.
+    """
+    repeated = stored.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+    return batch.distinct().join(repeated, list(keys), "left_anti")
+
+
 def _join_around_hot_keys(rows: DataFrame, table: DataFrame, keys: Sequence[str], sizes: DataFrame) -> DataFrame:
     """Left join in which rows of hot keys meet a broadcast and only the others are shuffled."""
     keys = list(keys)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll import files
+from tillroll.operators.joins import unseen_rows
 from tillroll.plans.ingest import CHECKED_LINES
 from tillroll.sources import receipts
 from tillroll.stores.stages import Journal
@@ -38,9 +39,8 @@ class ReceiptLoader:
     def load_batch(self, raw: DataFrame, batch: int) -> None:
         """Store the lines that no earlier batch had. Doing a batch again replaces its output."""
         file_names = raw.select("file_name").distinct()
-        fresh = raw.distinct()
-        if related := self._earlier_batches_with(file_names, batch):
-            fresh = fresh.join(self._lines.read(related), list(receipts.POSITION), "left_anti")
+        related = self._earlier_batches_with(file_names, batch)
+        fresh = unseen_rows(raw, self._lines.read(related), receipts.POSITION)
         self._lines.write(batch, receipts.check_lines(fresh), folder_per=["outcome"])
 
         # The bare names give a file with nothing but a header its entry.

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll import files
 from tillroll.functions.scalars import is_return, recode
+from tillroll.operators.joins import unseen_rows
 from tillroll.operators.profiling import category_distribution
 from tillroll.plans.exploration import CHART_CODES
 from tillroll.stores.keyed_table import KeyedTable
@@ -76,18 +77,17 @@ class DeliveryMonitor:
     def count_batch(self, messages: DataFrame, batch: int) -> None:
         """Add the messages that no earlier batch had to their days. Doing a batch again replaces its output."""
         stays = ~F.col("withdrawn")
-        fresh = messages.select(
+        flagged = messages.select(
             F.col("sent_at").cast("date").alias("sent_date"),
             "delivery_id",
             F.col("withdrawn").alias("withdrawals"),
             (stays & F.isnull("upc")).alias("missing_upc"),
             (stays & F.isnull("department")).alias("missing_department"),
             (stays & is_return(F.col("scan_count"))).alias("return_lines"),
-        ).distinct()
-        if earlier := [number for number in self._seen.numbers() if number < batch]:
-            first_day, last_day = messages.agg(F.min("sent_at").cast("date"), F.max("sent_at").cast("date")).first()
-            same_days = self._seen.read(earlier).where(F.col("sent_date").between(first_day, last_day))
-            fresh = fresh.join(same_days, "delivery_id", "left_anti")
+        )
+        earlier = self._seen.read([number for number in self._seen.numbers() if number < batch])
+        first_day, last_day = flagged.agg(F.min("sent_date"), F.max("sent_date")).first()
+        fresh = unseen_rows(flagged, earlier.where(F.col("sent_date").between(first_day, last_day)), ["delivery_id"])
         self._seen.write(batch, fresh.sortWithinPartitions("sent_date"))
 
         counts = [F.count("*").alias("message_count"), *[F.count_if(name).alias(name) for name in _FINDINGS]]
