@@ -8,7 +8,8 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,16 @@ from tillroll import files
 
 log = logging.getLogger(__name__)
 
+# Computes a table once and returns it as read back, like materialize.
+Keep = Callable[[DataFrame], DataFrame]
+
+# A step's shuffle files are of no use once its table is written, but Spark would hold them until the next
+# garbage collection.
+_SPARING_DISK = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back on a temporary one."""
@@ -23,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
     return context.getCheckpointDir()
@@ -48,6 +59,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return store(df, files.join(scratch_folder(df.sparkSession), "table"))
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Keep]:
+    """A :func:`materialize` for jobs with large intermediate tables, which go away after the block."""
+    with files.temporary_folder(spark, _new_folder(spark, "scratch")) as folder, _settings(spark, _SPARING_DISK):
+        yield lambda df: store(df, files.join(folder, uuid.uuid4().hex))
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Like :func:`materialize`, for callers that rely on the partitions staying as they are."""
     context = df.sparkSession.sparkContext
@@ -71,3 +89,15 @@ def write_table(df: DataFrame, path: str, folder_per: Sequence[str] = ()) -> Non
 
 def _new_folder(spark: SparkSession, name: str) -> str:
     return files.join(shared_folder(spark), "tillroll", f"{name}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    earlier = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
