@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillroll.llm.kernels.ragged import offsets_of, portions, ranges
+from tillroll.llm.kernels.ragged import offsets_of, portions
 
 LETTER, NUMBER, SYMBOL, SPACE = range(4)
 BLANK = ord(" ")
@@ -50,7 +50,8 @@ class Texts:
 
     def excerpts(self, starts: np.ndarray, lengths: np.ndarray) -> Texts:
         """The given ranges of ``data``, which may overlap, as texts of their own."""
-        return Texts(self.data[ranges(starts, lengths)], offsets_of(lengths))
+        views = pa.LargeListViewArray.from_arrays(starts, lengths, pa.array(self.data))
+        return Texts(views.flatten().to_numpy(), offsets_of(lengths))
 
     def to_arrow(self) -> pa.Array:
         """A view as an Arrow binary column."""

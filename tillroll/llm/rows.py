@@ -44,10 +44,14 @@ def has_repeats(df: DataFrame, key: str) -> bool:
 
 
 def attach(df: DataFrame, results: DataFrame, key: str) -> DataFrame:
-    """Add the columns of ``results``, which has at most one row per ``key``; they are null for other keys."""
+    """Add the columns of ``results``, which has at most one row per ``key``; they are null for other keys.
+
+    ``results`` grows with ``df`` but is narrow. Hashing it per partition spares the wide rows a sort.
+    """
     match = spare_name(df, results)
     kept = df.drop(*[name for name in results.columns if name != key])
-    return kept.join(results.withColumnRenamed(key, match), F.col(key) == F.col(match), "left").drop(match)
+    lookup = results.withColumnRenamed(key, match).hint("shuffle_hash")
+    return kept.join(lookup, F.col(key) == F.col(match), "left").drop(match)
 
 
 def with_text_results(

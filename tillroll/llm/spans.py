@@ -34,7 +34,7 @@ def later_occurrences(suspects: DataFrame, firsts: DataFrame, reach: int = 0, mi
         return to_lists(spans, np.searchsorted(rows, np.arange(len(wanted) + 1)))
 
     per_document = firsts.groupBy("doc_id").agg(F.collect_list("range").alias("firsts"))
-    return suspects.join(per_document, "doc_id", "left").select("doc_id", difference("ranges", "firsts").alias("spans"))
+    return attach(suspects, per_document, "doc_id").select("doc_id", difference("ranges", "firsts").alias("spans"))
 
 
 def attach_spans(docs: DataFrame, spans: DataFrame, output: str = "spans") -> DataFrame:

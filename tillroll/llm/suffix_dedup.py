@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -36,12 +37,13 @@ MAX_LENGTH = 10_000
 
 # An index takes whole groups until it has this many bytes, and no group has more than the second number.
 INDEX_BYTES = 2**17
-MAX_GROUP_BYTES = 2**16
+MAX_GROUP_BYTES = 2**20
 
 # The anchor's share of the window at each level of splitting.
 _ANCHOR_SHARES = (0.32, 0.8, 1.0)
 _PORTION_BYTES = 2**17
-_PHRASE_SCHEMA = "anchor bigint, doc_id bigint, start bigint, text binary"
+_PHRASE_SCHEMA = "anchor bigint, doc_id bigint, start bigint, text binary, load bigint"
+_FIRST_SCHEMA = "doc_id bigint, range bigint"
 
 
 def with_repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -75,9 +77,11 @@ def find_repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
             return _cut_phrases(length, anchors[0], map(partial(_suspect_passages, length), batches))
 
         phrases = texts.join(suspects.hint("shuffle_hash"), "doc_id").mapInArrow(suspect_phrases, _PHRASE_SCHEMA)
-        groups = _in_small_groups(phrases, length, anchors[1:], keep).withColumn("load", F.octet_length("text") + 1)
-        firsts = map_groups(groups, "anchor", partial(_first_windows, length), "doc_id long, range long", INDEX_BYTES)
-        return materialize(later_occurrences(suspects, firsts, reach=length - 1))
+        firsts = [
+            keep(map_groups(groups, "anchor", partial(_first_windows, length), _FIRST_SCHEMA, INDEX_BYTES))
+            for groups in _in_small_groups(phrases, length, anchors[1:], keep)
+        ]
+        return materialize(later_occurrences(suspects, reduce(DataFrame.union, firsts), reach=length - 1))
 
 
 def find_phrases(length: int, anchor: int, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -99,20 +103,22 @@ def find_phrases(length: int, anchor: int, column: pa.Array) -> tuple[np.ndarray
     return rows, hashes[least[starts] & 0xFFFFFFFF], pack(starts - texts.offsets[rows], windows)
 
 
-def _in_small_groups(phrases: DataFrame, length: int, longer_anchors: list[int], keep: Keep) -> DataFrame:
-    """Phrases that hold the first occurrence of every window, with at most ``MAX_GROUP_BYTES`` per anchor."""
-    settled = []
-    for anchor in [*longer_anchors, length]:
+def _in_small_groups(phrases: DataFrame, length: int, longer_anchors: list[int], keep: Keep) -> Iterator[DataFrame]:
+    """A table of phrases per level, with at most ``MAX_GROUP_BYTES`` per anchor.
+
+    Equal windows are in the same table, and the first occurrence of every window is among them.
+    """
+    for anchor in chain(longer_anchors, repeat(length)):
         phrases = keep(phrases)
-        sizes = phrases.groupBy("anchor").agg(F.sum(F.octet_length("text")).alias("bytes"))
-        crowded = keep(sizes.where(F.col("bytes") > MAX_GROUP_BYTES).select("anchor"))
+        loads = phrases.groupBy("anchor").agg(F.sum("load").alias("load"))
+        crowded = keep(loads.where(F.col("load") > MAX_GROUP_BYTES).select("anchor"))
         if crowded.isEmpty():
-            break
-        settled.append(phrases.join(crowded, "anchor", "left_anti"))
+            yield phrases
+            return
+        yield phrases.join(crowded, "anchor", "left_anti")
         origin = F.min(F.struct("doc_id", "start")).alias("origin")
         earliest = phrases.join(crowded, "anchor", "left_semi").groupBy("text").agg(origin).select("origin.*", "text")
         phrases = earliest.mapInArrow(partial(_cut_phrases, length, anchor), _PHRASE_SCHEMA)
-    return reduce(DataFrame.unionByName, settled, phrases)
 
 
 def _suspect_passages(length: int, docs: pa.RecordBatch) -> pa.RecordBatch:
@@ -122,8 +128,7 @@ def _suspect_passages(length: int, docs: pa.RecordBatch) -> pa.RecordBatch:
     starts, windows = unpack(packed)
     starts = pack(owners(np.diff(offsets)), starts)
     (rows, starts), (_, ends) = map(unpack, covered(starts, starts + windows))
-    places = zip((texts.offsets[rows] + starts).tolist(), (texts.offsets[rows] + ends + length - 1).tolist())
-    passages = pa.array((texts.data[start:end].tobytes() for start, end in places), pa.binary(), size=len(rows))
+    passages = texts.excerpts(texts.offsets[rows] + starts, ends - starts + length - 1).to_arrow()
     return pa.record_batch([docs["doc_id"].take(rows), starts, passages], ["doc_id", "start", "text"])
 
 
@@ -135,9 +140,16 @@ def _cut_phrases(length: int, anchor: int, batches: Iterable[pa.RecordBatch]) ->
             texts = Texts.of(column)
             rows, anchors, packed = find_phrases(length, anchor, column)
             starts, windows = unpack(packed)
-            phrases = texts.excerpts(texts.offsets[rows] + starts, windows + length - 1).to_arrow()
-            columns = [anchors.view(np.int64), doc_ids[first + rows], origins[first + rows] + starts, phrases]
-            yield pa.record_batch(columns, ["anchor", "doc_id", "start", "text"])
+            phrases = texts.excerpts(texts.offsets[rows] + starts, windows + length - 1)
+            yield pa.record_batch(
+                {
+                    "anchor": anchors.view(np.int64),
+                    "doc_id": doc_ids[first + rows],
+                    "start": origins[first + rows] + starts,
+                    "text": phrases.to_arrow(),
+                    "load": phrases.lengths + 1,
+                }
+            )
 
 
 def _first_windows(length: int, phrases: pa.RecordBatch) -> pa.RecordBatch:
