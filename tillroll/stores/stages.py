@@ -33,6 +33,15 @@ def listing_digest(spark: SparkSession, path: str) -> tuple[int, int]:
     return content_digest(listing.select("path", "length", "modificationTime"))
 
 
+def claim_folder(spark: SparkSession, folder: str, *identity: object) -> None:
+    """Tie ``folder`` to the input and settings that its content builds on, and refuse it to any others."""
+    claims = files.join(folder, "_built_from")
+    own = files.join(claims, run_key(*identity))
+    if files.exists(spark, claims) and not files.exists(spark, own):
+        raise ValueError(f"{folder} was built from other input or settings; choose another output folder.")
+    files.make_folder(spark, own)
+
+
 def run_stage(spark: SparkSession, folder: str, write: Callable[[str], object]) -> str:
     """Have ``write`` fill ``folder`` unless an earlier run finished it, and return the folder.
 

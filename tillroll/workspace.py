@@ -9,7 +9,7 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +47,16 @@ def output_folder(spark: SparkSession, job: str, output_dir: str | None) -> str:
     return folder
 
 
+def progress_folder(spark: SparkSession, name: str, output_dir: str | None) -> str:
+    """Where work that later jobs can build on is stored: in ``output_dir``, or else once per application."""
+    return files.join(output_dir or files.join(shared_folder(spark), "tillroll", spark.sparkContext.applicationId), name)
+
+
+def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new, empty folder that goes away after the block."""
+    return files.temporary_folder(spark, _new_folder(spark, "scratch"))
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that goes away when the application ends."""
     folder = _new_folder(spark, "scratch")
@@ -62,7 +72,7 @@ def materialize(df: DataFrame) -> DataFrame:
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Keep]:
     """A :func:`materialize` for jobs with large intermediate tables, which go away after the block."""
-    with files.temporary_folder(spark, _new_folder(spark, "scratch")) as folder, _settings(spark, _SPARING_DISK):
+    with temporary_folder(spark) as folder, _settings(spark, _SPARING_DISK):
         yield lambda df: store(df, files.join(folder, uuid.uuid4().hex))
 
 
