@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from typing import NamedTuple
 
 import pytest
 
 from tests import handmade
+from tillroll.models.forest import Forest
 from tillroll.session import build_session
 
 pytest.register_assert_rewrite("tests.comparing", "tests.scoring")
@@ -36,6 +38,12 @@ def medium_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """Tables ten times as large again."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return handmade.write_tables(tmp_path_factory.mktemp("awkward"), **handmade.AWKWARD_TABLES)
@@ -61,6 +69,24 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+class ForestFit(NamedTuple):
+    forest: Forest
+    visits: set[int]
+
+
+@pytest.fixture
+def forest_fits(monkeypatch) -> list[ForestFit]:
+    """Every forest fit during the test."""
+    fits, fit = [], Forest.fit
+
+    def recording_fit(forest, examples, class_count):
+        fits.append(ForestFit(forest, {row.visit_id for row in examples.select("visit_id").collect()}))
+        return fit(forest, examples, class_count)
+
+    monkeypatch.setattr(Forest, "fit", recording_fit)
+    return fits
+
+
 @pytest.fixture
 def like_a_cluster(configure):
     """Make small tables take the paths of large ones: many partitions and no automatic broadcasts."""

@@ -1,18 +1,16 @@
-"""The search for forest settings: its proposals, its shared trees and its restarts."""
+"""The search for forest settings: its proposals, its fits and its restarts."""
 
 from __future__ import annotations
 
 import math
 from dataclasses import replace
-
-import numpy as np
+from itertools import accumulate
 
 from tests import scoring
 from tillroll.models.forest import Forest
-from tillroll.models.groves import GrovePool
 from tillroll.models.search import BOUNDS, ForestSearch
-from tillroll.models.validation import score_fold
-from tillroll.plans import tuning
+from tillroll.plans import labels, tuning
+from tillroll.plans.steps import models
 
 SHORT = ForestSearch(bounds=((4, 12), (2, 5), (1, 10), (1, 10)), random_trials=2, guided_trials=2)
 
@@ -23,7 +21,7 @@ def test_guided_trials_close_in_on_an_optimum_within_the_bounds():
         proposed = search.propose(trial, done if trial > 5 else [])
         assert all(low <= value <= high for value, (low, high) in zip(proposed, BOUNDS))
         forest = search.forest(proposed)
-        distances = [forest.trees / 60, forest.depth_limit / 16, forest.leaf_limit / 5]
+        distances = [forest.trees / 60, forest.depth_limit / 16, forest.min_leaf / 5]
         done.append((proposed, -sum(math.log(ratio) ** 2 for ratio in distances)))
     scores = [score for _, score in done]
     assert max(scores[:5]) < -0.5 and max(scores[5:]) > -0.05
@@ -33,29 +31,36 @@ def test_proposals_are_rounded_down_and_raised_to_usable_values():
     assert ForestSearch(seed=4).forest([10.9, 499.9, 1.7, 1.0]) == Forest(10, 499, 2, 2, seed=4)
 
 
-def test_forests_are_composed_only_of_distinct_trees_with_their_own_limits():
-    pool, grown = GrovePool(examples=None, class_count=3, folder=""), set()
-    alike = [Forest(100, 30), Forest(120, 400), Forest(20, 31), Forest(90, 30), Forest(220, 30)]
-    for forest in [*alike, Forest(90, 30, min_leaf=5)]:
-        groves = pool.compose(forest)
-        assert sum(grove.trees for grove in groves) == forest.trees
-        assert {(grove.depth_limit, grove.leaf_limit) for grove in groves} == {(forest.depth_limit, forest.leaf_limit)}
-        assert len({grove.seed for grove in groves}) == len(groves)
-        grown |= set(groves)
-    assert sum(grove.trees for grove in grown) == 220 + 90
-
-
-def test_pooled_votes_weigh_each_grove_by_its_trees(spark, tmp_path):
-    rng = np.random.default_rng(0)
-    rows = [(visit, int(rng.integers(3)), rng.random(4).tolist(), visit % 3) for visit in range(150)]
-    examples = spark.createDataFrame(rows, "visit_id bigint, label int, features array<double>, fold int")
-    groves = [Forest(1, 3, seed=1), Forest(4, 3, seed=2)]
-    few, many = (sorted(score_fold(grove, examples, 3, fold=1).collect()) for grove in groves)
-    hits = sum(np.argmax(np.array(a.probability) + 4 * np.array(b.probability)) == a.label for a, b in zip(few, many))
-    assert GrovePool(examples, 3, str(tmp_path)).cross_validate(groves)[1] == (1, 100, 50, hits, hits / 50)
-
-
-def test_a_restarted_search_repeats_no_trial_and_ends_the_same(spark, small_dir, tmp_path, monkeypatch):
+def test_the_full_search_fits_every_trial_afresh_and_its_views_fit_nothing(spark, medium_dir, tmp_path, forest_fits):
+    output, shares = str(tmp_path), scoring.class_shares(medium_dir)
+    predictions = tuning.tuned_forest_predictions(spark, medium_dir, output).collect()
+    trials = sorted(tuning.forest_parameter_search(spark, medium_dir, output).collect())
+    best = max(trials, key=lambda row: row.score)
+    assert [row.phase for row in trials] == ["random"] * 5 + ["guided"] * 15
+    assert best.score >= 3 * max(shares.values())
+    scoring.assert_learned_the_groups(predictions, medium_dir, lambda visit: visit["department"])
+
+    def view(job):
+        return sorted(job(spark, medium_dir, output).collect())
+
+    records = accumulate((row.score for row in trials), max)
+    assert view(models.search_trials) == [(*row, record) for row, record in zip(trials, records)]
+    assert view(models.search_scores) == [(row.trial, row.score) for row in trials]
+    assert view(models.search_settings) == [(row.trial, *row[2:7]) for row in trials]
+    assert view(models.search_winner) == [best]
+
+    split = labels.holdout_split(spark, medium_dir).collect()
+    searched = {row.visit_id for row in split if not row.in_holdout}
+    *validations, refit = forest_fits
+    assert [fit.forest for fit in validations] == [Forest(*row[3:7], seed=0) for row in trials for _ in range(3)]
+    for first in range(0, 60, 3):
+        sides = [fit.visits for fit in validations[first : first + 3]]
+        assert set.union(*sides) == searched
+        assert sorted(visit for side in sides for visit in searched - side) == sorted(searched)
+    assert refit == (Forest(*best[3:7], seed=0), {row.visit_id for row in split})
+
+
+def test_a_restarted_search_repeats_no_trial_and_ends_the_same(spark, small_dir, tmp_path, forest_fits):
     trials = sorted(tuning.forest_parameter_search(spark, small_dir, search=SHORT).collect())
     assert [(row.trial, row.phase) for row in trials] == [(1, "random"), (2, "random"), (3, "guided"), (4, "guided")]
     best = max(trials, key=lambda row: row.score)
@@ -65,16 +70,11 @@ def test_a_restarted_search_repeats_no_trial_and_ends_the_same(spark, small_dir,
         assert row.is_best == (row is best)
 
     tuning.forest_parameter_search(spark, small_dir, str(tmp_path), replace(SHORT, guided_trials=1))
-    validated, cross_validate = [], GrovePool.cross_validate
-
-    def recording_validation(pool, groves):
-        validated.append(sum(grove.trees for grove in groves))
-        return cross_validate(pool, groves)
-
-    monkeypatch.setattr(GrovePool, "cross_validate", recording_validation)
+    forest_fits.clear()
     assert sorted(tuning.forest_parameter_search(spark, small_dir, str(tmp_path), SHORT).collect()) == trials
     predictions = tuning.tuned_forest_predictions(spark, small_dir, str(tmp_path), SHORT).collect()
-    assert validated == [trials[-1].trees]
+    assert [fit.forest.trees for fit in forest_fits] == [trials[-1].trees] * 3 + [best.trees]
+    assert sorted(models.winner_predictions(spark, small_dir, str(tmp_path), SHORT).collect()) == sorted(predictions)
 
     test_visits = scoring.visits_by_sql(small_dir, "test")
     scoring.assert_proper_predictions(predictions, test_visits, scoring.class_shares(small_dir))

@@ -41,45 +41,42 @@ def as_examples(visits: DataFrame, features: Column, classes: Vocabulary) -> Dat
     return encode_labels(visits, classes).withColumn("features", features)
 
 
-def shard_count(examples: DataFrame, smallest_shard: int) -> int:
-    """How many partitions to train on.
-
-    Every pass costs a task time in proportion to its rows, and the merge time in proportion to the
-    number of tasks; a square root balances the two. The count depends on the data alone, so a seeded
-    fit gives the same model on any cluster.
-    """
-    rows = examples.count()
-    if rows == 0:
-        raise ValueError("There are no visits to fit on.")
-    # Few features don't make a visit cheap: it still needs room for its class probabilities.
-    width = max(examples.select(F.size("features")).first()[0], _NARROWEST_VISIT)
-    return max(math.ceil(math.sqrt(rows / smallest_shard)), math.ceil(rows * width / MAX_SHARD_VALUES))
-
-
 def into_shards(examples: DataFrame, shards: int) -> DataFrame:
-    """Deal the visits out at random, in an order that a recomputed partition repeats exactly."""
-    return _deal(examples, shards).sortWithinPartitions("visit_id")
+    """Deal the visits out at random, in a random order that a recomputed partition repeats exactly."""
+    return _deal(examples, shards).sortWithinPartitions(F.xxhash64("visit_id"))
 
 
 @contextmanager
 def cached_vectors(examples: DataFrame, class_count: int) -> Iterator[DataFrame]:
-    """The examples as MLlib takes them, ``label`` and ``vector``, kept cached inside the block."""
+    """The examples as MLlib takes them, with ``label`` and ``vector``, kept cached inside the block.
+
+    Such a table passes through as it is, so that many fits can share one.
+    """
+    if "vector" in examples.columns:
+        yield examples
+        return
     # Declaring the classes keeps the output as wide as the label set when a fold lacks the last ones.
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(class_count, 2)}}
-    shards = into_shards(examples.select("visit_id", "label", "features"), shard_count(examples, _SMALLEST_MLLIB_SHARD))
+    shards = into_shards(examples.select("visit_id", "label", "features"), _partition_count(examples))
     label = F.col("label").cast("double").alias("label", metadata=classes)
-    vectors = shards.select(label, array_to_vector("features").alias("vector")).persist()
-    try:
+    with cached(shards.select("visit_id", label, array_to_vector("features").alias("vector"))) as vectors:
         yield vectors
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors inside the block."""
+    try:
+        yield df.persist()
     finally:
-        vectors.unpersist()
+        df.unpersist()
 
 
 def with_mllib_probability(model: Transformer, examples: DataFrame, class_count: int) -> DataFrame:
     """Add the ``probability`` that a model fitted on :func:`cached_vectors` gives."""
-    scored = model.transform(examples.withColumn("vector", array_to_vector("features")))
+    vectors = examples if "vector" in examples.columns else examples.withColumn("vector", array_to_vector("features"))
     probability = F.slice(vector_to_array("probability"), 1, class_count)
-    return scored.select(*examples.columns, probability.alias("probability"))
+    return model.transform(vectors).select(*examples.columns, probability.alias("probability"))
 
 
 def predicted_trip_type(classes: Vocabulary) -> Column:
@@ -102,6 +99,21 @@ def spread_for_scoring(visits: DataFrame) -> DataFrame:
     return _deal(visits, max(visits.sparkSession.sparkContext.defaultParallelism, len(visits.inputFiles())))
 
 
+def _partition_count(examples: DataFrame) -> int:
+    """How many tasks gather MLlib's statistics, which add up exactly however the rows are divided.
+
+    Every pass costs a task time in proportion to its rows, and the merge time in proportion to the
+    number of tasks; a square root balances the two. The count depends on the data alone, so a seeded
+    fit gives the same model on any cluster.
+    """
+    rows, width = examples.agg(F.count("*"), F.max(F.size("features"))).first()
+    if rows == 0:
+        raise ValueError("There are no visits to fit on.")
+    # Few features don't make a visit cheap: it still needs room for its class probabilities.
+    values = rows * max(width, _NARROWEST_VISIT)
+    return max(math.ceil(math.sqrt(rows / _SMALLEST_MLLIB_SHARD)), math.ceil(values / MAX_SHARD_VALUES))
+
+
 def _deal(visits: DataFrame, partitions: int) -> DataFrame:
     # By the bare key, Spark would skip this shuffle after a roll-up and then merge the small partitions again.
     return visits.repartition(partitions, F.xxhash64("visit_id"))

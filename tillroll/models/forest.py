@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillroll import files
+from tillroll.functions.arrays import literal_array
 from tillroll.models.examples import cached_vectors, with_mllib_probability
+from tillroll.workspace import temporary_folder, write_table
 
 # MLlib numbers a tree's nodes with 32-bit integers and so grows no deeper than this.
 MAX_TREE_DEPTH = 30
@@ -16,9 +19,6 @@ MAX_TREE_DEPTH = 30
 # From this depth on, remembering each row's node is faster than sending the trees with every task.
 _DEEP_TREE = 12
 
-# Every task holds this much in split histograms. MLlib's default of 256 keeps the garbage collector busy.
-_HISTOGRAM_MEGABYTES = 64
-
 
 @dataclass(frozen=True)
 class ForestModel:
@@ -47,13 +47,20 @@ class ForestModel:
 
 @dataclass(frozen=True)
 class Forest:
-    """Gini trees on bootstrap samples that try the square root of the feature count at each split."""
+    """Gini trees on bootstrap samples that try the square root of the feature count at each split.
+
+    A node with fewer than ``min_split`` visits is not split, and no split leaves fewer than ``min_leaf`` on a side.
+    A ``balanced`` forest weighs each visit by :func:`class_weights`. Every task holds ``histogram_megabytes`` of
+    split statistics; more means fewer passes over the visits on deep levels.
+    """
 
     trees: int = 100
     max_depth: int = 10
     min_split: int = 2
     min_leaf: int = 1
     seed: int = 0
+    balanced: bool = False
+    histogram_megabytes: int = 64
 
     @property
     def depth_limit(self) -> int:
@@ -61,13 +68,9 @@ class Forest:
         return min(self.max_depth, MAX_TREE_DEPTH)
 
     @property
-    def leaf_limit(self) -> int:
-        """The fewest visits in a leaf.
-
-        MLlib has no minimum size for a node to be split. Asking for half of it in both children
-        enforces one.
-        """
-        return max(self.min_leaf, math.ceil(self.min_split / 2))
+    def split_limit(self) -> int:
+        """The fewest visits that a node really needs to be split."""
+        return max(self.min_split, 2 * self.min_leaf)
 
     def fit(self, examples: DataFrame, class_count: int) -> ForestModel:
         """Grow the forest."""
@@ -75,13 +78,46 @@ class Forest:
             featuresCol="vector",
             numTrees=self.trees,
             maxDepth=self.depth_limit,
-            minInstancesPerNode=self.leaf_limit,
+            minInstancesPerNode=self.min_leaf,
             impurity="gini",
             bootstrap=True,
             featureSubsetStrategy="sqrt",
             cacheNodeIds=self.depth_limit >= _DEEP_TREE,
-            maxMemoryInMB=_HISTOGRAM_MEGABYTES,
+            maxMemoryInMB=self.histogram_megabytes,
             seed=self.seed,
         )
         with cached_vectors(examples, class_count) as vectors:
-            return ForestModel(estimator.fit(vectors), class_count)
+            if self.balanced:
+                weights = literal_array(class_weights(vectors, class_count), "double")
+                vectors = vectors.withColumn("weight", F.get(weights, F.col("label").cast("int")))
+                estimator.setWeightCol("weight")
+            model = ForestModel(estimator.fit(vectors), class_count)
+        if self.split_limit > 2 * self.min_leaf:
+            return _undo_small_splits(examples.sparkSession, model, self.min_split)
+        return model
+
+
+def class_weights(examples: DataFrame, class_count: int) -> list[float | None]:
+    """By label, weights that average 1 and give every class the same total; None for a class without examples."""
+    sizes = dict(examples.groupBy("label").count().take(class_count))
+    per_class = sum(sizes.values()) / max(len(sizes), 1)
+    return [per_class / sizes[label] if label in sizes else None for label in range(class_count)]
+
+
+def _undo_small_splits(spark: SparkSession, model: ForestModel, min_split: int) -> ForestModel:
+    """Make a leaf of every node with fewer than ``min_split`` visits.
+
+    MLlib has no such limit. But no split depends on those below it, so cutting them off in the saved table of
+    nodes gives the trees that the limit would have.
+    """
+    node = F.col("nodeData")
+    as_leaf = node.withField("leftChild", F.lit(-1)).withField("rightChild", F.lit(-1))
+    with temporary_folder(spark) as folder:
+        grown, pruned = files.join(folder, "grown"), files.join(folder, "pruned")
+        model.save(grown)
+        nodes = spark.read.parquet(files.join(grown, "data"))
+        nodes = nodes.withColumn("nodeData", F.when(node["rawCount"] < min_split, as_leaf).otherwise(node))
+        write_table(nodes, files.join(pruned, "data"))
+        for part in ("metadata", "treesMetadata"):
+            files.move_into(spark, files.join(grown, part), pruned)
+        return ForestModel.load(spark, pruned, model.class_count)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -10,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.concurrency import in_parallel
-from tillroll.models.examples import Classifier, spread_for_scoring
-from tillroll.models.network import Network, cached_shards
+from tillroll.models.examples import Classifier, cached_vectors
+from tillroll.models.network import Network
 from tillroll.operators.bounded import small_table
 from tillroll.operators.metrics import is_correct
 from tillroll.operators.splits import FOLDS, outside_fold
@@ -33,36 +35,50 @@ class FoldScore(NamedTuple):
     accuracy: float | None
 
 
-def score_fold(classifier: Classifier, examples: DataFrame, class_count: int, fold: int) -> DataFrame:
-    """The examples of ``fold`` with the ``probability`` from a fresh fit on all the others."""
-    model = classifier.fit(outside_fold(examples, fold), class_count)
-    return model.transform(spread_for_scoring(examples.where(F.col("fold") == fold)))
+@dataclass(frozen=True)
+class CachedFold:
+    """The two sides of a fold. They are None if either has no visits, as then there is nothing to judge."""
 
+    number: int
+    fit_visits: int
+    validation_visits: int
+    fit: DataFrame | None = None
+    validation: DataFrame | None = None
+
+    def score(self, classifier: Classifier, class_count: int) -> FoldScore:
+        """Fit an MLlib ``classifier`` afresh on one side, and count its hits on the other."""
+        correct = 0
+        if self.fit is not None:
+            scored = classifier.fit(self.fit, class_count).transform(self.validation)
+            correct = scored.agg(F.count_if(is_correct())).first()[0]
+        accuracy = correct / self.validation_visits if self.validation_visits else None
+        return FoldScore(self.number, self.fit_visits, self.validation_visits, correct, accuracy)
+
+
+@contextmanager
+def cached_folds(examples: DataFrame, class_count: int, folds: int = FOLDS) -> Iterator[list[CachedFold]]:
+    """Count, shuffle and cache each ``fold`` of ``examples`` once, for any number of fits inside the block."""
+    sizes = dict(examples.groupBy("fold").count().take(folds + 1))
+    with ExitStack() as caches:
+
+        def prepare(fold: int) -> CachedFold:
+            size = sizes.get(fold, 0)
+            others = sum(sizes.values()) - size
+            if not (size and others):
+                return CachedFold(fold, others, size)
+            fit = caches.enter_context(cached_vectors(outside_fold(examples, fold), class_count))
+            validation = caches.enter_context(cached_vectors(examples.where(F.col("fold") == fold), class_count))
+            return CachedFold(fold, others, size, fit, validation)
 
-def out_of_fold_scores(classifier: Classifier, examples: DataFrame, class_count: int, folds: int = FOLDS) -> DataFrame:
-    """:func:`score_fold` for every fold. Examples without a ``fold`` are always fitted and never scored."""
-    fits = [partial(score_fold, classifier, examples, class_count, fold) for fold in range(folds)]
-    return reduce(DataFrame.unionByName, in_parallel(examples.sparkSession, fits))
+        yield [prepare(fold) for fold in range(folds)]
 
 
 def cross_validate(
     classifier: Classifier, examples: DataFrame, class_count: int, folds: int = FOLDS
 ) -> list[FoldScore]:
-    """The accuracy on each ``fold`` of ``examples`` when fitted on the others."""
-    return fold_accuracies(examples, partial(score_fold, classifier, examples, class_count), folds)
-
-
-def fold_accuracies(examples: DataFrame, score: Callable[[int], DataFrame], folds: int = FOLDS) -> list[FoldScore]:
-    """Count the hits in what ``score`` gives for each fold that has visits, and others to fit on."""
-    sizes = dict(examples.groupBy("fold").count().take(folds + 1))
-
-    def validate(fold: int) -> FoldScore:
-        size = sizes.get(fold, 0)
-        others = sum(sizes.values()) - size
-        correct = score(fold).agg(F.count_if(is_correct())).first()[0] if size and others else 0
-        return FoldScore(fold, others, size, correct, correct / size if size else None)
-
-    return in_parallel(examples.sparkSession, [partial(validate, fold) for fold in range(folds)])
+    """The accuracy of an MLlib ``classifier`` on each ``fold`` of ``examples`` when fitted on the others."""
+    with cached_folds(examples, class_count, folds) as prepared:
+        return in_parallel(examples.sparkSession, [partial(fold.score, classifier, class_count) for fold in prepared])
 
 
 def worst_accuracy(scores: list[FoldScore]) -> float | None:
@@ -70,16 +86,22 @@ def worst_accuracy(scores: list[FoldScore]) -> float | None:
     return min((score.accuracy for score in scores if score.accuracy is not None), default=None)
 
 
-def fold_history(network: Network, examples: DataFrame, class_count: int, folds: int = FOLDS) -> DataFrame:
-    """Train a fresh network per fold, and record loss and accuracy on both sides after every epoch."""
-    spark = examples.sparkSession
-    with cached_shards(examples) as shards:
+def out_of_fold_scores(network: Network, examples: DataFrame, class_count: int, folds: int = FOLDS) -> DataFrame:
+    """The examples of each fold with the ``probability`` from a fresh network fitted on all the others.
 
-        def record(fold: int) -> list[tuple]:
-            return [
-                (fold, state.epoch, fit.visits, held.visits, fit.loss, fit.accuracy, held.loss, held.accuracy)
-                for state, fit, held in network.train(shards, network.start(shards, class_count), held_out=fold)
-            ]
+    Examples without a ``fold`` are always fitted and never scored.
+    """
+    models = network.fit_without(range(folds), examples, class_count)
+    scored = [model.transform(examples.where(F.col("fold") == fold)) for fold, model in enumerate(models)]
+    return reduce(DataFrame.unionByName, scored)
 
-        histories = in_parallel(spark, [partial(record, fold) for fold in range(folds)])
-    return small_table(spark, [row for history in histories for row in history], HISTORY_SCHEMA)
+
+def fold_history(network: Network, examples: DataFrame, class_count: int, folds: int = FOLDS) -> DataFrame:
+    """Train a fresh network per fold, and record loss and accuracy on both sides after every epoch."""
+    with network.cached_shards(examples) as shards:
+        rows = [
+            (state.held_out, state.epoch, fit.visits, held.visits, fit.loss, fit.accuracy, held.loss, held.accuracy)
+            for epochs in network.train(shards, [network.start(shards, class_count, fold) for fold in range(folds)])
+            for state, fit, held in epochs
+        ]
+    return small_table(examples.sparkSession, rows, HISTORY_SCHEMA)
