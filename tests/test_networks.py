@@ -10,12 +10,15 @@ import pytest
 from tests import scoring
 from tillroll.models import network as network_module
 from tillroll.models import network_math
-from tillroll.models.network import Network, NetworkModel, cached_shards
+from tillroll.models.features import FirstLineFeatures
+from tillroll.models.network import Network, NetworkModel
 from tillroll.models.resumable import load_network, train_resumably
 from tillroll.models.validation import fold_history
 from tillroll.plans import networks
 from tillroll.plans.labels import contiguous_folds
+from tillroll.plans.steps import models
 from tillroll.sources.prediction_files import read_predictions
+from tillroll.sources.tables import read_train_lines
 
 SIZES = (3, 5, 4, 3)
 SMALL = Network(hidden=(16, 16), optimizer="adam", epochs=4, batch_size=8)
@@ -35,6 +38,10 @@ def as_table(spark, features, labels, folds):
     return spark.createDataFrame(rows, "visit_id bigint, features array<double>, label int, fold int")
 
 
+def basket_size(visit):
+    return "small" if visit["line_count"] <= 2 else "large" if visit["line_count"] >= 10 else None
+
+
 def mean_loss(weights, sizes, features, labels):
     return -np.log(network_math.predict(weights, sizes, features)[np.arange(len(labels)), labels]).mean()
 
@@ -53,7 +60,7 @@ def test_the_gradient_agrees_with_finite_differences(points):
 @pytest.mark.parametrize(("optimizer", "first_step"), [("adam", 0.001), ("rmsprop", 0.001 / 0.1**0.5)])
 def test_the_first_step_has_its_textbook_size_whatever_the_slope(optimizer, first_step):
     parameters = np.zeros((1 + network_math.OPTIMIZER_SLOTS[optimizer], 2))
-    network_math.take_step(optimizer, parameters, np.array([0.5, -40.0]), step=1)
+    network_math.take_step(optimizer, parameters, np.array([0.5, -40.0]), step=1, rate=0.001)
     np.testing.assert_allclose(parameters[0], [-first_step, first_step], rtol=1e-4)
 
 
@@ -64,12 +71,15 @@ def test_equal_features_give_exactly_equal_probabilities(spark):
     assert model.transform(copies).select("probability").distinct().count() == 1
 
 
-@pytest.mark.parametrize("shard_count", [1, 4])
-def test_each_epoch_is_measured_as_brute_force_would(spark, points, shard_count):
+@pytest.mark.parametrize("replicas", [1, 4])
+def test_each_epoch_is_measured_as_brute_force_would(spark, points, monkeypatch, replicas):
+    monkeypatch.setattr(network_module, "BATCHES_PER_BLOCK", 4)
+    network = replace(SMALL, replicas=replicas)
     features, labels, folds = points
     held_out = np.array([fold == 1 for fold in folds])
-    with cached_shards(as_table(spark, *points), shard_count) as shards:
-        epochs = list(SMALL.train(shards, SMALL.start(shards, 3), held_out=1))
+    with network.cached_shards(as_table(spark, *points)) as shards:
+        assert shards.table.count() >= 300 / 32
+        epochs = [epoch for [epoch] in network.train(shards, [network.start(shards, 3, held_out=1)])]
     assert [epoch.state.epoch for epoch in epochs] == [1, 2, 3, 4]
     assert epochs[-1].fit.loss < epochs[0].fit.loss
     for state, fit, validation in epochs:
@@ -91,20 +101,40 @@ def test_the_held_out_fold_has_no_effect_on_the_fit(spark, points):
     assert true.val_loss.iloc[-1] < false.val_loss.iloc[-1]
 
 
+def test_all_folds_share_one_pass_per_epoch(spark, points, monkeypatch):
+    passes, merge = [], network_module._merge_in_levels
+    monkeypatch.setattr(network_module, "_merge_in_levels", lambda *results: passes.append(1) or merge(*results))
+    assert fold_history(SMALL, as_table(spark, *points), 3).count() == 3 * SMALL.epochs
+    assert len(passes) == SMALL.epochs + 1
+
+
+def test_several_replicas_learn_as_well_as_one(spark, medium_dir):
+    features = FirstLineFeatures.fit(read_train_lines(spark, medium_dir))
+
+    def accuracies(replicas):
+        network = replace(networks.DEPARTMENT_NETWORK, replicas=replicas)
+        history = networks.network_history(network, features, features.scaled_wide(), epochs=10)
+        return [row.val_accuracy for row in sorted(history.where("epoch = 10").collect())]
+
+    alone = accuracies(1)
+    for replicas in (2, 4, 8):
+        assert accuracies(replicas) == pytest.approx(alone, abs=0.03)
+
+
 def test_merging_shards_in_levels_gives_the_same_network(spark, points, monkeypatch):
-    network = replace(SMALL, epochs=2)
-    with cached_shards(as_table(spark, *points), 11) as shards:
-        *_, flat = network.train(shards, network.start(shards, 3))
+    network = replace(SMALL, epochs=2, replicas=11)
+    with network.cached_shards(as_table(spark, *points)) as shards:
+        *_, [flat] = network.train(shards, [network.start(shards, 3)])
         monkeypatch.setattr(network_module, "MERGE_FAN_IN", 3)
-        *_, levelled = network.train(shards, network.start(shards, 3))
+        *_, [levelled] = network.train(shards, [network.start(shards, 3)])
     np.testing.assert_allclose(levelled.state.parameters, flat.state.parameters, atol=1e-6)
     assert levelled.fit == pytest.approx(flat.fit, rel=1e-5)
 
 
 def test_losing_the_cache_midway_changes_nothing(spark, points):
     examples = as_table(spark, *points)
-    with cached_shards(examples.repartition(5)) as shards:
-        for epoch in SMALL.train(shards, SMALL.start(shards, 3)):
+    with SMALL.cached_shards(examples.repartition(5)) as shards:
+        for [epoch] in SMALL.train(shards, [SMALL.start(shards, 3)]):
             shards.table.unpersist(blocking=True)
     assert np.array_equal(epoch.state.model().weights, SMALL.fit(examples, 3).weights)
 
@@ -124,8 +154,7 @@ def test_resumed_training_equals_uninterrupted_training(spark, points, tmp_path)
 
 def test_the_baseline_job_tells_small_baskets_from_large(spark, medium_dir, tmp_path):
     rows = networks.baseline_mlp_predictions(spark, medium_dir, str(tmp_path), curve_epochs=20).collect()
-    sizes = {1: "small", 2: "small"} | dict.fromkeys(range(3, 10))
-    scoring.assert_learned_the_groups(rows, medium_dir, lambda visit: sizes.get(visit["line_count"], "large"))
+    scoring.assert_learned_the_groups(rows, medium_dir, basket_size)
 
     shares = scoring.class_shares(medium_dir)
     written = read_predictions(spark, list(shares), str(tmp_path / "predictions"))
@@ -136,6 +165,44 @@ def test_the_baseline_job_tells_small_baskets_from_large(spark, medium_dir, tmp_
     assert curve.mean_val_accuracy.max() >= 2 * max(shares.values())
 
 
+@pytest.mark.parametrize("job", [models.perceptron_predictions, models.network_predictions])
+def test_the_bare_fits_tell_small_baskets_from_large(spark, medium_dir, job):
+    scoring.assert_learned_the_groups(job(spark, medium_dir).collect(), medium_dir, basket_size)
+
+
+def test_the_full_curve_and_its_views_agree(spark, medium_dir, tmp_path):
+    curve = networks.baseline_validation_curve(spark, medium_dir).toPandas().sort_values("epoch")
+    assert list(curve.epoch) == list(range(1, 201))
+    assert curve.mean_val_accuracy.max() >= 2 * max(scoring.class_shares(medium_dir).values())
+    history, means, last_fold = (
+        job(spark, medium_dir, str(tmp_path)).toPandas().sort_values("epoch")
+        for job in (models.baseline_fold_history, models.baseline_mean_curve, models.baseline_learning_curves)
+    )
+    assert len(history) == 600 and len(list(tmp_path.glob("history/run-*"))) == 1
+    np.testing.assert_allclose(means.mean_val_accuracy, history.groupby("epoch").val_accuracy.mean())
+    np.testing.assert_allclose(means.mean_val_accuracy, curve.mean_val_accuracy, atol=0.01)
+    for metric, points in last_fold.groupby("metric"):
+        assert list(points.value) == list(history[history.fold == 2][metric])
+
+
+def test_tuning_refits_the_candidate_with_the_lowest_loss(spark, medium_dir, tmp_path, monkeypatch):
+    refits, fit = [], Network.fit
+
+    def recording_fit(network, examples, class_count):
+        refits.append((network.hidden, network.epochs, examples.count()))
+        return fit(network, examples, class_count)
+
+    monkeypatch.setattr(Network, "fit", recording_fit)
+    rows = networks.tuned_mlp_predictions(spark, medium_dir, str(tmp_path), curve_epochs=15).collect()
+    scoring.assert_learned_the_groups(rows, medium_dir, lambda visit: visit["department"])
+    candidates = spark.read.csv(str(tmp_path / "candidates"), header=True, inferSchema=True).collect()
+    assert [row[:2] for row in candidates] == [(units, epochs) for units in (64, 128) for epochs in range(1, 16)]
+    best = min(candidates, key=lambda row: row.val_loss)
+    assert {row[3:] for row in rows} == {tuple(best)}
+    assert refits == [((best.units, best.units), best.epochs, len(scoring.visits_by_sql(medium_dir, "train")))]
+    assert best.val_loss <= -0.8 * sum(share * np.log(share) for share in scoring.class_shares(medium_dir).values())
+
+
 def test_the_department_job_tells_departments_apart(spark, medium_dir, tmp_path):
     rows = networks.department_mlp_predictions(spark, medium_dir, str(tmp_path), curve_epochs=2).collect()
     scoring.assert_learned_the_groups(rows, medium_dir, lambda visit: visit["department"])

@@ -8,14 +8,15 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import files
-from tillroll.models.network import Network, NetworkModel, TrainingState, cached_shards
+from tillroll.models.network import Network, NetworkModel, TrainingState
 from tillroll.models.network_math import weight_count
 from tillroll.operators.bounded import small_table
 from tillroll.stores.stages import Journal, content_digest, run_key
 from tillroll.workspace import store
 
 _EPOCH_SCHEMA = (
-    "attempt int, visit_count bigint, loss double, accuracy double, step bigint, sizes array<int>, parameters binary"
+    "attempt int, visit_count bigint, loss double, accuracy double, "
+    "replicas int, step bigint, sizes array<int>, parameters binary"
 )
 _MODEL_SCHEMA = "sizes array<int>, weights array<float>"
 
@@ -30,13 +31,14 @@ def train_resumably(
     the calls that had training to do.
     """
     spark = examples.sparkSession
-    with cached_shards(examples) as shards:
+    with network.cached_shards(examples) as shards:
         run = run_key(replace(network, epochs=0), class_count, content_digest(shards.table))
         journal = Journal(spark, files.join(folder, run), "epoch", _EPOCH_SCHEMA)
-        state, attempt = _latest_state(journal, network.epochs) or (network.start(shards, class_count), 0)
-        for state, scores, _ in network.train(shards, state):
+        start, attempt = _latest_state(journal, network.epochs) or (network.start(shards, class_count), 0)
+        state = start
+        for [(state, scores, _)] in network.train(shards, [start]):
             report = attempt + 1, state.trained_visits, scores.loss, scores.accuracy
-            progress = state.step, state.sizes, state.parameters.tobytes()
+            progress = network.replicas, state.step, state.sizes, state.parameters.tobytes()
             journal.write(state.epoch, small_table(spark, [report + progress], _EPOCH_SCHEMA))
     log = journal.read(range(1, network.epochs + 1)).select("epoch", "attempt", "visit_count", "loss", "accuracy")
     return state.model(), log
