@@ -58,17 +58,23 @@ class LineStatistics:
         )
 
 
-def train_visits(train_lines: DataFrame, frequencies: Lookup | None = None) -> DataFrame:
-    """The base features, trip type and first ``department`` of every visit with a complete line.
+def train_visits(train_lines: DataFrame, learned: LineStatistics) -> DataFrame:
+    """The base features, trip type and first ``department`` of every visit with a complete line."""
+    return _with_first_department(complete_lines(train_lines), learned.departments, learned.frequencies)
 
-    Passing the fineline ``frequencies``, if they are known already, saves a scan.
+
+def unlabelled_visits(lines: DataFrame, learned: LineStatistics) -> DataFrame:
+    """The base features and first ``department`` of every visit to classify, after filling in the train modes.
+
+    A department that train lacks is null.
     """
-    return base_features(complete_lines(train_lines), of_first_line("department"), frequencies=frequencies)
+    return _with_first_department(mode_filled(lines, learned.modes), learned.departments)
 
 
-def unlabelled_visits(lines: DataFrame, modes: dict[str, Any]) -> DataFrame:
-    """The base features and first ``department`` of every visit to classify, after filling in the train modes."""
-    return base_features(mode_filled(lines, modes), of_first_line("department"))
+def _with_first_department(lines: DataFrame, departments: Vocabulary, frequencies: Lookup | None = None) -> DataFrame:
+    # Aggregating the name itself would make Spark sort every line; a number fits into its hash table.
+    visits = base_features(departments.encode(lines, "position"), of_first_line("position"), frequencies=frequencies)
+    return visits.withColumn("department", departments.value_at(F.col("position"))).drop("position")
 
 
 class FirstLineFeatures:
@@ -83,9 +89,14 @@ class FirstLineFeatures:
         self.visits = visits
 
     @classmethod
-    def fit(cls, train_lines: DataFrame, frequencies: Lookup | None = None) -> FirstLineFeatures:
-        """Roll the train lines up and store the visits."""
-        return cls(materialize(train_visits(train_lines, frequencies)))
+    def fit(cls, train_lines: DataFrame, learned: LineStatistics | None = None) -> FirstLineFeatures:
+        """Roll the train lines up and store the visits. Passing what is ``learned`` from them already saves a scan."""
+        return cls(materialize(train_visits(train_lines, learned or LineStatistics.fit(train_lines))))
+
+    @classmethod
+    def fit_base(cls, train_lines: DataFrame) -> FirstLineFeatures:
+        """Like :meth:`fit`, for models that take no department."""
+        return cls(materialize(base_features(complete_lines(train_lines))))
 
     @cached_property
     def classes(self) -> Vocabulary:

@@ -34,14 +34,15 @@ VISIT_FEATURES_SQL = f"WITH {shared_sql.ZERO_FILLED}, {shared_sql.VISITS} SELECT
 def baseline_inputs(spark: SparkSession, data_dir: str) -> tuple[FirstLineFeatures, DataFrame]:
     """The fitted train features, and the test visits with their gaps filled with zero."""
     train, test = tables.read_train_lines(spark, data_dir), tables.read_test_lines(spark, data_dir)
-    return tuple(in_parallel(spark, [lambda: FirstLineFeatures.fit(train), lambda: base_features(zero_filled(test))]))
+    splits = [lambda: FirstLineFeatures.fit_base(train), lambda: base_features(zero_filled(test))]
+    return tuple(in_parallel(spark, splits))
 
 
 def department_inputs(spark: SparkSession, data_dir: str) -> tuple[FirstLineFeatures, DataFrame]:
     """The fitted train features, and the test visits with their gaps filled with the train modes."""
     train, test = tables.read_train_lines(spark, data_dir), tables.read_test_lines(spark, data_dir)
     learned = LineStatistics.fit(train)
-    splits = [lambda: FirstLineFeatures.fit(train, learned.frequencies), lambda: unlabelled_visits(test, learned.modes)]
+    splits = [lambda: FirstLineFeatures.fit(train, learned), lambda: unlabelled_visits(test, learned)]
     return tuple(in_parallel(spark, splits))
 
 

@@ -46,8 +46,8 @@ class StagedForestJob:
             train, test = receipts.line_tables(self.lines())
             learned = LineStatistics.fit(train)
             splits = [
-                lambda: write_table(train_visits(train, learned.frequencies), files.join(path, "train")),
-                lambda: write_table(unlabelled_visits(test, learned.modes), files.join(path, "test")),
+                lambda: write_table(train_visits(train, learned), files.join(path, "train")),
+                lambda: write_table(unlabelled_visits(test, learned), files.join(path, "test")),
             ]
             in_parallel(self._spark, splits)
 
