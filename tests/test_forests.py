@@ -13,25 +13,13 @@ from tillroll.models.basket_classifier import BasketClassifier
 from tillroll.models.forest import Forest
 from tillroll.plans import comparison, forests, labels
 from tillroll.plans.restartable import StagedForestJob, csv_to_predictions_restartable
-from tillroll.sources import tables
+from tillroll.plans.steps import models
+from tillroll.sources import receipts, tables
 from tillroll.sources.prediction_files import read_predictions
 
 SMALL = Forest(trees=8, max_depth=4)
 
 
-@pytest.fixture
-def fitted_visits(monkeypatch):
-    """The set of visits of every forest fit during the test."""
-    seen, fit = [], Forest.fit
-
-    def recording_fit(forest, examples, class_count):
-        seen.append({row.visit_id for row in examples.select("visit_id").collect()})
-        return fit(forest, examples, class_count)
-
-    monkeypatch.setattr(Forest, "fit", recording_fit)
-    return seen
-
-
 @pytest.mark.parametrize(("label", "expected"), [(1, [0.0, 1.0, 0.0, 0.0]), (0, [1.0])])
 def test_classes_absent_from_the_fit_keep_a_zero_entry(spark, label, expected):
     rows = [(visit, label, [float(visit)]) for visit in range(20)]
@@ -42,12 +30,12 @@ def test_classes_absent_from_the_fit_keep_a_zero_entry(spark, label, expected):
 def test_trees_obey_their_size_limits(spark, tmp_path):
     rows = [(visit, visit * 7919 % 3, [float(visit % 31), float(visit % 17)]) for visit in range(400)]
     examples = spark.createDataFrame(rows, "visit_id bigint, label int, features array<double>")
-    model = Forest(trees=3, max_depth=500, min_split=9, min_leaf=2).fit(examples, 3)
+    model = Forest(trees=3, max_depth=500, min_split=10, min_leaf=2).fit(examples, 3)
     model.save(str(tmp_path / "forest"))
     nodes = spark.read.parquet(str(tmp_path / "forest/data")).select("treeID", "nodeData.*").collect()
     assert {node.treeID for node in nodes} == {0, 1, 2}
-    assert min(node.rawCount for node in nodes if node.leftChild >= 0) >= 9
-    assert min(node.rawCount for node in nodes) >= 2
+    assert min(node.rawCount for node in nodes if node.leftChild >= 0) == 10
+    assert min(node.rawCount for node in nodes) == 2
 
 
 def test_predictions_tell_departments_apart_and_are_written_as_csv(spark, medium_dir, tmp_path):
@@ -58,12 +46,12 @@ def test_predictions_tell_departments_apart_and_are_written_as_csv(spark, medium
 
 
 @pytest.mark.parametrize(("job", "factor"), [(forests.forest_holdout_scores, 3), (forests.whole_basket_forest, 4)])
-def test_the_holdout_is_unseen_and_scored_well(spark, medium_dir, tmp_path, fitted_visits, job, factor):
+def test_the_holdout_is_unseen_and_scored_well(spark, medium_dir, tmp_path, forest_fits, job, factor):
     rows = job(spark, medium_dir, str(tmp_path)).collect()
     shares = scoring.class_shares(medium_dir)
     scoring.assert_proper_predictions(rows, scoring.visits_by_sql(medium_dir, "train"), shares)
     assert_same_rows([row[:3] for row in rows], labels.holdout_split(spark, medium_dir).collect())
-    assert fitted_visits == [{row.visit_id for row in rows if not row.in_holdout}]
+    assert [fit.visits for fit in forest_fits] == [{row.visit_id for row in rows if not row.in_holdout}]
 
     holdout = [row for row in rows if row.in_holdout]
     accuracy, log_loss = scoring.accuracy(holdout), scoring.log_loss(holdout, shares)
@@ -73,17 +61,47 @@ def test_the_holdout_is_unseen_and_scored_well(spark, medium_dir, tmp_path, fitt
     assert_same_rows(reported, [(math.ceil(len(rows) / 5), accuracy, log_loss)])
 
 
-def test_cross_validation_reports_the_worst_fold(spark, medium_dir, fitted_visits):
+def test_cross_validation_reports_the_worst_fold(spark, medium_dir, forest_fits):
     rows = sorted(forests.forest_cross_validation(spark, medium_dir).collect())
     folds = labels.stratified_folds(spark, medium_dir).collect()
     assert [row.fold for row in rows] == [0, 1, 2]
     for row in rows:
         others = {visit.visit_id for visit in folds if visit.fold != row.fold}
-        assert others in fitted_visits
+        assert (Forest(trees=100, max_depth=10), others) in forest_fits
         assert (row.fit_visits, row.validation_visits) == (len(others), len(folds) - len(others))
         assert row.accuracy == row.correct_visits / row.validation_visits
         assert row.worst_accuracy == min(each.accuracy for each in rows)
     assert rows[0].worst_accuracy >= 3 * max(scoring.class_shares(medium_dir).values())
+    assert sorted(models.forest_fold_scores(spark, medium_dir).collect()) == [row[:-1] for row in rows]
+
+
+def test_class_weights_raise_the_recall_of_rare_trip_types(spark, medium_dir, forest_fits):
+    report = forests.class_weighted_forest(spark, medium_dir).toPandas()
+    split = labels.holdout_split(spark, medium_dir).toPandas()
+    assert [fit.visits for fit in forest_fits] == [set(split.visit_id[~split.in_holdout])] * 2
+    assert list(report.holdout_visits) == list(split.groupby("trip_type").in_holdout.sum())
+    fitted = report.visit_count - report.holdout_visits
+    totals = (report.class_weight * fitted).dropna()
+    assert list(totals) == pytest.approx([fitted.sum() / (fitted > 0).sum()] * (fitted > 0).sum())
+    assert report.recall_weighted.mean() >= report.recall_plain.mean() + 0.08
+    largest = report.nlargest(2, "visit_count")
+    assert largest.predicted_weighted.sum() < largest.predicted_plain.sum()
+    for forest in ("plain", "weighted"):
+        assert report[f"predicted_{forest}"].sum() == split.in_holdout.sum()
+        assert report[f"correct_{forest}"].sum() / split.in_holdout.sum() >= 3 * report.visit_count.max() / len(split)
+
+
+def test_a_forest_on_all_visits_tells_departments_apart(spark, medium_dir, forest_fits):
+    rows = models.forest_probabilities(spark, medium_dir).collect()
+    scoring.assert_learned_the_groups(rows, medium_dir, lambda visit: visit["department"])
+    assert forest_fits == [(Forest(trees=100, max_depth=10), set(scoring.visits_by_sql(medium_dir, "train")))]
+
+
+def test_the_staged_job_tells_departments_apart(spark, large_dir, tmp_path):
+    rows = csv_to_predictions_restartable(spark, large_dir, str(tmp_path)).collect()
+    train, test = receipts.line_tables(StagedForestJob(spark, large_dir, str(tmp_path)).lines())
+    data_dir = write_tables(tmp_path / "lines", train_lines=train.collect(), test_lines=test.collect())
+    scoring.assert_learned_the_groups(rows, data_dir, lambda visit: visit["department"])
 
 
 def test_the_one_informative_feature_ranks_first(spark, tmp_path):

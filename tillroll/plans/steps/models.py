@@ -1,119 +1,143 @@
-"""Single steps of fitting, validating and tuning.
+"""Single steps of fitting, validating and tuning, with the same settings as the whole jobs.
 
-Their short training runs and shallow searches are meant for a first look at new data. They use all
-visits; the jobs in ``forests``, ``networks`` and ``tuning`` have the full budgets.
+The views of a search or of a training history read a finished run on the same visits where there is one: in
+``output_dir`` or, without one, from earlier in the same application.
 """
 
 from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll import files
 from tillroll.functions.probability import probability_columns
 from tillroll.models.examples import Classifier, as_examples, classify
 from tillroll.models.features import FirstLineFeatures
 from tillroll.models.forest import Forest
 from tillroll.models.perceptron import Perceptron
-from tillroll.models.search import ForestSearch, setting_columns
-from tillroll.models.validation import FOLD_SCORE_SCHEMA, cross_validate
+from tillroll.models.search import SETTINGS, ForestSearch, setting_columns
 from tillroll.operators import metrics
 from tillroll.operators.bounded import small_table
-from tillroll.operators.splits import FOLDS, with_stratified_folds
+from tillroll.operators.splits import FOLDS
 from tillroll.plans.evaluation import JUDGED_PREDICTIONS, is_usable
 from tillroll.plans.features import baseline_inputs, department_inputs
-from tillroll.plans.forests import BASE_FOREST
-from tillroll.plans.networks import BASELINE_NETWORK, network_history
-from tillroll.plans.tuning import forest_parameter_search, tuned_forest_predictions
+from tillroll.plans.forests import BASE_FOREST, forest_cross_validation
+from tillroll.plans.networks import BASELINE_NETWORK, CURVE_EPOCHS, network_history
+from tillroll.plans.tuning import FULL_SEARCH, forest_parameter_search
 from tillroll.sources.schemas import class_columns
 from tillroll.sources.tables import read_past_predictions, read_template_codes, read_train_lines
+from tillroll.stores.stages import content_digest, run_key, run_stage
+from tillroll.workspace import progress_folder, write_table
 
-QUICK_EPOCHS = 10
-QUICK_FOREST = Forest(trees=20, max_depth=8)
-QUICK_PERCEPTRON = Perceptron(hidden=(64, 64), iterations=30)
-QUICK_SEARCH = ForestSearch(bounds=((10, 30), (3, 8), (1, 10), (1, 10)), random_trials=2, guided_trials=2)
+VALIDATED_NETWORK = replace(BASELINE_NETWORK, epochs=CURVE_EPOCHS)
 
+_PREDICTION_COLUMNS = ["visit_id", "probability", "predicted_trip_type"]
 
-def base_forest_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def base_forest_trees(spark: SparkSession, data_dir: str, forest: Forest = BASE_FOREST) -> DataFrame:
     """Fit the base forest on all labelled visits and list the depth and size of each tree."""
     features = FirstLineFeatures.fit(read_train_lines(spark, data_dir))
-    model = BASE_FOREST.fit(as_examples(features.visits, features.wide(), features.classes), len(features.classes))
+    model = forest.fit(as_examples(features.visits, features.wide(), features.classes), len(features.classes))
     rows = [(number, tree.depth, tree.numNodes) for number, tree in enumerate(model.forest.trees)]
     return small_table(spark, rows, "tree int, depth int, node_count int")
 
 
-def quick_forest_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every test visit the class probabilities of a small forest."""
+def forest_probabilities(spark: SparkSession, data_dir: str, forest: Forest = BASE_FOREST) -> DataFrame:
+    """Give every test visit the class probabilities of the base forest, fitted on all labelled visits."""
     features, test = department_inputs(spark, data_dir)
-    model = QUICK_FOREST.fit(as_examples(features.visits, features.wide(), features.classes), len(features.classes))
-    return classify(model, test, features.wide(), features.classes).select("visit_id", "probability")
+    model = forest.fit(as_examples(features.visits, features.wide(), features.classes), len(features.classes))
+    return classify(model, test, features.wide(), features.classes).select(_PREDICTION_COLUMNS)
+
+
+def forest_fold_scores(spark: SparkSession, data_dir: str, forest: Forest = BASE_FOREST) -> DataFrame:
+    """Score the base forest on each of three stratified folds."""
+    return forest_cross_validation(spark, data_dir, forest).drop("worst_accuracy")
 
 
-def perceptron_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def perceptron_predictions(spark: SparkSession, data_dir: str, perceptron: Perceptron = Perceptron()) -> DataFrame:
     """Classify the test visits from the scaled base features with MLlib's perceptron."""
-    return _classify_by_base_features(QUICK_PERCEPTRON, spark, data_dir)
+    return _classify_by_base_features(perceptron, spark, data_dir)
 
 
-def quick_network_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify the test visits with the baseline network after a few epochs of mini-batches."""
-    return _classify_by_base_features(replace(BASELINE_NETWORK, epochs=QUICK_EPOCHS), spark, data_dir)
+def network_predictions(spark: SparkSession, data_dir: str, network: Network = BASELINE_NETWORK) -> DataFrame:
+    """Classify the test visits with the baseline network, without validating it first."""
+    return _classify_by_base_features(network, spark, data_dir)
 
 
 def _classify_by_base_features(classifier: Classifier, spark: SparkSession, data_dir: str) -> DataFrame:
     features, test = baseline_inputs(spark, data_dir)
     layout, classes = features.scaled_base(), features.classes
     model = classifier.fit(as_examples(features.visits, layout, classes), len(classes))
-    return classify(model, test, layout, classes).select("visit_id", "probability", "predicted_trip_type")
+    return classify(model, test, layout, classes).select(_PREDICTION_COLUMNS)
 
 
-def quick_fold_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record the baseline network's first epochs on each contiguous fold."""
-    features = FirstLineFeatures.fit(read_train_lines(spark, data_dir))
-    return network_history(BASELINE_NETWORK, features, features.scaled_base(), QUICK_EPOCHS)
+def baseline_fold_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, network: Network = VALIDATED_NETWORK
+) -> DataFrame:
+    """Record the baseline network's loss and accuracy after every epoch on each contiguous fold."""
+    features = FirstLineFeatures.fit_base(read_train_lines(spark, data_dir))
 
+    def train(path: str) -> None:
+        write_table(network_history(network, features, features.scaled_base(), network.epochs), path)
 
-def quick_mean_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Average the validation accuracy of those first epochs over the folds."""
-    return metrics.mean_epoch_curve(quick_fold_history(spark, data_dir))
+    run = run_key(network, content_digest(features.visits))
+    return spark.read.parquet(run_stage(spark, files.join(progress_folder(spark, "history", output_dir), run), train))
 
 
-def quick_learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay out the last fold's loss and accuracy in those first epochs for plotting."""
-    return metrics.learning_curves(quick_fold_history(spark, data_dir), FOLDS - 1)
+def baseline_mean_curve(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, network: Network = VALIDATED_NETWORK
+) -> DataFrame:
+    """Average the baseline network's validation accuracy per epoch over the folds."""
+    return metrics.mean_epoch_curve(baseline_fold_history(spark, data_dir, output_dir, network))
 
 
-def quick_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score a small forest on each of three stratified folds."""
-    features = FirstLineFeatures.fit(read_train_lines(spark, data_dir))
-    examples = as_examples(with_stratified_folds(features.visits), features.wide(), features.classes)
-    return small_table(spark, cross_validate(QUICK_FOREST, examples, len(features.classes)), FOLD_SCORE_SCHEMA)
+def baseline_learning_curves(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, network: Network = VALIDATED_NETWORK
+) -> DataFrame:
+    """Lay out the baseline network's loss and accuracy on the last fold for plotting."""
+    return metrics.learning_curves(baseline_fold_history(spark, data_dir, output_dir, network), FOLDS - 1)
 
 
-def quick_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search shallow forests in two random and two guided trials."""
-    return forest_parameter_search(spark, data_dir, search=QUICK_SEARCH)
+def search_trials(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, search: ForestSearch = FULL_SEARCH
+) -> DataFrame:
+    """List the trials of the forest search, each with the best score so far, to show how the search converges."""
+    so_far = F.max("score").over(Window.orderBy("trial")).alias("best_score_so_far")
+    return forest_parameter_search(spark, data_dir, output_dir, search).select("*", so_far)
 
 
-def quick_search_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce each trial of the quick search to the accuracy of its worst fold."""
-    folds = quick_search(spark, data_dir).select("trial", F.explode("fold_accuracies").alias("accuracy"))
-    return metrics.worst_fold_score(folds)
+def search_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, search: ForestSearch = FULL_SEARCH
+) -> DataFrame:
+    """Reduce each trial of the forest search to the accuracy of its worst fold."""
+    trials = forest_parameter_search(spark, data_dir, output_dir, search)
+    return metrics.worst_fold_score(trials.select("trial", F.explode("fold_accuracies").alias("accuracy")))
 
 
-def quick_search_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the whole-number settings that each proposal of the quick search stands for."""
-    return quick_search(spark, data_dir).select("trial", "proposed", *setting_columns(F.col("proposed")))
+def search_settings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, search: ForestSearch = FULL_SEARCH
+) -> DataFrame:
+    """Show the whole-number settings that each proposal of the forest search stands for."""
+    trials = forest_parameter_search(spark, data_dir, output_dir, search)
+    return trials.select("trial", "proposed", *setting_columns(F.col("proposed")))
 
 
-def quick_search_winner(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the best trial of the quick search."""
-    return metrics.best_trial(quick_search(spark, data_dir))
+def search_winner(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, search: ForestSearch = FULL_SEARCH
+) -> DataFrame:
+    """Show the best trial of the forest search."""
+    return metrics.best_trial(forest_parameter_search(spark, data_dir, output_dir, search))
 
 
-def quick_tuned_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit the winner of the quick search on all labelled visits and classify the test visits."""
-    return tuned_forest_predictions(spark, data_dir, search=QUICK_SEARCH)
+def winner_predictions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, search: ForestSearch = FULL_SEARCH
+) -> DataFrame:
+    """Refit the winner of the forest search on all labelled visits and classify the test visits, writing no file."""
+    forest = search.best_forest(forest_parameter_search(spark, data_dir, output_dir, search))
+    settings = {name: F.lit(getattr(forest, name)) for name in SETTINGS}
+    return forest_probabilities(spark, data_dir, forest).withColumns(settings)
 
 
 def _usable_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
