@@ -8,8 +8,11 @@ import re
 
 import pytest
 
+from tillroll.models.features import LineStatistics, train_visits, unlabelled_visits
 from tillroll.operators.joins import unseen_rows
-from tillroll.plans import audits, evaluation, exploration, features, ingest, labels, preparation, trips
+from tillroll.plans import audits, evaluation, exploration, features, ingest, labels, maintenance, preparation, trips
+from tillroll.sources import tables
+from tillroll.stores.deliveries import LineStore
 
 ROW_WISE_JOBS = [
     features.visit_features,
@@ -62,3 +65,26 @@ def test_a_small_batch_is_checked_against_a_large_store_without_shuffling_the_st
     stored = spark.range(10**10).withColumnRenamed("id", "key")
     plan = plan_of(unseen_rows(spark.range(100).withColumnRenamed("id", "key"), stored, ["key"]))
     assert "BroadcastHashJoin LeftSemi" in plan
+
+
+@pytest.mark.parametrize("roll_up", [train_visits, unlabelled_visits])
+def test_first_departments_are_found_without_sorting_lines(spark, small_dir, roll_up):
+    lines = tables.read_train_lines(spark, small_dir)
+    assert "Sort" not in plan_of(roll_up(lines, LineStatistics.fit(lines)))
+
+
+def test_only_the_changes_to_a_store_are_shuffled(spark, small_dir, like_a_cluster, tmp_path):
+    maintenance.merge_line_deliveries(spark, small_dir, str(tmp_path))
+    store = LineStore(spark, str(tmp_path / "lines"))
+
+    def above_snapshot(node) -> list[str]:
+        """The names of the operators from ``node`` down to the scan of the snapshot; none if it has no such scan."""
+        children = [node.children().apply(at) for at in range(node.children().size())]
+        below = [name for child in children for name in above_snapshot(child)]
+        is_snapshot = not children and "Bucketed: true" in node.toString()
+        return [node.nodeName(), *below] if below or is_snapshot else []
+
+    for table in (store.lines(), store.difference(3)):
+        operators = above_snapshot(table._jdf.queryExecution().executedPlan().initialPlan())
+        assert "ShuffledHashJoin" in operators and not {"Exchange", "Sort"} & set(operators)
+    assert not spark.catalog.listTables()

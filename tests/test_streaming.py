@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
+from tests import scoring
 from tests.comparing import assert_matches_sql
+from tests.handmade import AWKWARD_TABLES, write_tables
 from tillroll.models.basket_classifier import BasketClassifier
 from tillroll.models.forest import Forest
+from tillroll.operators import joins
 from tillroll.plans.ingest import CSV_QUARANTINE_SQL, INGEST_RECEIPT_CSV_SQL
+from tillroll.plans.maintenance import merge_line_deliveries
 from tillroll.sources import receipts, tables
 from tillroll.stores.stages import Journal
 from tillroll.streaming import ingest, monitoring, visits
@@ -72,6 +80,33 @@ def test_other_input_is_not_mixed_into_an_existing_stream(spark, awkward_dir, em
         monitoring.stream_category_counts(spark, awkward_dir, str(tmp_path))
 
 
+@pytest.mark.parametrize(
+    "job", [visits.stream_encode_lines, partial(visits.stream_visit_scoring, forest=Forest(2, 2)), merge_line_deliveries]
+)
+def test_a_folder_built_on_other_train_lines_is_refused(spark, tmp_path, job):
+    data_dir, output = write_tables(tmp_path / "data", **AWKWARD_TABLES), str(tmp_path / "output")
+    job(spark, data_dir, output, batches=1)
+    train = tables.table_path(data_dir, "train_lines")
+    pq.write_table(pq.read_table(train)[:5], train)
+    with pytest.raises(ValueError, match="built from other input"):
+        job(spark, data_dir, output, batches=1)
+
+
+def test_hot_finelines_of_a_stream_stay_out_of_the_shuffle(spark, awkward_dir, tmp_path, monkeypatch, like_a_cluster):
+    plans, stop = [], StreamingQuery.stop
+    monkeypatch.setattr(joins, "local_copy", lambda *_: None)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 2)
+    monkeypatch.setattr(StreamingQuery, "stop", lambda query: plans.append(query._jsq.explainInternal(False)) or stop(query))
+    encoded = visits.stream_encode_lines(spark, awkward_dir, str(tmp_path), batches=1)
+    assert_matches_sql(encoded, visits.STREAM_ENCODE_LINES_SQL, awkward_dir)
+    assert "_hot_fineline" in plans[0]
+
+
+def test_streamed_scores_tell_departments_apart(spark, medium_dir):
+    rows = visits.stream_visit_scoring(spark, medium_dir).collect()
+    scoring.assert_learned_the_groups(rows, medium_dir, lambda visit: visit["department"])
+
+
 def test_visit_state_lies_on_disk_and_the_session_is_left_as_it_was(spark, awkward_dir, tmp_path):
     settings = spark.conf.getAll
     visits.stream_visit_rollup(spark, awkward_dir, str(tmp_path), batches=2)

@@ -35,13 +35,19 @@ class Lookup:
         copy = local_copy(table, max_rows)
         return cls(materialize(table), keys, False) if copy is None else cls(copy, keys, True)
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add the table's columns to ``rows``; they are null for a key that it lacks."""
+    def attach(self, rows: DataFrame, expected_rows: str | None = None) -> DataFrame:
+        """Add the table's columns to ``rows``; they are null for a key that it lacks.
+
+        A stream can't be counted to find its hot keys. They are taken from the table's column ``expected_rows``.
+        """
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(self.keys), "left")
-        if rows.isStreaming:
-            return rows.join(self.table, list(self.keys), "left")
-        sizes = rows.groupBy(*self.keys).agg(F.count("*").alias(_GROUP_ROWS))
+        if not rows.isStreaming:
+            sizes = rows.groupBy(*self.keys).agg(F.count("*").alias(_GROUP_ROWS))
+        elif expected_rows:
+            sizes = self.table.withColumn(_GROUP_ROWS, F.col(expected_rows))
+        else:
+            raise ValueError("Joining a stream to a large table needs the expected rows of each key.")
         return _join_around_hot_keys(rows, self.table, self.keys, sizes)
 
 
@@ -77,7 +83,7 @@ def frequency_encode(rows: DataFrame, column: str, frequencies: Lookup | None =
     The counts come from ``rows`` themselves unless ``frequencies`` were learned elsewhere.
     """
     output = f"{column}_freq"
-    encoded = (frequencies or count_frequencies(rows, column)).attach(rows)
+    encoded = (frequencies or count_frequencies(rows, column)).attach(rows, expected_rows=output)
     return encoded.select(*rows.columns, F.coalesce(output, F.lit(0)).alias(output))
 
 

@@ -43,15 +43,16 @@ def base_features(lines: DataFrame, *aggregates: Column, frequencies: Lookup | N
     mainstream the goods are: the mean, over the visit's lines, of how often each line's fineline
     occurs, in ``lines`` themselves unless ``frequencies`` are given.
     """
-    return (
-        frequency_encode(lines, "fineline", frequencies)
-        .groupBy("visit_id")
-        .agg(
-            *label_if_any(lines),
-            of_first_line("scan_count"),
-            starts_on_weekend(),
-            F.count("*").alias("line_count"),
-            F.avg("fineline_freq").alias("mean_fineline_freq"),
-            *aggregates,
-        )
-    )
+    encoded = frequency_encode(lines, "fineline", frequencies)
+    return encoded.groupBy("visit_id").agg(*base_aggregates(lines), *aggregates)
+
+
+def base_aggregates(lines: DataFrame) -> list[Column]:
+    """The aggregates behind :func:`base_features`, for lines that already have ``fineline_freq``."""
+    return [
+        *label_if_any(lines),
+        of_first_line("scan_count"),
+        starts_on_weekend(),
+        F.count("*").alias("line_count"),
+        F.avg("fineline_freq").alias("mean_fineline_freq"),
+    ]

@@ -13,6 +13,7 @@ from tillroll import files
 from tillroll.plans import shared_sql
 from tillroll.sources import tables
 from tillroll.stores.deliveries import LineStore, VisitFeatureStore
+from tillroll.stores.stages import claim_folder, listing_digest
 from tillroll.workspace import output_folder
 
 DELIVERY_BATCHES = 3
@@ -23,7 +24,8 @@ def merge_line_deliveries(
 ) -> DataFrame:
     """Merge the deliveries, batch by batch, into a stored copy of the train lines, and return that table.
 
-    The table lies in ``lines`` under ``output_dir``. Running again with more deliveries builds on it.
+    The table lies in ``lines`` under ``output_dir``. Running again with more deliveries builds on it; other
+    train lines are refused.
     """
     lines = _open_lines(spark, data_dir, output_folder(spark, "merge_line_deliveries", output_dir))
     for messages in _in_arrival_order(spark, data_dir, batches):
@@ -67,6 +69,7 @@ SELECT * EXCLUDE (split, department) FROM visits
 
 
 def _open_lines(spark: SparkSession, data_dir: str, folder: str) -> LineStore:
+    claim_folder(spark, folder, listing_digest(spark, tables.table_path(data_dir, "train_lines")))
     lines = LineStore(spark, files.join(folder, "lines"))
     lines.load(tables.read_train_lines(spark, data_dir))
     return lines

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import files
@@ -10,9 +10,10 @@ from tillroll.operators.aggregates import group_count
 from tillroll.operators.cleaning import complete_lines
 from tillroll.operators.joins import Lookup
 from tillroll.operators.ordering import last_per_key
-from tillroll.operators.visits import BASE_FEATURES, base_features
+from tillroll.operators.visits import BASE_FEATURES, base_aggregates, base_features
 from tillroll.sources.schemas import LINE_DELIVERIES, TRAIN_LINES
 from tillroll.stores.keyed_table import KeyedTable
+from tillroll.stores.stages import Journal
 from tillroll.workspace import materialize
 
 # Of two messages about a line, the one that sorts later by these columns wins.
@@ -65,7 +66,7 @@ class LineStore:
     def difference(self, version: int) -> DataFrame:
         """The lines that batch ``version`` put in, with ``weight`` 1, and those it took out, with -1."""
         changes = self._table.changes(version)
-        taken_out = self.lines(version - 1).join(changes, "line_no", "left_semi")
+        taken_out = self._existing(self._table.read(version - 1, only=changes))
         put_in = self._existing(changes)
         return put_in.withColumn("weight", F.lit(1)).unionByName(taken_out.withColumn("weight", F.lit(-1)))
 
@@ -91,7 +92,7 @@ class VisitFeatureStore:
         self._source = source
         self._max_patched_lines = max_patched_lines
         self._features = KeyedTable(spark, files.join(path, "visits"), _FEATURES_SCHEMA, ["visit_id"])
-        self._frequencies = KeyedTable(spark, files.join(path, "finelines"), _FREQUENCIES_SCHEMA, ["fineline"])
+        self._frequencies = Journal(spark, files.join(path, "finelines"), "version", _FREQUENCIES_SCHEMA)
 
     def refresh(self) -> None:
         """Catch up with the lines. The features are written last, so an interrupted step is redone whole."""
@@ -112,36 +113,38 @@ class VisitFeatureStore:
 
     def _advance(self, version: int) -> None:
         moves = materialize(complete_lines(self._source.difference(version)).select("visit_id", "fineline", "weight"))
-        frequencies = self._save_frequencies(version, _shift_counts(self._frequencies.read(version - 1), moves))
+        frequencies = self._save_frequencies(version, _shift_counts(self._frequencies.read([version - 1]), moves))
         lines = complete_lines(self._source.lines(version))
         if moves.count() > self._max_patched_lines:
             self._features.replace(version, _roll_up(lines, frequencies))
         else:
-            self._features.upsert(version, _patch(self._features.read(version - 1), lines, frequencies, moves))
+            self._features.upsert(version, self._patch(version - 1, lines, frequencies, moves))
+
+    def _patch(self, version: int, lines: DataFrame, frequencies: Lookup, moves: DataFrame) -> DataFrame:
+        """The rows of ``version`` that ``moves``, few enough to broadcast, change or delete. Scans ``lines`` once."""
+        touched = moves.select("visit_id", F.lit(True).alias("touched")).distinct()
+        marked = frequencies.attach(lines.join(F.broadcast(touched), "visit_id", "left")).where("touched OR shift != 0")
+        felt = F.max("touched").alias("touched"), F.sum("shift").alias("shift")
+        visits = materialize(marked.groupBy("visit_id").agg(*base_aggregates(marked), _frequency_sum(), *felt))
+        rebuilt = touched.join(visits.where("touched"), "visit_id", "left").withColumn("deleted", F.isnull("line_count"))
+
+        shifts = visits.where("touched IS NULL AND shift != 0").select("visit_id", "shift")
+        total = F.col("fineline_freq_sum") + F.col("shift")
+        moved = {"fineline_freq_sum": total, "mean_fineline_freq": total / F.col("line_count"), "deleted": F.lit(False)}
+        shifted = self._features.read(version, only=shifts).join(shifts, "visit_id").withColumns(moved)
+        return rebuilt.drop("touched").unionByName(shifted)
 
     def _save_frequencies(self, version: int, counts: DataFrame) -> Lookup:
-        self._frequencies.replace(version, counts)
-        return Lookup.of(self._frequencies.read(version), "fineline")
+        self._frequencies.write(version, counts)
+        return Lookup.of(self._frequencies.read([version]).drop("version"), "fineline")
 
 
 def _roll_up(lines: DataFrame, frequencies: Lookup) -> DataFrame:
-    total = F.sum(F.col("fineline_freq").cast("double")).alias("fineline_freq_sum")
-    return base_features(lines, total, frequencies=frequencies)
-
-
-def _patch(stored: DataFrame, lines: DataFrame, frequencies: Lookup, moves: DataFrame) -> DataFrame:
-    """The rows of the ``stored`` features that ``moves``, few enough to broadcast, change or delete."""
-    touched = moves.select("visit_id")
-    rebuilt = _roll_up(lines.join(F.broadcast(touched), "visit_id", "left_semi"), frequencies)
-    rebuilt = touched.distinct().join(rebuilt, "visit_id", "left").withColumn("deleted", F.isnull("line_count"))
-
-    shifted_lines = frequencies.attach(lines.join(F.broadcast(touched), "visit_id", "left_anti")).where("shift != 0")
-    shifts = shifted_lines.groupBy("visit_id").agg(F.sum("shift").alias("shift")).where("shift != 0")
-    total = F.col("fineline_freq_sum") + F.col("shift")
-    shifted = stored.join(shifts, "visit_id").withColumns(
-        {"fineline_freq_sum": total, "mean_fineline_freq": total / F.col("line_count"), "deleted": F.lit(False)}
-    )
-    return rebuilt.unionByName(shifted.drop("shift"))
+    return base_features(lines, _frequency_sum(), frequencies=frequencies)
+
+
+def _frequency_sum() -> Column:
+    return F.sum(F.col("fineline_freq").cast("double")).alias("fineline_freq_sum")
 
 
 def _shift_counts(earlier: DataFrame, moves: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ class DeliveryMonitor:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = folder
         self._seen = Journal(spark, files.join(folder, "messages"), "batch", _MESSAGES_SCHEMA)
-        self.days = KeyedTable(spark, files.join(folder, "days"), _DAYS_SCHEMA, ["sent_date"])
+        self.days = KeyedTable(spark, files.join(folder, "days"), _DAYS_SCHEMA, ["sent_date"], buckets=1)
 
     def start(self, messages: DataFrame) -> StreamingQuery:
         """Begin or resume watching a stream of deliveries."""
