@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+from itertools import accumulate
 
 import pytest
 from hypothesis import given, settings
@@ -13,9 +14,11 @@ from pyspark.errors import PySparkException
 from tests.comparing import assert_same_rows, connect
 from tests.handmade import INT_MAX, INT_MIN, LONG_MAX, LONG_MIN, TRIP_TYPES, vector, write_tables
 from tillroll.plans import evaluation, features, ingest
+from tillroll.plans.steps.lines import export_train_csv
 from tillroll.plans.steps.models import stored_probability_columns
 from tillroll.sources import receipts, schemas, tables
-from tillroll.sources.csv_files import read_text_lines, scan_csv
+from tillroll.sources.csv_files import scan_csv
+from tillroll.sources.csv_records import read_records
 
 REASONS = {
     "1,2,Friday,3,4,A,5": None,
@@ -79,13 +82,22 @@ def test_a_second_ingest_replaces_all_three_tables(spark, awkward_dir, tmp_path)
     assert receipts.read_checked_lines(spark, f"{output}/lines").count() == 1
 
 
-def test_lines_are_numbered_in_file_order_when_many_tasks_share_a_file(spark, configure, tmp_path):
+def test_records_keep_their_line_breaks_when_many_tasks_share_a_file(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "10"})
-    contents = {"a.csv": ["x" * (number % 17) for number in range(2_000)], "b.csv": ["one", "two"]}
-    for name, lines in contents.items():
-        (tmp_path / name).write_text("\n".join(lines) + "\n")
-    expected = [(name, number, line) for name, lines in contents.items() for number, line in enumerate(lines, 1)]
-    assert_same_rows(read_text_lines(spark, str(tmp_path)).collect(), expected)
+    shapes = ["plain", '"a, ""b"""', '"two\nlines"', '1,"a\r\n\r\n1,2\n","b\n"', '"' + "long\n" * 500 + '"']
+    contents = {"a.csv": [shapes[number % 4] for number in range(900)] + shapes[::-1], "b.csv": ["one", "two"]}
+    expected = []
+    for (name, records), ending in zip(contents.items(), ["\r\n", "\n"]):
+        (tmp_path / name).write_bytes(("\ufeff" + ending + ending.join(records) + ending).encode())
+        lines = accumulate((record.count("\n") + 1 for record in records), initial=2)
+        expected += [(name, line, record, line == 2) for line, record in zip(lines, records)]
+    assert_same_rows(read_records(spark, str(tmp_path)).collect(), expected)
+
+
+def test_written_lines_come_back_unchanged(spark, tmp_path):
+    names = [None, "", "NA", "NULL", '"', '""', " padded ", "a\nb", "a\r\nb\r", "\n", "back\\", '\\"', "#,", "\ufeff"]
+    lines = [(number, None, 1, name, None, 1, name, None) for number, name in enumerate(names)]
+    assert_same_rows(export_train_csv(spark, write_tables(tmp_path, train_lines=lines)).collect(), lines)
 
 
 def test_csv_files_become_a_data_folder(spark, tmp_path):
@@ -97,8 +109,10 @@ def test_csv_files_become_a_data_folder(spark, tmp_path):
     (source / "test.csv").write_text(f'{header}\n2,"Sunday",5,1,"B, C",\n')
     (source / "sample_submission.csv").write_text('"Visit","Type_7","Type_999"\n2,0,0\n')
 
-    outcomes = ingest.import_csv_files(spark, str(source), output)
-    assert_same_rows(outcomes.collect(), [("train", None, 2), ("test", None, 1), ("quarantine", "field_count", 2)])
+    records = ingest.import_csv_files(spark, str(source), output).select("kind", "line_no", "weekday")
+    expected = [("train", 1, "Monday"), ("train", 2, "Friday"), ("test", 1, "Sunday"), ("template", 1, None)]
+    assert_same_rows(records.collect(), expected)
+    assert spark.read.parquet(f"{output}/quarantine").collect() == [("train", 3, "train_2.csv", "broken", "field_count")]
     expected = [("train", 1, 7, 2, 0, 2, 2.0), ("test", 2, None, 1, 1, 1, 1.0)]
     assert_same_rows(features.visit_features(spark, output).collect(), expected)
     assert tables.read_template_codes(spark, output) == [7, 999]
@@ -108,6 +122,8 @@ def test_the_plain_reader_knows_all_missing_values_and_refuses_misfits(spark, tm
     path = tmp_path / "lines.csv"
     path.write_text("a,b,c,d,e,f\n1,NA,7316.0,NaN,NULL,\n")
     assert scan_csv(spark, str(path), schemas.TEST_RECORD).collect() == [(1, None, 7316, None, None, None)]
+    path.write_text('a,b,c,d,e,f\n1,,,,"two\nlines",\n')
+    assert scan_csv(spark, str(path), schemas.TEST_RECORD).first().department == "two\nlines"
     path.write_text("a,b,c,d,e,f\n1,Monday,1.5,1,A,1\n")
     with pytest.raises(PySparkException, match="upc must be bigint"):
         scan_csv(spark, str(path), schemas.TEST_RECORD).collect()

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import csv
 import re
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import IntegerType, StructType
 
 from tillroll import files
+from tillroll.concurrency import in_parallel
+from tillroll.operators.ordering import position_in_group
 from tillroll.sources import receipts, schemas, tables
-from tillroll.sources.csv_files import CSV_DIALECT, read_text_lines, scan_csv
-from tillroll.workspace import output_folder, write_table
+from tillroll.sources.csv_records import read_records
+from tillroll.workspace import materialize, output_folder, store, write_table
 
-TEMPLATE_FILE = "sample_submission.csv"
+# What a CSV file holds, by the start of its name.
+FILE_KINDS = {"train": "train", "test": "test", "template": "template", "sample_submission": "template"}
 
 # ``checked`` has every distinct line but the headers, its typed values, and why it fails, if it does.
 CHECKED_LINES = r"""
@@ -63,27 +68,49 @@ WITH {CHECKED_LINES} SELECT file_name, line_no, raw_line, reason FROM checked WH
 """
 
 
-def import_csv_files(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
-    """Turn a folder of CSV files into a data folder for the other jobs, and count the lines by outcome.
+def import_csv_files(
+    spark: SparkSession, csv_dir: str, output_dir: str, template_codes: tuple[int, ...] = ()
+) -> DataFrame:
+    """Turn a folder of CSV files into a data folder for the other jobs, and return the accepted records.
 
-    ``train*.csv`` and ``test*.csv`` become the raw, train and test line tables; columns are taken by
-    position, whatever the header calls them. A ``sample_submission.csv`` becomes the template.
+    The files ``train*.csv``, ``test*.csv`` and ``template*.csv`` or ``sample_submission*.csv`` become three tables
+    under ``output_dir``, and records that don't fit go to ``quarantine``; all replace those of an earlier run.
+    ``line_no`` counts the records of one ``kind`` through its files in name order, without headers and empty
+    lines, so rejected records leave gaps. Columns are taken by position, whatever the header calls them. The
+    trip types of the template's columns are read from its header unless ``template_codes`` lists them.
     """
-    raw = read_text_lines(spark, files.join(csv_dir, "{train,test}*.csv"))
-    write_table(raw, tables.table_path(output_dir, "receipt_csv"))
-    ingest_receipt_csv(spark, output_dir, output_dir)
-    checked = receipts.read_checked_lines(spark, files.join(output_dir, "lines"))
-    for name, lines in zip(("train_lines", "test_lines"), receipts.line_tables(checked)):
-        write_table(lines, tables.table_path(output_dir, name))
-    if files.exists(spark, template := files.join(csv_dir, TEMPLATE_FILE)):
-        write_table(_read_template(spark, template), tables.table_path(output_dir, "submission_template"))
-    return checked.groupBy("outcome", "reason").agg(F.count("*").alias("line_count"))
-
-
-def _read_template(spark: SparkSession, path: str) -> DataFrame:
-    """A template whose first column is the visit and whose other column names end in a trip type code."""
-    _, *names = spark.read.options(**CSV_DIALECT).csv(path).columns
-    codes = [re.search("[0-9]+$", name) for name in names]
+    file_name = F.col("file_name")
+    kind = F.coalesce(*[F.when(file_name.startswith(prefix), kind) for prefix, kind in FILE_KINDS.items()])
+    records = read_records(spark, csv_dir, f"{{{','.join(FILE_KINDS)}}}*.csv").withColumn("kind", kind)
+    numbered = position_in_group(records.where(~F.col("is_header")), "kind", ["file_name", "line"], "rank", "records")
+    numbered = numbered.select("kind", (F.col("rank") + 1).alias("line_no"), "file_name", "raw_line")
+
+    def load(kind: str, table: str, layout: StructType) -> tuple[DataFrame, DataFrame]:
+        checked = receipts.check_records(numbered.where(F.col("kind") == kind), F.col("raw_line"), layout)
+        is_rejected = F.col("reason").isNotNull()
+        checked = materialize(checked.withColumn("raw_line", F.when(is_rejected, F.col("raw_line"))))
+        accepted = checked.where(~is_rejected).select("line_no", "file_name", *layout.names)
+        stored = store(accepted, tables.table_path(output_dir, table)).withColumn("kind", F.lit(kind))
+        return stored, checked.where(is_rejected).select(*numbered.columns, "reason")
+
+    template = schemas.prediction_layout(template_codes or _codes_in_header(records), IntegerType())
+    loads = [
+        partial(load, "train", "train_lines", schemas.TRAIN_RECORD),
+        partial(load, "test", "test_lines", schemas.TEST_RECORD),
+        partial(load, "template", "submission_template", template),
+    ]
+    accepted, rejected = zip(*in_parallel(spark, loads))
+    write_table(reduce(DataFrame.unionByName, rejected), files.join(output_dir, receipts.QUARANTINE))
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), accepted)
+    return stacked.select("kind", "line_no", "file_name", *schemas.TRAIN_RECORD.names)
+
+
+def _codes_in_header(records: DataFrame) -> list[int]:
+    """The numbers that end the column names of the first template file, after the visit's; none without one."""
+    header = records.where("is_header AND kind = 'template'").orderBy("file_name").first()
+    if header is None:
+        return []
+    codes = [re.search("[0-9]+$", name) for name in next(csv.reader([header.raw_line]))[1:]]
     if not all(codes):
-        raise ValueError(f"Every column of {path} but the first must end in a trip type code.")
-    return scan_csv(spark, path, schemas.prediction_layout([int(code.group()) for code in codes], IntegerType()))
+        raise ValueError(f"Every column of {header.file_name} but the first must end in a trip type code.")
+    return [int(code.group()) for code in codes]

@@ -10,24 +10,20 @@ from tillroll.functions.scalars import recode, weekend_flag
 from tillroll.operators import cleaning, joins, ordering, selection
 from tillroll.plans import shared_sql
 from tillroll.plans.exploration import CHART_CODES, PRESCRIPTIONS
-from tillroll.sources.csv_files import scan_csv, write_csv
+from tillroll.sources.csv_files import read_written_csv, write_csv
 from tillroll.sources.schemas import TRAIN_LINES
 from tillroll.sources.tables import read_submission_template, read_test_lines, read_train_lines
 from tillroll.workspace import output_folder
 
 
 def export_train_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the train lines as CSV to ``train_lines`` under ``output_dir``, and read them back."""
+    """Write the train lines as CSV to ``train_lines`` under ``output_dir``, and read them back unchanged."""
     path = files.join(output_folder(spark, "export_train_csv", output_dir), "train_lines")
     write_csv(read_train_lines(spark, data_dir), path)
-    return scan_csv(spark, path, TRAIN_LINES)
+    return read_written_csv(spark, path, TRAIN_LINES)
 
 
-EXPORT_TRAIN_CSV_SQL = """
-SELECT * REPLACE (if(weekday IN ('', 'NULL', 'NA', 'NaN'), NULL, weekday) AS weekday,
-                  if(department IN ('', 'NULL', 'NA', 'NaN'), NULL, department) AS department)
-FROM train_lines
-"""
+EXPORT_TRAIN_CSV_SQL = "SELECT * FROM train_lines"
 
 
 def visit_finelines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, LongType, StringType, StructField, StructType
 
-from tillroll.operators.joins import Lookup
 from tillroll.operators.selection import quoted
-from tillroll.workspace import materialize
 
 # The ways in which exports write a missing value.
 NULL_TOKENS = ("", "NULL", "NA", "NaN")
@@ -34,15 +33,16 @@ def typed_value(text: Column, data_type: DataType) -> Column:
     return F.when(~is_missing(text), text.try_cast(data_type))
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, schema: StructType | None = None, line_breaks: bool = True) -> DataFrame:
     """Read well-formed CSV files with a header. Without ``schema``, an extra pass finds the numeric columns.
 
-    A value that doesn't fit its declared type fails the read. For exports that may hold broken
-    lines, use :func:`read_text_lines` and :mod:`tillroll.sources.receipts`, which set them aside.
+    A value that doesn't fit its declared type fails the read. If no value holds quoted ``line_breaks``,
+    say so, and many tasks can share a file. :mod:`tillroll.sources.csv_records` shares files in any case, and
+    :mod:`tillroll.sources.receipts` sets broken records aside.
     """
     # Spark's reader knows only one spelling of a missing value, so all fields are read as text first.
     as_text = schema and StructType([StructField(field.name, StringType()) for field in schema])
-    texts = spark.read.options(**CSV_DIALECT, mode="FAILFAST").csv(path, schema=as_text)
+    texts = spark.read.options(**CSV_DIALECT, mode="FAILFAST", multiLine=line_breaks).csv(path, schema=as_text)
 
     def checked(field: StructField) -> Column:
         text = F.col(quoted(field.name))
@@ -66,27 +66,16 @@ def _narrowest_types(texts: DataFrame) -> StructType:
 
 
 def write_csv(df: DataFrame, path: str, folder_per: Sequence[str] = ()) -> None:
-    """Write a folder of CSV files with a header and no index column, replacing an earlier one."""
-    writer = df.write.mode("overwrite").options(**CSV_DIALECT, partitionOverwriteMode="static")
-    writer.partitionBy(*folder_per).csv(path)
+    """Write a folder of CSV files with a header and no index column, replacing an earlier one.
 
+    Null is written as nothing, and empty text as a pair of quotes.
+    """
+    writer = df.write.mode("overwrite").options(**CSV_DIALECT, lineSep="\n", partitionOverwriteMode="static")
+    writer.partitionBy(*folder_per).csv(path)
 
-def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Text files, whose names must differ, as rows of ``file_name``, ``line_no`` (from 1) and ``raw_line``.
 
-    Many tasks may share one file. Each numbers the lines of its own block, and the line counts of
-    the file's earlier blocks turn that into the position in the file.
-    """
-    stamped = materialize(
-        spark.read.text(path).select(
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("stamp"),
-            F.col("value").alias("raw_line"),
-        )
-    )
-    blocks = stamped.groupBy("file_name", "block").agg(F.count("*").alias("n"), F.max("stamp").alias("last_stamp"))
-    last_line_no = F.sum("n").over(Window.partitionBy("file_name").orderBy("block"))
-    shifts = blocks.select("file_name", "block", (last_line_no - F.col("last_stamp")).alias("shift"))
-    numbered = Lookup.of(shifts, "file_name", "block").attach(stamped)
-    return numbered.select("file_name", (F.col("stamp") + F.col("shift")).alias("line_no"), "raw_line")
+def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Exactly the values that :func:`write_csv` wrote: no text means null, and quoted line breaks stay."""
+    # The reader turns a field with nothing in it into this text, and then that text into null.
+    reader = spark.read.options(**CSV_DIALECT, nullValue=uuid.uuid4().hex, multiLine=True, lineSep="\n")
+    return reader.csv(path, schema, mode="FAILFAST", enforceSchema=False)

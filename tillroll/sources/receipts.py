@@ -43,35 +43,41 @@ def is_header() -> Column:
 def check_lines(raw: DataFrame) -> DataFrame:
     """Type or reject every line but the headers, in the layout of ``CHECKED_LINES``.
 
-    Files whose name starts with 'train' hold labelled records and all others unlabelled ones. The
-    ``reason`` for a rejection is the first of: 'quoting', 'field_count', 'number' (not a whole
-    number, or too large for its column) and 'no_visit'.
+    Files whose name starts with 'train' hold labelled records and all others unlabelled ones.
     """
     is_train = F.col("file_name").startswith("train")
     # An empty leading field gives unlabelled records the layout of labelled ones.
     record = F.when(is_train, F.col("raw_line")).otherwise(F.concat(F.lit(","), "raw_line"))
-    lines = _evaluate_once(raw.where(~is_header()), record=record)
-    lines = _evaluate_once(lines, fields=_split_fields(F.col("record")))
-    texts = {name: F.col(f"{name}_text") for name in TRAIN_RECORD.names}
+    accepted = F.col("reason").isNull()
+    return check_records(raw.where(~is_header()), record, TRAIN_RECORD).select(
+        *POSITION,
+        *[F.when(accepted, F.col(name)).alias(name) for name in TRAIN_RECORD.names],
+        F.when(~accepted, F.col("raw_line")).alias("raw_line"),
+        "reason",
+        F.when(~accepted, QUARANTINE).when(is_train, "train").otherwise("test").alias("outcome"),
+    )
+
+
+def check_records(rows: DataFrame, record: Column, layout: StructType) -> DataFrame:
+    """Add the fields of the text ``record`` as the columns of ``layout``, and the ``reason`` to reject it, if any.
+
+    That is the first of: 'quoting', 'field_count', 'number' (not a whole number, or too large for its
+    column) and 'no_visit'.
+    """
+    lines = _evaluate_once(_evaluate_once(rows, record=record), fields=_split_fields(F.col("record")))
+    texts = {name: F.col(f"{name}_text") for name in layout.names}
     lines = _evaluate_once(lines, **{f"{name}_text": _unquote(F.get("fields", at)) for at, name in enumerate(texts)})
-    lines = _evaluate_once(lines, **{each.name: typed_value(texts[each.name], each.dataType) for each in TRAIN_RECORD})
+    lines = _evaluate_once(lines, **{each.name: typed_value(texts[each.name], each.dataType) for each in layout})
 
-    numbers = [field.name for field in TRAIN_RECORD if isinstance(field.dataType, IntegralType)]
+    numbers = [field.name for field in layout if isinstance(field.dataType, IntegralType)]
     bad_number = reduce(or_, [F.col(name).isNull() & ~is_missing(texts[name]) for name in numbers])
     reason = (
         F.when(F.col("fields").isNull(), "quoting")
-        .when(F.size("fields") != len(TRAIN_RECORD), "field_count")
+        .when(F.size("fields") != len(layout), "field_count")
         .when(bad_number, "number")
         .when(F.col("visit_id").isNull(), "no_visit")
     )
-    accepted = F.col("reason").isNull()
-    return lines.withColumn("reason", reason).select(
-        *POSITION,
-        *[F.when(accepted, F.col(name)).alias(name) for name in TRAIN_RECORD.names],
-        F.when(~accepted, F.col("raw_line")).alias("raw_line"),
-        "reason",
-        F.when(~accepted, QUARANTINE).when(is_train, "train").otherwise("test").alias("outcome"),
-    )
+    return lines.select(*rows.columns, *layout.names, reason.alias("reason"))
 
 
 def write_checked_lines(checked: DataFrame, path: str) -> None:
