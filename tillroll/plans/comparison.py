@@ -12,6 +12,7 @@ from tillroll.models.examples import Classifier, as_examples, predicted_trip_typ
 from tillroll.models.features import FirstLineFeatures
 from tillroll.models.shares import CellShares, ClassShares
 from tillroll.operators.bounded import small_table
+from tillroll.operators.encoding import Vocabulary
 from tillroll.operators.metrics import score_summary
 from tillroll.operators.splits import with_holdout
 from tillroll.operators.visits import labelled_visits, starts_on_weekend
@@ -49,11 +50,16 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_share_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict for each test visit the class shares of train visits with its weekend flag and basket size."""
+    scored, classes = score_by_class_shares(spark, data_dir)
+    return scored.select("visit_id", "cell_visits", "probability", predicted_trip_type(classes))
+
+
+def score_by_class_shares(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Vocabulary]:
+    """The test visits as :func:`class_share_benchmark` scores them, and the trip types of the train visits."""
     cell = [starts_on_weekend(), F.count("*").alias("line_count")]
     train = labelled_visits(tables.read_train_lines(spark, data_dir), *cell)
     model = CellShares.fit(train, ["is_weekend", "line_count"])
-    scored = model.transform(tables.read_test_lines(spark, data_dir).groupBy("visit_id").agg(*cell))
-    return scored.select("visit_id", "cell_visits", "probability", predicted_trip_type(model.classes))
+    return model.transform(tables.read_test_lines(spark, data_dir).groupBy("visit_id").agg(*cell)), model.classes
 
 
 CLASS_SHARE_BENCHMARK_SQL = f"""
