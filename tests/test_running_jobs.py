@@ -7,7 +7,8 @@ from types import SimpleNamespace
 import pytest
 
 from tests.comparing import assert_matches_sql
-from tillroll import cli, workspace
+from tillroll import cli, files, workspace
+from tillroll.models.forest import Forest
 from tillroll.plans.maintenance import MERGE_LINE_DELIVERIES_SQL
 
 
@@ -18,6 +19,21 @@ def test_a_job_takes_its_paths_and_counts_from_the_command_line(spark, awkward_d
     assert len(list(tmp_path.glob("output/lines/changes/version=*"))) == 2
 
 
+def test_model_settings_come_from_the_command_line(spark, awkward_dir, forest_fits):
+    settings = ["--forest-trees", "3", "--forest-max-depth", "2", "--forest-seed", "7", "--forest-balanced"]
+    cli.main(["base_forest_trees", "--data-dir", awkward_dir, *settings])
+    assert [fit.forest for fit in forest_fits] == [Forest(trees=3, max_depth=2, seed=7, balanced=True)]
+
+
+def test_temporary_tables_go_and_leave_the_session_as_it_was(spark):
+    codec = spark.conf.get("spark.sql.parquet.compression.codec")
+    with workspace.temporary_tables(spark) as keep:
+        paths = keep(spark.range(3)).inputFiles()
+        assert all(files.exists(spark, path) for path in paths)
+    assert not any(files.exists(spark, path) for path in paths)
+    assert spark.conf.get("spark.sql.parquet.compression.codec") == codec
+
+
 def test_the_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

@@ -1,65 +1,83 @@
-"""The command line: one subcommand per job, with an option for each of its paths and counts."""
+"""The command line: one subcommand per job, with an option for each of its paths, counts and model settings."""
 
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from tillroll import plans, streaming
 from tillroll.session import build_session
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 _INPUT_PARAMETERS = (["spark", "data_dir"], ["spark", "csv_dir"])
-_OPTION_TYPES = {"str": str, "str | None": str, "int": int}
+_OPTION_KINDS = {
+    "str": {"type": str},
+    "str | None": {"type": str},
+    "int": {"type": int},
+    "float": {"type": float},
+    "bool": {"action": argparse.BooleanOptionalAction},
+    "tuple[int, ...]": {"type": lambda text: tuple(map(int, text.split(","))), "metavar": "N,N"},
+}
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``plans`` and ``streaming`` that turn a session and an input folder into a table."""
+def find_jobs() -> Jobs:
+    """The jobs of all modules in ``plans`` and ``streaming``."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                if function.__module__ == found.name and _is_job(function):
-                    jobs[name] = function
+            jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
 
 
+def jobs_in(module: ModuleType) -> Jobs:
+    """The module's own public functions that turn a session and an input folder into a table."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: each for name, each in functions if each.__module__ == module.__name__ and _is_job(each)}
+
+
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
     takes_a_folder = list(signature.parameters)[:2] in _INPUT_PARAMETERS
     return takes_a_folder and signature.return_annotation == "DataFrame" and not function.__name__.startswith("_")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs. Their docstrings are the help texts."""
-    parser = argparse.ArgumentParser(prog="tillroll", description="Receipt analytics and trip type models on Spark.")
+def build_parser(jobs: Jobs) -> argparse.ArgumentParser:
+    """The parser for ``jobs``. Their docstrings are the help texts.
+
+    A parameter that holds settings gets an option per field, such as ``--forest-trees``.
+    """
+    parser = argparse.ArgumentParser(prog="tillroll", description="Run a job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in sorted(find_jobs().items()):
+    for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         for parameter in inspect.signature(job).parameters.values():
-            if parameter.annotation in _OPTION_TYPES:
-                command.add_argument(
-                    "--" + parameter.name.replace("_", "-"),
-                    type=_OPTION_TYPES[parameter.annotation],
-                    required=parameter.default is parameter.empty,
-                    default=argparse.SUPPRESS,
-                )
+            _add_option(command, parameter.name, parameter.annotation, parameter.default)
+            for field in _settings_of(parameter):
+                _add_option(command, f"{parameter.name}_{field.name}", field.type, getattr(parameter.default, field.name))
         command.add_argument("--result", metavar="PATH", help="write the result to this new Parquet folder")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that ``arguments`` name."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    """Run the job that ``arguments`` name, by default one of :func:`find_jobs`."""
+    options = vars(build_parser(jobs or find_jobs()).parse_args(arguments))
     job, result_path = options.pop("job"), options.pop("result")
+    for parameter in inspect.signature(job).parameters.values():
+        names = {f"{parameter.name}_{field.name}": field.name for field in _settings_of(parameter)}
+        if changes := {field: options.pop(option) for option, field in names.items() if option in options}:
+            options[parameter.name] = dataclasses.replace(parameter.default, **changes)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
     result = job(build_session(), **options)
@@ -67,3 +85,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.write.parquet(result_path)
     else:
         result.show()
+
+
+def _settings_of(parameter: inspect.Parameter) -> tuple[dataclasses.Field, ...]:
+    return dataclasses.fields(parameter.default) if dataclasses.is_dataclass(parameter.default) else ()
+
+
+def _add_option(command: argparse.ArgumentParser, name: str, annotation: str, default: object) -> None:
+    if annotation in _OPTION_KINDS:
+        is_required = default is inspect.Parameter.empty
+        command.add_argument(
+            "--" + name.replace("_", "-"),
+            required=is_required,
+            default=argparse.SUPPRESS,
+            help=None if is_required or default is None else f"default: {default}",
+            **_OPTION_KINDS[annotation],
+        )
