@@ -39,11 +39,5 @@ def medium_texts(medium_dir) -> dict[int, str]:
     return _texts(medium_dir)
 
 
-@pytest.fixture(scope="session")
-def large_dir(medium_dir) -> str:
-    """Tables with 10,000 documents and 4,000 labels."""
-    return os.path.join(os.path.dirname(medium_dir), "sf0.1")
-
-
 def _texts(data_dir: str) -> dict[int, str]:
     return {row["doc_id"]: row["text"] for row in pq.read_table(f"{data_dir}/documents.parquet").to_pylist()}

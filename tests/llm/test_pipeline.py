@@ -42,7 +42,7 @@ def test_odd_rows_and_an_empty_table(spark, medium_dir, is_empty):
     long = " ".join(map(str, range(10_000, 70_000)))
     # The insults are made up for the test.
     rows = [(1, None), (2, ""), (3, text), (3, text), (None, text), (4, long), (5, "the idiot and the stupid moron")]
-    rows += [(6, with_word(text, "0", 150)), (7, text[:500]), (8, f"{text[:500]}the end"), (9, f"{prose(0, 3)} {item}")]
+    rows += [(6, with_word(text, "0", 150)), (7, text[:500]), (8, f"{text[600:1100]}the end"), (9, f"{prose(0, 3)} {item}")]
     expected = [
         [0, 1, 2, 3, 3, 4, 6, 7, 8, 9],
         [0, 1, 2, 3, 4, 7, 8, 9],

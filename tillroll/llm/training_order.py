@@ -10,21 +10,17 @@ from __future__ import annotations
 import hashlib
 import json
 import math
-import os
-import re
-import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll import files
+from tillroll import files, task_files
 from tillroll.functions.arrays import literal_array
 from tillroll.llm.kernels.bpe import BytePairCodec
 from tillroll.llm.kernels.feistel import permute
@@ -109,14 +105,13 @@ def write_training_order(
             shards = pieces.repartitionById(at_once, (F.floor(F.col("slot") / shard_sequences) - first).cast("int"))
             index = shards.mapInArrow(partial(_write_shard, layout, folder), _INDEX_SCHEMA)
             parts.append(store(index, files.join(folder, "index", f"first_shard={first}")))
-    _publish(files.join(folder, MANIFEST), json.dumps(asdict(layout), indent=2).encode())
+    task_files.publish(files.join(folder, MANIFEST), json.dumps(asdict(layout), indent=2).encode())
     return reduce(DataFrame.unionByName, parts)
 
 
 def read_layout(folder: str) -> ShardLayout:
     """The manifest of finished shards."""
-    system, path = _locate(f"{folder}/{MANIFEST}")
-    with system.open_input_stream(path) as manifest:
+    with task_files.open_file(f"{folder}/{MANIFEST}") as manifest:
         return ShardLayout(**json.load(manifest))
 
 
@@ -125,8 +120,7 @@ def read_sequences(folder: str, first_slot: int = 0) -> Iterator[np.ndarray]:
     layout = read_layout(folder)
     first_shard, skipped = divmod(min(first_slot, layout.sequences), layout.shard_sequences)
     for shard in range(first_shard, layout.shards):
-        system, path = _locate(shard_path(folder, shard))
-        with system.open_input_file(path) as file:
+        with task_files.open_file(shard_path(folder, shard)) as file:
             file.seek(skipped * layout.stride if shard == first_shard else 0)
             while sequence := file.read(layout.stride):
                 yield np.frombuffer(sequence, layout.dtype)
@@ -137,7 +131,7 @@ def shard_path(folder: str, shard: int) -> str:
     return f"{folder}/shard-{shard:08d}.bin"
 
 
-def _token_stream(docs: DataFrame, tokenize, keep: Keep) -> tuple[DataFrame, int]:
+def _token_stream(docs: DataFrame, tokenize: Callable, keep: Keep) -> tuple[DataFrame, int]:
     """Each document's ``tokens`` with their ``start`` in the stream, and the length of the stream.
 
     Tasks count within their own range of ids; only one total per range is gathered.
@@ -202,7 +196,7 @@ def _write_shard(layout: ShardLayout, folder: str, batches: Iterable[pa.RecordBa
         matrix[row, column : column + len(tokens)] = tokens
         filled[row] += len(tokens)
         doc_ids[row].append(doc_id)
-    _publish(shard_path(folder, shard), matrix.data)
+    task_files.publish(shard_path(folder, shard), matrix.data)
     yield pa.record_batch(
         {
             "slot": slots,
@@ -214,23 +208,3 @@ def _write_shard(layout: ShardLayout, folder: str, batches: Iterable[pa.RecordBa
             "sha256": [hashlib.sha256(sequence).hexdigest() for sequence in matrix],
         }
     )
-
-
-def _publish(uri: str, content: bytes | memoryview) -> None:
-    """Let a file appear whole or not at all. Every attempt of a task writes the same bytes, so any may win."""
-    system, path = _locate(uri)
-    folder, name = path.rsplit("/", 1)
-    draft = f"{folder}/.{name}.{uuid.uuid4().hex}"
-    system.create_dir(folder)
-    with system.open_output_stream(draft) as file:
-        file.write(content)
-    system.move(draft, path)
-
-
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a path as Hadoop spells it."""
-    if match := re.fullmatch(r"(\w+)://([^/]+)(/.*)", uri):
-        scheme, authority, path = match.groups()
-        system, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
-        return system, root.rstrip("/") + path
-    return fs.LocalFileSystem(), os.path.abspath(re.sub("^file:(//)?", "", uri))
