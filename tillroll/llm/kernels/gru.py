@@ -13,6 +13,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tillroll.llm.kernels.calibration import logistic
+
 Weights = dict[str, np.ndarray]
 
 
@@ -43,14 +45,6 @@ def initial_weights(features: int, hidden: int, rng: np.random.Generator) -> Wei
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
-def sigmoid(values: np.ndarray) -> np.ndarray:
-    """The logistic function, without overflow."""
-    result = np.tanh(values * 0.5)
-    result += 1
-    result *= 0.5
-    return result
-
-
 def forward(weights: Weights, inputs: np.ndarray, is_word: np.ndarray, for_training: bool = True) -> Trace:
     """Score the windows. Attention skips the steps where ``is_word`` is false, unless that is all of them."""
     steps, windows, _ = inputs.shape
@@ -61,7 +55,7 @@ def forward(weights: Weights, inputs: np.ndarray, is_word: np.ndarray, for_train
         fed = weights["input"] @ inputs[[step, -1 - step]].transpose(0, 2, 1)
         fed += weights["bias"]
         recalled = weights["recurrent"] @ states[step]
-        both = sigmoid(fed[:, : 2 * hidden] + recalled[:, : 2 * hidden])
+        both = logistic(fed[:, : 2 * hidden] + recalled[:, : 2 * hidden])
         update, reset, memory = both[:, :hidden], both[:, hidden:], recalled[:, 2 * hidden :]
         proposal = np.tanh(fed[:, 2 * hidden :] + reset * memory)
         np.add(proposal, update * (states[step] - proposal), out=states[step + 1])

@@ -1,8 +1,8 @@
 """Quality scores from compression.
 
 One Zstandard dictionary is built from good text and one from bad. A text resembles the side whose dictionary
-packs it tighter. The difference of the two sizes over their sum is turned into a probability by a logistic curve
-(Platt, 1999), fitted on documents that the measuring dictionaries have not seen.
+packs it tighter. The difference of the two sizes over their sum is turned into a probability by a logistic curve,
+fitted on documents that the measuring dictionaries have not seen.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
+from tillroll.llm.kernels.calibration import fit_logistic, logistic
 from tillroll.llm.kernels.ragged import offsets_of, ranges, row_sums
 from tillroll.llm.kernels.texts import Texts
 from tillroll.llm.rows import with_text_results
@@ -22,7 +23,6 @@ from tillroll.llm.samples import LabelledSample, labelled_sample
 
 _CALIBRATION_FOLDS = 3
 _PORTION_BYTES = 2**22
-_NEWTON_STEPS = 50
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,7 @@ class CompressionClassifier:
         for fold in range(_CALIBRATION_FOLDS):
             dictionaries = self._dictionaries(sample.texts.filter(folds != fold), sample.labels[folds != fold])
             margins[folds == fold] = self.margins(dictionaries, sample.texts.filter(folds == fold))
-        curve = _fit_logistic(margins, sample.labels, sample.weights)
+        curve = fit_logistic(margins, sample.labels, sample.weights)
         return QualityModel(self, self._dictionaries(sample.texts, sample.labels), *curve)
 
     def margins(self, dictionaries: Sequence[bytes], column: pa.Array) -> np.ndarray:
@@ -96,7 +96,7 @@ class QualityModel:
 
     def scores(self, column: pa.Array) -> np.ndarray:
         """The probability that each text is good."""
-        return _logistic(self.slope * self.settings.margins(self.dictionaries, column) + self.intercept)
+        return logistic(self.slope * self.settings.margins(self.dictionaries, column) + self.intercept)
 
 
 def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -106,25 +106,3 @@ def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     their text alone, so repeated rows and null ids need no care.
     """
     return with_text_results(docs, lambda texts: [model.scores(texts)], "quality_score double", _PORTION_BYTES)
-
-
-def _logistic(values: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(values / 2)) / 2
-
-
-def _fit_logistic(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """The most likely slope and intercept, by Newton's method. Softened targets keep them finite."""
-    bad, good = np.bincount(labels, minlength=2)
-    targets = np.where(labels == 1, (good + 1) / (good + 2), 1 / (bad + 2))
-    inputs = np.column_stack([margins, np.ones(len(margins))])
-
-    def loss(curve: np.ndarray) -> float:
-        return weights @ (np.logaddexp(0, inputs @ curve) - targets * (inputs @ curve))
-
-    curve = np.zeros(2)
-    for _ in range(_NEWTON_STEPS):
-        scores = _logistic(inputs @ curve)
-        curvature = inputs.T * (weights * scores * (1 - scores)) @ inputs + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (weights * (targets - scores)))
-        curve = min((curve + step / 2**halvings for halvings in range(12)), key=loss)
-    return float(curve[0]), float(curve[1])

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.kernels import gru
+from tillroll.llm.kernels.calibration import fit_logistic, logistic
 from tillroll.llm.kernels.ragged import offsets_of, owners, ranges, row_sums
 from tillroll.llm.kernels.texts import in_portions
 from tillroll.llm.kernels.windows import WordWindows
@@ -27,9 +28,9 @@ from tillroll.llm.samples import LabelledSample, labelled_sample
 _PORTION_BYTES = 2**22
 _WINDOWS_AT_ONCE = 384
 _WINDOWS_PER_DOCUMENT = 4
-_STEPS_BETWEEN_SCANS = 40
+_STEPS_BETWEEN_SCANS = 60
 _ADAM_DECAYS = (0.9, 0.99)
-_VECTOR_RATE_FACTOR = 3.0
+_VECTOR_RATE_FACTOR = 15.0
 
 # Among many rare features some lean by chance, so only what lies this far above chance counts.
 _STANDARD_ERRORS = 2.5
@@ -47,9 +48,9 @@ class ToxicityNetwork:
     stride: int = 80
     vector_size: int = 4
     hidden: int = 8
-    steps: int = 120
+    steps: int = 160
     batch_size: int = 32
-    learning_rate: float = 0.02
+    learning_rate: float = 0.03
     min_documents: int = 2
     sample_rows: int = 1500
     sample_bytes: int = 2**22
@@ -82,9 +83,12 @@ class ToxicityNetwork:
             bags[:, 0] = worst[docs]
             slopes = model.gradients(features, text.windows[bags], sample.labels[docs])
             optimizer.step(slopes, self.learning_rate * min(1, 2 - 2 * step / self.steps))
-        # The batches were half toxic; the labelled documents are not.
-        clean, toxic = (sample.weights[group].sum() for group in by_label)
-        model.weights["output_bias"] += np.log(toxic / clean)
+        # Training saw a few windows of each document and as many toxic ones as clean. Scoring won't.
+        worded = np.flatnonzero(counts)
+        logits = np.maximum.reduceat(model.window_logits(text), text.offsets[worded])
+        slope, intercept = fit_logistic(logits, sample.labels[worded], sample.weights[worded])
+        model.weights["output"] *= slope
+        model.weights["output_bias"] = slope * model.weights["output_bias"] + intercept
         return model
 
     def _initial_model(self, text: WordWindows, labels: np.ndarray, rng: np.random.Generator) -> ToxicityModel:
@@ -117,7 +121,7 @@ class ToxicityModel:
         if self.weights:
             text = WordWindows.cut(column, self.settings.window, self.settings.stride)
             worded = np.flatnonzero(np.diff(text.offsets))
-            scores[worded] = gru.sigmoid(np.maximum.reduceat(self.window_logits(text), text.offsets[worded]))
+            scores[worded] = logistic(np.maximum.reduceat(self.window_logits(text), text.offsets[worded]))
         return scores
 
     def features(self, text: WordWindows) -> dict[str, tuple[np.ndarray, np.ndarray]]:
@@ -149,7 +153,7 @@ class ToxicityModel:
         logits = self._run(vectors, bags.reshape(-1, self.settings.window)).logits
         windows = bags[np.arange(len(bags)), logits.reshape(len(bags), -1).argmax(axis=1)]
         trace = self._run(vectors, windows, for_training=True)
-        errors = ((gru.sigmoid(trace.logits) - labels) / len(labels)).astype(vectors.dtype)
+        errors = ((logistic(trace.logits) - labels) / len(labels)).astype(vectors.dtype)
         slopes, input_slopes = gru.backward(self.weights, trace, errors)
         word_slopes = np.array([np.bincount(windows.ravel(), each.ravel(), len(words)) for each in input_slopes.T])
         for (name, (entries, offsets)), part in zip(used.items(), np.split(word_slopes, len(used))):
