@@ -5,11 +5,13 @@ of a window is its shorter substring with the least hash (Roberts et al., Bioinf
 windows with the same anchor form a *phrase*. Equal windows have equal anchors. Hence
 
 1. phrases whose anchor is unique in the corpus hold no repeat, and their text is never shuffled;
-2. the other phrases are grouped by anchor, and each task indexes a few groups at a time;
-3. the matching statistics of an index mark the windows that also start earlier.
+2. the others form a dictionary, in which each different phrase stands at its earliest place, as in prefix-free
+   parsing (Boucher et al., WABI 2018);
+3. the dictionary is grouped by anchor, and each task indexes a few groups at a time;
+4. the matching statistics of an index mark the windows that also start earlier. Only unmarked ones stay.
 
-An anchor inside boilerplate would gather too much. Of its equal phrases only the earliest goes on, and is cut
-again with a longer anchor. At the latest when the anchor is the whole window, every group is small.
+An anchor inside boilerplate would gather too much. Its phrases are cut again with a longer anchor. At the latest
+when the anchor is the whole window, every group is small.
 """
 
 from __future__ import annotations
@@ -42,7 +44,7 @@ MAX_GROUP_BYTES = 2**20
 # The anchor's share of the window at each level of splitting.
 _ANCHOR_SHARES = (0.32, 0.8, 1.0)
 _PORTION_BYTES = 2**17
-_PHRASE_SCHEMA = "anchor bigint, doc_id bigint, start bigint, text binary, load bigint"
+_PHRASE_SCHEMA = "anchor bigint, doc_id bigint, start bigint, text binary"
 _FIRST_SCHEMA = "doc_id bigint, range bigint"
 
 
@@ -109,16 +111,16 @@ def _in_small_groups(phrases: DataFrame, length: int, longer_anchors: list[int],
     Equal windows are in the same table, and the first occurrence of every window is among them.
     """
     for anchor in chain(longer_anchors, repeat(length)):
-        phrases = keep(phrases)
+        earliest = phrases.groupBy("anchor", "text").agg(F.min(F.struct("doc_id", "start")).alias("origin"))
+        phrases = keep(earliest.select("anchor", "origin.*", "text", (F.octet_length("text") + 1).alias("load")))
         loads = phrases.groupBy("anchor").agg(F.sum("load").alias("load"))
         crowded = keep(loads.where(F.col("load") > MAX_GROUP_BYTES).select("anchor"))
         if crowded.isEmpty():
             yield phrases
             return
         yield phrases.join(crowded, "anchor", "left_anti")
-        origin = F.min(F.struct("doc_id", "start")).alias("origin")
-        earliest = phrases.join(crowded, "anchor", "left_semi").groupBy("text").agg(origin).select("origin.*", "text")
-        phrases = earliest.mapInArrow(partial(_cut_phrases, length, anchor), _PHRASE_SCHEMA)
+        passages = phrases.join(crowded, "anchor", "left_semi")
+        phrases = passages.mapInArrow(partial(_cut_phrases, length, anchor), _PHRASE_SCHEMA)
 
 
 def _suspect_passages(length: int, docs: pa.RecordBatch) -> pa.RecordBatch:
@@ -140,16 +142,9 @@ def _cut_phrases(length: int, anchor: int, batches: Iterable[pa.RecordBatch]) ->
             texts = Texts.of(column)
             rows, anchors, packed = find_phrases(length, anchor, column)
             starts, windows = unpack(packed)
-            phrases = texts.excerpts(texts.offsets[rows] + starts, windows + length - 1)
-            yield pa.record_batch(
-                {
-                    "anchor": anchors.view(np.int64),
-                    "doc_id": doc_ids[first + rows],
-                    "start": origins[first + rows] + starts,
-                    "text": phrases.to_arrow(),
-                    "load": phrases.lengths + 1,
-                }
-            )
+            phrases = texts.excerpts(texts.offsets[rows] + starts, windows + length - 1).to_arrow()
+            columns = [anchors.view(np.int64), doc_ids[first + rows], origins[first + rows] + starts, phrases]
+            yield pa.record_batch(columns, ["anchor", "doc_id", "start", "text"])
 
 
 def _first_windows(length: int, phrases: pa.RecordBatch) -> pa.RecordBatch:
