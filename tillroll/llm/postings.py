@@ -13,16 +13,18 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.kernels.hashing import mix
 from tillroll.llm.kernels.ragged import run_offsets, to_lists
-from tillroll.llm.kernels.texts import Texts, in_portions
+from tillroll.llm.kernels.texts import in_portions
 from tillroll.llm.rows import shuffle_partitions
 
 # Gives the row, the key and the value of every posting in a portion of texts.
@@ -46,7 +48,7 @@ def shared_postings(docs: DataFrame, extract: Extractor, bytes_per_posting: floa
     """For each document that has any, the postings whose key occurs at least twice in ``docs``.
 
     ``docs`` has a unique ``doc_id`` and ``text``; ``bytes_per_posting`` is a guess that sizes the shards. The
-    result has ``doc_id`` and the parallel arrays ``keys``, ``values`` and ``counts``, in no particular order.
+    result has ``doc_id`` and the parallel arrays ``keys`` (scrambled), ``values`` and ``counts``, in no order.
     """
     expected = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / bytes_per_posting
     shards = max(shuffle_partitions(docs.sparkSession), math.ceil(expected / SHARD_POSTINGS))
@@ -88,7 +90,7 @@ def _extract_all(extract: Extractor, batches: Iterable[pa.RecordBatch]) -> Itera
         doc_ids = batch["doc_id"].to_numpy()
         for first, texts in in_portions(batch["text"], _PORTION_BYTES):
             rows, keys, values = extract(texts)
-            pending.append(np.column_stack([doc_ids[first + rows], keys.view(np.int64), values]))
+            pending.append(np.column_stack([doc_ids[first + rows], mix(keys).view(np.int64), values]))
             size += len(rows)
             if size >= SHARD_POSTINGS // 2:
                 postings, pending, size = np.concatenate(pending), [], 0
@@ -101,8 +103,10 @@ def _send_to_keys(
     extract: Extractor, hot_keys: pd.Index, shards: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for postings in _extract_all(extract, batches):
+        address = postings[:, _KEY].astype(np.uint64)
         is_hot = hot_keys.get_indexer(postings[:, _KEY]) >= 0
-        yield _parcels(postings, postings[:, _KEY] + is_hot * postings[:, _DOC], shards)
+        address[is_hot] = mix(postings[is_hot, _DOC])
+        yield _parcels(postings, address, shards)
 
 
 def _send_to_documents(hot_keys: pd.Index, shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +115,7 @@ def _send_to_documents(hot_keys: pd.Index, shards: int, batches: Iterable[pa.Rec
     counts = np.append(sizes[sizes > 1], 1)[pd.Index(keys[sizes > 1]).get_indexer(postings[:, _KEY])]
     counts[hot_keys.get_indexer(postings[:, _KEY]) >= 0] = UNCOUNTED
     shared = np.column_stack([postings[counts != 1], counts[counts != 1]])
-    yield _parcels(shared, shared[:, _DOC], shards)
+    yield _parcels(shared, mix(shared[:, _DOC]), shards)
 
 
 def _gather_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,14 +127,28 @@ def _gather_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _parcels(postings: np.ndarray, address: np.ndarray, shards: int) -> pa.RecordBatch:
-    """One row for each shard, holding the postings whose ``address`` hashes to it."""
-    targets = ((mix(address) >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
+    """One row for each shard, holding the postings whose evenly spread ``address`` lies in its range.
+
+    A parcel lists the first byte of all its postings, then the second and so on. Laid out like that, ids, values
+    and the leading bits of the keys compress to next to nothing.
+    """
+    targets = ((address >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
     order = np.argsort(targets, kind="stable")
     offsets = run_offsets(targets[order])
-    parcels = Texts(postings.take(order, axis=0).view(np.uint8).ravel(), offsets * 8 * postings.shape[1])
-    return pa.record_batch([targets[order[offsets[:-1]]].astype(np.int32), parcels.to_arrow()], ["shard", "postings"])
+    compressor = zstandard.ZstdCompressor(level=1)
+    parts = (postings.take(order[start:stop], axis=0) for start, stop in pairwise(offsets))
+    parcels = pa.array([compressor.compress(part.view(np.uint8).T.tobytes()) for part in parts], pa.binary())
+    return pa.record_batch([targets[order[offsets[:-1]]].astype(np.int32), parcels], ["shard", "postings"])
 
 
 def _open_parcels(batches: Iterable[pa.RecordBatch], width: int) -> np.ndarray:
-    data = [Texts.of(batch["postings"]).data for batch in batches]
-    return np.concatenate([np.empty(0, np.uint8), *data]).view(np.int64).reshape(-1, width)
+    decompressor = zstandard.ZstdDecompressor()
+    planes = [
+        np.frombuffer(decompressor.decompress(parcel), np.uint8).reshape(8 * width, -1).T
+        for batch in batches
+        for parcel in batch["postings"].to_pylist()
+    ]
+    postings = np.empty((sum(map(len, planes)), width), np.int64)
+    if planes:
+        np.concatenate(planes, out=postings.view(np.uint8))
+    return postings
