@@ -5,7 +5,7 @@ Weights make boilerplate count for little and rare wording for much. The steps:
 1. Count in how many documents each shingle occurs, over the whole corpus.
 2. Merge the shingles that a document alone has into one member. No similarity changes by that, and a document
    that is mostly its own is seen to have no partner.
-3. Sketch one of every set of exact copies by consistent weighted sampling, and bucket the sketches by bands.
+3. Sketch the others by consistent weighted sampling, and bucket one of every set of exact copies by bands.
 4. Compute exact similarities within each bucket. Members of a large bucket first meet its leader and their own
    block; only those that this leaves outside the leader's class go on to meet all the others.
 5. Join the links into classes.
@@ -20,7 +20,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components, local_roots
@@ -49,11 +49,11 @@ BLOCK_LOAD = 128
 _SHINGLES_PER_LOAD = 1024
 
 _LOAD_AT_ONCE = 16
-_SHINGLES_AT_ONCE = 2**14
+_SHINGLES_AT_ONCE = 2**15
 _BYTES_PER_WORD = 7
 # Sums of weights are rounded, and a pair exactly at the threshold must still pass.
 _ROUNDING = 1e-12
-_VECTOR_SCHEMA = "id bigint, keys array<bigint>, weights array<double>"
+_VECTOR_SCHEMA = "id bigint, keys array<bigint>, weights array<double>, buckets array<bigint>, load bigint"
 
 
 @dataclass(frozen=True)
@@ -106,11 +106,10 @@ def find_duplicates(docs: DataFrame, settings: WeightedMinHash = WeightedMinHash
     texts = identified(docs, "doc_id", valid_text())
     with temporary_tables(docs.sparkSession) as keep:
         postings = keep(shared_postings(texts, partial(count_shingles, settings.shingle_words), _BYTES_PER_WORD))
-        weigh = partial(_weigh, settings.threshold, texts.count(), count_hot_keys(postings))
-        originals, copies = collapse_copies(keep(postings.mapInArrow(weigh, _VECTOR_SCHEMA)), ["keys", "weights"], keep)
-        load = F.ceil(F.size("keys") / _SHINGLES_PER_LOAD)
-        vectors = keep(originals.withColumns({"buckets": _band_buckets(settings), "load": load}))
-        roots = _link(vectors, settings.threshold, keep).withColumnRenamed("id", "original")
+        sketch = partial(_sketch, settings, texts.count(), count_hot_keys(postings))
+        vectors = keep(postings.mapInArrow(sketch, _VECTOR_SCHEMA))
+        originals, copies = collapse_copies(vectors, ["keys", "weights"], keep)
+        roots = _link(originals, vectors, settings.threshold, keep).withColumnRenamed("id", "original")
         classes = copies.join(roots, "original", "left").select("id", F.coalesce("root", "original").alias("class_id"))
         return materialize(classes.where(F.col("id") != F.col("class_id")).withColumnRenamed("id", "doc_id"))
 
@@ -134,62 +133,67 @@ def count_shingles(size: int, column: pa.Array) -> tuple[np.ndarray, np.ndarray,
     return rows[runs[:-1]], keys[runs[:-1]], pack(totals[rows[runs[:-1]]], np.diff(runs))
 
 
-def _weigh(
-    threshold: float, documents: int, hot_counts: pd.Series, batches: Iterable[pa.RecordBatch]
+def _sketch(
+    settings: WeightedMinHash, documents: int, hot_counts: pd.Series, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The weighted set, sorted by key, of each document that shares enough weight to have a partner."""
+    """Turn shared postings into weighted sets, each with the bucket of every band of its sketch."""
+    count = settings.bands * settings.samples_per_band
+    for batch in batches:
+        for start, stop in portions(from_lists(batch["keys"])[1], _SHINGLES_AT_ONCE):
+            ids, keys, weights, offsets = _weighted_sets(batch[start:stop], settings.threshold, documents, hot_counts)
+            if len(ids):
+                samples = mix(pack(np.arange(count), consistent_samples(keys, weights, offsets, count, settings.seed)))
+                buckets = samples.reshape(-1, settings.samples_per_band).sum(axis=1).view(np.int64)
+                yield pa.record_batch(
+                    {
+                        "id": ids,
+                        "keys": to_lists(keys, offsets),
+                        "weights": to_lists(weights, offsets),
+                        "buckets": to_lists(buckets, np.arange(len(ids) + 1) * settings.bands),
+                        "load": -(-np.diff(offsets) // _SHINGLES_PER_LOAD),
+                    }
+                )
+
+
+def _weighted_sets(
+    postings: pa.RecordBatch, threshold: float, documents: int, hot_counts: pd.Series
+) -> tuple[np.ndarray, ...]:
+    """The ids, sorted keys, weights and offsets of the documents that share enough weight to have a partner."""
 
     def rarity(frequency: np.ndarray | int) -> np.ndarray:
         return 1 + np.log((1 + documents) / (1 + frequency))
 
-    for batch in batches:
-        for start, stop in portions(from_lists(batch["keys"])[1], 16 * _SHINGLES_AT_ONCE):
-            part = batch[start:stop]
-            ids, (keys, offsets) = part["doc_id"].to_numpy(), from_lists(part["keys"])
-            totals, repeats = unpack(from_lists(part["values"])[0])
-            frequency = from_lists(part["counts"])[0].copy()
-            frequency[frequency == UNCOUNTED] = hot_counts.loc[keys[frequency == UNCOUNTED]]
-            weights = repeats * rarity(frequency)
-            shared, own = row_sums(weights, offsets), (totals[offsets[:-1]] - row_sums(repeats, offsets)) * rarity(1)
-            has_chance = shared / (shared + own) >= threshold - _ROUNDING
-
-            rows = np.append(owners(np.diff(offsets)), np.arange(len(ids)))
-            keys, weights = np.append(keys, mix(ids).view(np.int64)), np.append(weights, own)
-            wanted = np.flatnonzero(has_chance[rows] & (weights > 0))
-            wanted = wanted[np.lexsort([keys[wanted], rows[wanted]])]
-            lists = [to_lists(values[wanted], run_offsets(rows[wanted])) for values in (keys, weights)]
-            yield pa.record_batch([ids[has_chance], *lists], ["id", "keys", "weights"])
-
-
-def _band_buckets(settings: WeightedMinHash) -> Column:
-    count = settings.bands * settings.samples_per_band
-
-    @F.arrow_udf("array<bigint>")
-    def buckets(keys: pa.Array, weights: pa.Array) -> pa.Array:
-        sketches = []
-        for start, stop in portions(from_lists(keys)[1], _SHINGLES_AT_ONCE):
-            members = from_lists(keys[start:stop])[0]
-            sketches.append(consistent_samples(members, *from_lists(weights[start:stop]), count, settings.seed))
-        numbered = mix(pack(np.arange(count), np.concatenate(sketches)))
-        bands = numbered.reshape(-1, settings.samples_per_band).sum(axis=1).view(np.int64)
-        return to_lists(bands, np.arange(len(keys) + 1) * settings.bands)
+    ids, (keys, offsets) = postings["doc_id"].to_numpy(), from_lists(postings["keys"])
+    totals, repeats = unpack(from_lists(postings["values"])[0])
+    frequency = from_lists(postings["counts"])[0].copy()
+    frequency[frequency == UNCOUNTED] = hot_counts.loc[keys[frequency == UNCOUNTED]]
+    weights = repeats * rarity(frequency)
+    shared, own = row_sums(weights, offsets), (totals[offsets[:-1]] - row_sums(repeats, offsets)) * rarity(1)
+    has_chance = shared / (shared + own) >= threshold - _ROUNDING
 
-    return buckets("keys", "weights")
+    rows = np.append(owners(np.diff(offsets)), np.arange(len(ids)))
+    keys, weights = np.append(keys, mix(ids).view(np.int64)), np.append(weights, own)
+    wanted = np.flatnonzero(has_chance[rows] & (weights > 0))
+    wanted = wanted[np.argsort(keys[wanted])]
+    wanted = wanted[np.argsort(rows[wanted].astype(np.min_scalar_type(len(ids))), kind="stable")]
+    return ids[has_chance], keys[wanted], weights[wanted], run_offsets(rows[wanted])
 
 
-def _link(vectors: DataFrame, threshold: float, keep: Keep) -> DataFrame:
-    """The classes, as ``id`` and ``root``, that comparing all members of every bucket would give."""
+def _link(originals: DataFrame, vectors: DataFrame, threshold: float, keep: Keep) -> DataFrame:
+    """The classes of ``originals``, as ``id`` and ``root``, that comparing all members of every bucket would give."""
+    sets = vectors.drop("buckets")
 
     def links_within(tiles: DataFrame) -> DataFrame:
-        filled = tiles.select("tile", "id").join(vectors.select("id", "keys", "weights", "load"), "id")
-        return keep(map_groups(filled, "tile", partial(_compare, threshold), "id bigint, root bigint", _LOAD_AT_ONCE))
+        compare = partial(_compare, threshold)
+        return keep(map_groups(tiles.join(sets, "id"), "tile", compare, "id bigint, root bigint", _LOAD_AT_ONCE))
 
-    members = keep(shared_buckets(vectors.select("id", "load", F.explode("buckets").alias("bucket")), keep))
+    entries = keep(originals.select("id", "load", "buckets")).select("id", "load", F.explode("buckets").alias("bucket"))
+    members = keep(shared_buckets(entries, keep))
     blocks = block_count(F.col("total_load"), BLOCK_LOAD)
     # The small buckets of one leader overlap widely, so they share a tile.
     tile = F.xxhash64("leader", F.when(blocks > 1, F.col("bucket")), block_of_id(blocks)).alias("tile")
     with_leader = members.select(tile, F.explode(F.array("id", "leader")).alias("id")).distinct()
-    roots = connected_components(links_within(with_leader), keep)
+    roots = connected_components(links_within(with_leader.hint("shuffle_hash")), keep)
 
     large = members.where(blocks > 1).join(roots, "id", "left").withColumn("class_id", F.coalesce("root", "id"))
     large = large.drop("root").join(roots.withColumnRenamed("id", "leader"), "leader", "left")
@@ -202,7 +206,7 @@ def _link(vectors: DataFrame, threshold: float, keep: Keep) -> DataFrame:
     inner = block_count(F.col("total_load") - F.col("outside_load"), BLOCK_LOAD)
     block = F.when(F.col("is_outside"), block_of_id(outer)).otherwise(outer + block_of_id(inner))
     partners = F.when(F.col("is_outside"), outer + inner).otherwise(outer)
-    more = links_within(in_tiles(large.join(outside_loads, "bucket"), block, partners))
+    more = links_within(keep(in_tiles(large.join(outside_loads, "bucket"), block, partners).select("tile", "id")))
     return connected_components(roots.unionByName(more), keep)
 
 
