@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import inspect
 import math
 from dataclasses import replace
 from itertools import accumulate
 
 from tests import scoring
+from tillroll.cli import find_jobs
 from tillroll.models.forest import Forest
 from tillroll.models.search import BOUNDS, ForestSearch
 from tillroll.plans import labels, tuning
 from tillroll.plans.steps import models
 
 SHORT = ForestSearch(bounds=((4, 12), (2, 5), (1, 10), (1, 10)), random_trials=2, guided_trials=2)
+NARROW = replace(tuning.FULL_SEARCH, bounds=((10, 20), (8, 11), (1, 5), (1, 10)))
 
 
 def test_guided_trials_close_in_on_an_optimum_within_the_bounds():
@@ -31,17 +34,25 @@ def test_proposals_are_rounded_down_and_raised_to_usable_values():
     assert ForestSearch(seed=4).forest([10.9, 499.9, 1.7, 1.0]) == Forest(10, 499, 2, 2, seed=4)
 
 
-def test_the_full_search_fits_every_trial_afresh_and_its_views_fit_nothing(spark, medium_dir, tmp_path, forest_fits):
+def test_the_jobs_search_the_whole_space_in_twenty_trials():
+    assert tuning.FULL_SEARCH == ForestSearch(((10, 500), (10, 500), (1, 10), (1, 10)), 5, 15, seed=0)
+    for job in find_jobs().values():
+        if search := inspect.signature(job).parameters.get("search"):
+            assert search.default == tuning.FULL_SEARCH
+
+
+@pytest.mark.parametrize("search", [NARROW, pytest.param(tuning.FULL_SEARCH, marks=pytest.mark.slow)])
+def test_every_trial_is_fitted_afresh_and_the_views_fit_nothing(spark, medium_dir, tmp_path, forest_fits, search):
     output, shares = str(tmp_path), scoring.class_shares(medium_dir)
-    predictions = tuning.tuned_forest_predictions(spark, medium_dir, output).collect()
-    trials = sorted(tuning.forest_parameter_search(spark, medium_dir, output).collect())
+    predictions = tuning.tuned_forest_predictions(spark, medium_dir, output, search).collect()
+    trials = sorted(tuning.forest_parameter_search(spark, medium_dir, output, search).collect())
     best = max(trials, key=lambda row: row.score)
     assert [row.phase for row in trials] == ["random"] * 5 + ["guided"] * 15
     assert best.score >= 3 * max(shares.values())
     scoring.assert_learned_the_groups(predictions, medium_dir, lambda visit: visit["department"])
 
     def view(job):
-        return sorted(job(spark, medium_dir, output).collect())
+        return sorted(job(spark, medium_dir, output, search).collect())
 
     records = accumulate((row.score for row in trials), max)
     assert view(models.search_trials) == [(*row, record) for row, record in zip(trials, records)]
