@@ -13,7 +13,7 @@ from tillroll.llm.kernels.hashing import ngram_slots, string_hashes
 from tillroll.llm.kernels.ragged import offsets_of, owners, pack, ranges, run_offsets, unpack
 from tillroll.llm.kernels.texts import split_words
 
-NGRAM_ORDERS = (6, 8)
+NGRAM_ORDERS = (4, 6, 8)
 
 _KEY_BITS = 62
 
