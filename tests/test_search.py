@@ -7,6 +7,8 @@ import math
 from dataclasses import replace
 from itertools import accumulate
 
+import pytest
+
 from tests import scoring
 from tillroll.cli import find_jobs
 from tillroll.models.forest import Forest
