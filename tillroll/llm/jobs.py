@@ -41,7 +41,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str, search: LeakSearch = Lea
     """Tell for every document which benchmark items it holds, and at what edit distance."""
     docs = tables.read_documents(spark, data_dir)
     leaks = find_leaks(docs, tables.read_benchmark(spark, data_dir), search)
-    listed = leaks.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("item_id", "edit_distance"))).alias("leaks"))
+    leak = F.struct("item_id", "edit_distance")
+    listed = leaks.groupBy("doc_id").agg(F.sort_array(F.collect_set(leak)).alias("leaks"))
     found = F.coalesce("leaks", F.array()).alias("leaks")
     per_document = docs.select("doc_id").join(listed, "doc_id", "left")
     return per_document.select("doc_id", (F.size(found) > 0).alias("contaminated"), found)

@@ -55,7 +55,8 @@ class RunLengthIndex:
         is_start = np.zeros(-(-len(data) // 64) * 64, bool)
         is_start[first_rows] = True
         bits = np.packbits(is_start, bitorder="little").view("<u8")
-        return cls(data, terminators, bits, offsets_of(np.bitwise_count(bits)), first_rows, first_targets, samples_above)
+        earlier_runs = offsets_of(np.bitwise_count(bits))
+        return cls(data, terminators, bits, earlier_runs, first_rows, first_targets, samples_above)
 
     @property
     def lengths(self) -> np.ndarray:
