@@ -65,7 +65,8 @@ def build_parser(jobs: Jobs) -> argparse.ArgumentParser:
         for parameter in inspect.signature(job).parameters.values():
             _add_option(command, parameter.name, parameter.annotation, parameter.default)
             for field in _settings_of(parameter):
-                _add_option(command, f"{parameter.name}_{field.name}", field.type, getattr(parameter.default, field.name))
+                default = getattr(parameter.default, field.name)
+                _add_option(command, f"{parameter.name}_{field.name}", field.type, default)
         command.add_argument("--result", metavar="PATH", help="write the result to this new Parquet folder")
     return parser
 

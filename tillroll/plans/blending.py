@@ -56,7 +56,8 @@ def _side_by_side(rows: DataFrame, models: Vocabulary, class_count: int) -> Data
         F.min(F.when(label.between(0, class_count - 1), label)).alias("true_label"),
     )
     even = literal_array([1 / class_count] * class_count, "double")
-    vectors = F.transform(literal_array(range(len(models)), "int"), lambda model: F.coalesce(F.col("usable")[model], even))
+    positions = literal_array(range(len(models)), "int")
+    vectors = F.transform(positions, lambda model: F.coalesce(F.col("usable")[model], even))
     hits = F.transform("vectors", lambda vector: F.greatest(F.get(vector, label), F.lit(MIN_PROBABILITY)))
     described = visits.select("visit_id", F.size("usable").alias("usable_models"), label, vectors.alias("vectors"))
     return described.withColumn("hits", hits)

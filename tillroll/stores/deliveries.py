@@ -126,7 +126,8 @@ class VisitFeatureStore:
         marked = frequencies.attach(lines.join(F.broadcast(touched), "visit_id", "left")).where("touched OR shift != 0")
         felt = F.max("touched").alias("touched"), F.sum("shift").alias("shift")
         visits = materialize(marked.groupBy("visit_id").agg(*base_aggregates(marked), _frequency_sum(), *felt))
-        rebuilt = touched.join(visits.where("touched"), "visit_id", "left").withColumn("deleted", F.isnull("line_count"))
+        rebuilt = touched.join(visits.where("touched"), "visit_id", "left")
+        rebuilt = rebuilt.withColumn("deleted", F.isnull("line_count"))
 
         shifts = visits.where("touched IS NULL AND shift != 0").select("visit_id", "shift")
         total = F.col("fineline_freq_sum") + F.col("shift")

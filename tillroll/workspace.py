@@ -49,7 +49,8 @@ def output_folder(spark: SparkSession, job: str, output_dir: str | None) -> str:
 
 def progress_folder(spark: SparkSession, name: str, output_dir: str | None) -> str:
     """Where work that later jobs can build on is stored: in ``output_dir``, or else once per application."""
-    return files.join(output_dir or files.join(shared_folder(spark), "tillroll", spark.sparkContext.applicationId), name)
+    folder = output_dir or files.join(shared_folder(spark), "tillroll", spark.sparkContext.applicationId)
+    return files.join(folder, name)
 
 
 def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
