@@ -15,9 +15,11 @@ from tests.handmade import AWKWARD_TABLES, write_tables
 from tillroll.models.basket_classifier import BasketClassifier
 from tillroll.models.forest import Forest
 from tillroll.operators import joins
+from tillroll.operators.bounded import small_table
 from tillroll.plans.ingest import CSV_QUARANTINE_SQL, INGEST_RECEIPT_CSV_SQL
 from tillroll.plans.maintenance import merge_line_deliveries
 from tillroll.sources import receipts, tables
+from tillroll.stores.ledger import Ledger
 from tillroll.stores.stages import Journal
 from tillroll.streaming import ingest, monitoring, visits
 
@@ -50,6 +52,21 @@ def test_a_crash_between_writing_a_batch_and_committing_it(spark, awkward_dir, t
     assert committed_batches(tmp_path) == 4
 
 
+def test_a_ledger_finds_related_batches_and_outlasts_repeats_and_compaction(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path), "name", "string", ["n"], compact_every=2)
+
+    def sums(names: str):
+        return small_table(spark, [(name, 1) for name in names], "name string, n bigint")
+
+    for batch, names in [(0, "ab"), (1, "bc"), (1, "bc"), (2, ""), (3, "a"), (4, "c"), (4, "c")]:
+        ledger.add(batch, sums(names))
+    assert sorted(ledger.totals().collect()) == [("a", 2), ("b", 2), ("c", 2)]
+    assert ledger.earlier_batches(5, sums("az")) == [0, 3]
+    assert ledger.earlier_batches(4, sums("c")) == [1]
+    assert ledger.earlier_batches(5, sums("z")) == []
+    assert all("snapshots/version=3" in path or "changes/version=4" in path for path in ledger.totals().inputFiles())
+
+
 def test_streamed_lines_equal_those_of_the_batch_ingest(spark, small_dir, tmp_path):
     ingest.stream_csv_ingest(spark, small_dir, str(tmp_path), batches=5)
     stored = ingest.ReceiptLoader(spark, str(tmp_path)).lines()

@@ -10,13 +10,13 @@ from tillroll import files
 from tillroll.operators.joins import unseen_rows
 from tillroll.plans.ingest import CHECKED_LINES
 from tillroll.sources import receipts
+from tillroll.stores.ledger import Ledger
 from tillroll.stores.stages import Journal
 from tillroll.streaming.replay import REPLAY_BATCHES, replay
 from tillroll.streaming.sinks import start_batches
 from tillroll.workspace import output_folder
 
 _MEASURES = ("accepted_lines", "rejected_lines", "net_units", "missing_upc_lines")
-_LEDGER_SCHEMA = "file_name string, " + ", ".join(f"{name} bigint" for name in _MEASURES)
 
 
 class ReceiptLoader:
@@ -30,7 +30,7 @@ class ReceiptLoader:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = folder
         self._lines = Journal(spark, files.join(folder, "lines"), "batch", receipts.CHECKED_LINES.toDDL())
-        self._ledger = Journal(spark, files.join(folder, "ledger"), "batch", _LEDGER_SCHEMA)
+        self._ledger = Ledger(spark, files.join(folder, "ledger"), "file_name", "string", _MEASURES)
 
     def start(self, raw_lines: DataFrame) -> StreamingQuery:
         """Begin or resume loading a stream of raw lines."""
@@ -39,7 +39,7 @@ class ReceiptLoader:
     def load_batch(self, raw: DataFrame, batch: int) -> None:
         """Store the lines that no earlier batch had. Doing a batch again replaces its output."""
         file_names = raw.select("file_name").distinct()
-        related = self._earlier_batches_with(file_names, batch)
+        related = self._ledger.earlier_batches(batch, file_names)
         fresh = unseen_rows(raw, self._lines.read(related), receipts.POSITION)
         self._lines.write(batch, receipts.check_lines(fresh), folder_per=["outcome"])
 
@@ -52,7 +52,7 @@ class ReceiptLoader:
             F.coalesce(F.sum("scan_count"), F.lit(0)).alias("net_units"),
             F.count_if(accepted & F.isnull("upc")).alias("missing_upc_lines"),
         )
-        self._ledger.write(batch, entries)
+        self._ledger.add(batch, entries)
 
     def lines(self) -> DataFrame:
         """All checked lines so far, for ``receipts.accepted_lines`` and ``receipts.rejected_lines``."""
@@ -60,14 +60,7 @@ class ReceiptLoader:
 
     def ledger(self) -> DataFrame:
         """What has been written for each file."""
-        return self._ledger.read().groupBy("file_name").agg(*[F.sum(name).alias(name) for name in _MEASURES])
-
-    def _earlier_batches_with(self, file_names: DataFrame, batch: int) -> list[int]:
-        earlier = [number for number in self._ledger.numbers() if number < batch]
-        if not earlier:
-            return []
-        related = self._ledger.read(earlier).join(file_names, "file_name", "left_semi")
-        return related.agg(F.collect_set("batch")).first()[0]
+        return self._ledger.totals()
 
 
 def stream_csv_ingest(

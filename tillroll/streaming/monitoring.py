@@ -12,6 +12,7 @@ from tillroll.operators.joins import unseen_rows
 from tillroll.operators.profiling import category_distribution
 from tillroll.plans.exploration import CHART_CODES
 from tillroll.stores.keyed_table import KeyedTable
+from tillroll.stores.ledger import Ledger
 from tillroll.stores.stages import Journal
 from tillroll.streaming.replay import REPLAY_BATCHES, replay
 from tillroll.streaming.sinks import start_batches, start_upserts
@@ -22,7 +23,6 @@ COUNTED_COLUMNS = ("trip_type", "weekday", "department", "fineline", "scan_count
 _FINDINGS = ("withdrawals", "missing_upc", "missing_department", "return_lines")
 _DAY_COUNTS = ("message_count", *_FINDINGS)
 _MESSAGES_SCHEMA = "sent_date date, delivery_id bigint, " + ", ".join(f"{name} boolean" for name in _FINDINGS)
-_DAYS_SCHEMA = "sent_date date, " + ", ".join(f"{name} bigint" for name in _DAY_COUNTS)
 
 
 class CategoryCounter:
@@ -61,14 +61,14 @@ GROUP BY ALL
 class DeliveryMonitor:
     """Keeps message counts per day of sending in ``days`` under ``folder``.
 
-    Each message counts once, however late it or its copy comes. The ids seen so far are stored in
-    order of the day they were sent, which copies share, so a batch reads only the days it spans.
+    Each message counts once, however late it or its copy comes. Copies share the day they were sent,
+    so a batch opens only the earlier batches that had one of its days, and reads only the days it spans.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = folder
         self._seen = Journal(spark, files.join(folder, "messages"), "batch", _MESSAGES_SCHEMA)
-        self.days = KeyedTable(spark, files.join(folder, "days"), _DAYS_SCHEMA, ["sent_date"], buckets=1)
+        self._days = Ledger(spark, files.join(folder, "days"), "sent_date", "date", _DAY_COUNTS)
 
     def start(self, messages: DataFrame) -> StreamingQuery:
         """Begin or resume watching a stream of deliveries."""
@@ -85,15 +85,17 @@ class DeliveryMonitor:
             (stays & F.isnull("department")).alias("missing_department"),
             (stays & is_return(F.col("scan_count"))).alias("return_lines"),
         )
-        earlier = self._seen.read([number for number in self._seen.numbers() if number < batch])
+        earlier = self._seen.read(self._days.earlier_batches(batch, flagged))
         first_day, last_day = flagged.agg(F.min("sent_date"), F.max("sent_date")).first()
         fresh = unseen_rows(flagged, earlier.where(F.col("sent_date").between(first_day, last_day)), ["delivery_id"])
         self._seen.write(batch, fresh.sortWithinPartitions("sent_date"))
 
         counts = [F.count("*").alias("message_count"), *[F.count_if(name).alias(name) for name in _FINDINGS]]
-        added = self._seen.read([batch]).groupBy("sent_date").agg(*counts)
-        totals = added.unionByName(self.days.read(batch - 1)).groupBy("sent_date")
-        self.days.replace(batch, totals.agg(*[F.sum(name).alias(name) for name in _DAY_COUNTS]))
+        self._days.add(batch, self._seen.read([batch]).groupBy("sent_date").agg(*counts))
+
+    def days(self) -> DataFrame:
+        """The counts of each day so far."""
+        return self._days.totals()
 
 
 def stream_delivery_quality(
@@ -103,7 +105,7 @@ def stream_delivery_quality(
     folder = output_folder(spark, "stream_delivery_quality", output_dir)
     monitor = DeliveryMonitor(spark, folder)
     replay(spark, data_dir, "line_deliveries", monitor.start, folder, batches)
-    return monitor.days.read()
+    return monitor.days()
 
 
 STREAM_DELIVERY_QUALITY_SQL = """
