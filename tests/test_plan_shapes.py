@@ -28,6 +28,12 @@ ROW_WISE_JOBS = [
     evaluation.prediction_validation,
     evaluation.model_head_to_head,
 ]
+HASHED_REPORTS = [
+    trips.weekday_trip_mix,
+    audits.department_difference,
+    evaluation.prediction_validation,
+    evaluation.class_bias_report,
+]
 
 
 def plan_of(df) -> str:
@@ -73,6 +79,15 @@ def test_first_departments_are_found_without_sorting_lines(spark, small_dir, rol
     assert "Sort" not in plan_of(roll_up(lines, LineStatistics.fit(lines)))
 
 
+@pytest.mark.parametrize("job", HASHED_REPORTS, ids=lambda job: job.__name__)
+def test_reports_aggregate_without_sorting(spark, small_dir, job):
+    assert "SortAggregate" not in plan_of(job(spark, small_dir))
+
+
+def test_the_exploration_reads_train_once_each_for_totals_distributions_and_products(spark, small_dir):
+    assert len(re.findall(r"Location: .*train_lines", plan_of(exploration.eda_report(spark, small_dir)))) == 3
+
+
 def test_only_the_changes_to_a_store_are_shuffled(spark, small_dir, like_a_cluster, tmp_path):
     maintenance.merge_line_deliveries(spark, small_dir, str(tmp_path))
     store = LineStore(spark, str(tmp_path / "lines"))

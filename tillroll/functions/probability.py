@@ -13,6 +13,9 @@ MIN_PROBABILITY = 1e-15
 # How far the sum of a proper probability vector may lie from 1.
 SUM_TOLERANCE = 0.001
 
+# What vector_problem can find.
+VECTOR_PROBLEMS = ("null_vector", "length", "not_a_number", "range", "sum")
+
 
 def predicted_label(probability: Column) -> Column:
     """The position of the largest entry; the lowest one on a tie."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.aggregates import commonest, tally_each
 from tillroll.operators.cleaning import complete_lines, impute_mode, is_complete
+from tillroll.operators.encoding import Vocabulary
 from tillroll.operators.profiling import per_column
 from tillroll.operators.visits import of_first_line
 from tillroll.plans import shared_sql
@@ -213,12 +214,14 @@ def department_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     train = complete_lines(tables.read_train_lines(spark, data_dir))
     lines = tables.stack_splits(train, impute_mode(tables.read_test_lines(spark, data_dir), train, ["department"]))
-    firsts = lines.groupBy("visit_id", "split").agg(of_first_line("department"))
+    # Spark sorts the lines to aggregate text, so departments travel as numbers.
+    departments = Vocabulary.fit(lines, "department")
+    firsts = departments.encode(lines, "position").groupBy("visit_id", "split").agg(of_first_line("position"))
     in_train = F.count_if(F.col("split") == "train")
     only_in = F.when(in_train == 0, "test").when(in_train == F.count("*"), "train")
     return (
         lines.select(F.lit("all").alias("basis"), "split", "department")
-        .union(firsts.select(F.lit("first"), "split", "department"))
+        .union(firsts.select(F.lit("first"), "split", departments.value_at(F.col("position"))))
         .groupBy("basis", "department")
         .agg(only_in.alias("only_in"), F.count("*").alias("line_count"))
         .dropna()

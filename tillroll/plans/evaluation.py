@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll import files
-from tillroll.functions.probability import label_loss, predicted_label, vector_problem
+from tillroll.functions.arrays import literal_array
+from tillroll.functions.probability import VECTOR_PROBLEMS, label_loss, predicted_label, vector_problem
 from tillroll.operators.aggregates import array_sum
 from tillroll.operators.encoding import Vocabulary
 from tillroll.operators.overlap import head_to_head
@@ -77,7 +78,9 @@ def prediction_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every model and visit whose prediction is missing, isn't a proper probability vector, or is repeated."""
     rows = tables.read_past_predictions(spark, data_dir)
     models = Vocabulary.fit(rows, "model_name")
-    checked = rows.withColumns({"model": models.position(), "flaw": _flaw()})
+    # Spark sorts the rows to aggregate text, so flaws travel as numbers.
+    flaws = literal_array(VECTOR_PROBLEMS, "string")
+    checked = rows.withColumns({"model": models.position(), "flaw": F.array_position(flaws, _flaw()).cast("int") - 1})
 
     def findings(model: int) -> Column:
         is_own = F.col("model") == model
@@ -85,8 +88,8 @@ def prediction_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # One slot per model on each visit shows the absent predictions without pairing two tables.
     visits = checked.groupBy("visit_id").agg(F.array(*map(findings, range(max(len(models), 1)))).alias("slots"))
-    copies = F.col("slot.copies")
-    problem = F.coalesce(F.when(copies == 0, "missing"), F.col("slot.flaw"), F.when(copies > 1, "repeated"))
+    copies, flaw = F.col("slot.copies"), F.get(flaws, F.col("slot.flaw"))
+    problem = F.coalesce(F.when(copies == 0, "missing"), flaw, F.when(copies > 1, "repeated"))
     return (
         visits.select("visit_id", F.posexplode("slots").alias("model", "slot"))
         .select(models.value_at(F.col("model")).alias("model_name"), "visit_id", copies, problem.alias("problem"))
@@ -126,7 +129,7 @@ FROM usable GROUP BY model_name, true_label, predicted_label
 
 def class_bias_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check for every model and class whether the predictions lean toward the large trip types."""
-    usable = tables.read_past_predictions(spark, data_dir).where(is_usable()).dropDuplicates(["visit_id", "model_name"])
+    usable = tables.read_past_predictions(spark, data_dir).where(is_usable()).distinct()
     # The rows are summed per cell of the confusion matrix, and only the cells are spread over the labels.
     cells = (
         usable.groupBy("model_name", "true_label", predicted_label(F.col("probability")).alias("predicted_label"))
@@ -186,6 +189,6 @@ def export_probability_csv(spark: SparkSession, data_dir: str, output_dir: str |
     """
     path = files.join(output_folder(spark, "export_probability_csv", output_dir), "predictions")
     codes = tables.read_template_codes(spark, data_dir)
-    proper = tables.read_past_predictions(spark, data_dir).where(_flaw(len(codes)).isNull())
-    write_predictions_by_model(proper.dropDuplicates(["model_name", "visit_id"]), codes, path)
+    rows = tables.read_past_predictions(spark, data_dir).select("model_name", "visit_id", "probability")
+    write_predictions_by_model(rows.where(_flaw(len(codes)).isNull()).distinct(), rows, codes, path)
     return read_predictions_by_model(spark, codes, path)

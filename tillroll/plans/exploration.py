@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tillroll.functions.scalars import is_return, recode
 from tillroll.operators.aggregates import distinct_count
 from tillroll.operators.ordering import head_rows, tail_rows
-from tillroll.operators.profiling import category_distribution, column_profile, top_returned
+from tillroll.operators.profiling import category_distribution, column_profile
 from tillroll.plans import shared_sql
 from tillroll.sources import schemas, tables
 
@@ -26,6 +26,8 @@ CHART_CODES = {999: -1}
 # The quantities that the histogram shows.
 CHART_QUANTITIES = (-2, 7)
 
+TOP_RETURNS = 10
+
 _NULLABLE_COLUMNS = ("trip_type", "weekday", "upc", "scan_count", "department", "fineline")
 
 
@@ -46,7 +48,6 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
         _table_totals(test, "test_lines", *_null_entries(test, "test_nulls")),
         _table_totals(tables.read_submission_template(spark, data_dir), "submission_template"),
         _distributions(train),
-        top_returned(train, "department").select(F.lit("top_returns"), "department", "n"),
         distinct_count(train, "upc").select(F.lit("upc"), F.lit("distinct"), "n"),
     ]
     return reduce(DataFrame.union, parts)
@@ -73,8 +74,13 @@ def _distributions(train: DataFrame) -> DataFrame:
         "scan_count": F.when(quantity.between(*CHART_QUANTITIES), quantity),
         "missing_upc_department": F.when(F.isnull("upc"), department),
         "pharmacy": F.when(department.contains(PHARMACY), department),
+        "top_returns": F.when(is_return(quantity), department),
     }
-    return category_distribution(train.withColumns(sections), list(sections))
+    counts = category_distribution(train.withColumns(sections), list(sections))
+    # Only the returns compete for places; every other count is ranked by itself.
+    rivals = Window.partitionBy("column_name", F.when(F.col("column_name") != "top_returns", F.col("item")))
+    ranked = counts.withColumn("place", F.row_number().over(rivals.orderBy(F.desc("n"), "item")))
+    return ranked.where(F.col("place") <= TOP_RETURNS).drop("place")
 
 
 EDA_REPORT_SQL = """

@@ -106,11 +106,14 @@ def weekday_trip_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     def total(*keys: str) -> Column:
         return F.sum("visit_count").over(Window.partitionBy(*keys))
 
+    lines = tables.read_train_lines(spark, data_dir)
+    # Spark sorts the lines to aggregate text, so day names travel as numbers.
+    days = Vocabulary.fit(lines, "weekday")
     # The windows see one row per day name and trip type.
     day_share = F.col("visit_count") / total("weekday")
     return (
-        labelled_visits(tables.read_train_lines(spark, data_dir), of_first_line("weekday"))
-        .groupBy("weekday", "trip_type")
+        labelled_visits(days.encode(lines, "day"), of_first_line("day"))
+        .groupBy(days.value_at(F.col("day")).alias("weekday"), "trip_type")
         .agg(F.count("*").alias("visit_count"))
         .withColumn("all_visits", total())
         .withColumns({"day_share": day_share, "lift": day_share / (total("trip_type") / F.col("all_visits"))})
