@@ -70,7 +70,7 @@ def test_the_sample_is_bounded_weighted_and_free_of_odd_labels(spark):
 def test_quality_on_held_out_documents(spark, large_dir):
     scores, is_good = held_out_outcomes(jobs.document_quality(spark, large_dir), large_dir, "quality", 0.3)
     assert (scores[is_good == 1] >= 0.3).mean() > 0.98
-    assert (scores[is_good == 0] < 0.3).mean() > 0.7
+    assert (scores[is_good == 0] < 0.3).mean() > 0.85
     assert scores.mean() == pytest.approx(is_good.mean(), abs=0.03)
 
 
@@ -86,6 +86,15 @@ def test_quality_of_odd_rows(spark):
     assert with_quality(documents(spark, []), model).collect() == []
 
 
+def test_a_text_that_only_repeats_itself_scores_below_a_single_word():
+    good = [prose(n, 100) for n in range(60)]
+    # Spoilt on purpose: one word over and over.
+    bad = [f"{prose(n, 1)} " * 200 for n in range(10)] + [junk(n, 100) for n in range(10)]
+    texts = pa.array([f"{prose('a', 1)} " * 300, prose("a", 1), prose("a", 300)])
+    repeated, single, varied = CompressionClassifier().fit_sample(sample_of(bad, good)).scores(texts)
+    assert repeated < 0.3 < single < varied
+
+
 def test_models_with_little_or_nothing_to_learn_from(spark):
     nothing, texts = (documents(spark, []), small_table(spark, [], LABEL_SCHEMA)), pa.array(["some text", ""])
     assert CompressionClassifier().fit(*nothing).scores(texts).tolist() == [0.5, 0.5]

@@ -1,8 +1,9 @@
 """Quality scores from compression.
 
 One Zstandard dictionary is built from good text and one from bad. A text resembles the side whose dictionary
-packs it tighter. The difference of the two sizes over their sum is turned into a probability by a logistic curve,
-fitted on documents that the measuring dictionaries have not seen.
+packs it tighter. The difference of the two sizes, normalised for the text's length, is turned into a probability
+by a logistic curve, fitted on documents that the measuring dictionaries have not seen. A text that merely repeats
+itself needs neither dictionary, so it falls far short of good prose.
 """
 
 from __future__ import annotations
@@ -31,10 +32,13 @@ class CompressionClassifier:
 
     Texts are compressed in equal blocks of up to ``block_bytes``. In one piece, a long text would soon serve as
     its own dictionary, and the difference would fade with its length.
+
+    A few words prove little, so each text is judged as if ``prior_bytes`` of typical text were added to it.
     """
 
     dictionary_bytes: int = 2**16
     block_bytes: int = 2048
+    prior_bytes: int = 128
     level: int = 3
     sample_rows: int = 2000
     sample_bytes: int = 2**24
@@ -51,14 +55,25 @@ class CompressionClassifier:
         for fold in range(_CALIBRATION_FOLDS):
             dictionaries = self._dictionaries(sample.texts.filter(folds != fold), sample.labels[folds != fold])
             margins[folds == fold] = self.margins(dictionaries, sample.texts.filter(folds == fold))
-        curve = fit_logistic(margins, sample.labels, sample.weights)
-        return QualityModel(self, self._dictionaries(sample.texts, sample.labels), *curve)
+        typical = float(sample.weights @ margins / max(sample.weights.sum(), 1))
+        curve = fit_logistic(self.smoothed(margins, sample.texts, typical), sample.labels, sample.weights)
+        return QualityModel(self, self._dictionaries(sample.texts, sample.labels), typical, *curve)
 
     def margins(self, dictionaries: Sequence[bytes], column: pa.Array) -> np.ndarray:
-        """For each text, its size under the bad dictionary less that under the good one, over their sum."""
+        """For each text, its size under the bad dictionary less that under the good one, normalised.
+
+        A dictionary helps only where a word first occurs in a block, and vocabulary grows about as the square
+        root of length (Heaps' law). The divisor is therefore the sum of the roots of the blocks' lengths.
+        """
         blocks, offsets = self._blocks(column)
         bad, good = (row_sums(self._sizes(blocks, dictionary), offsets) for dictionary in dictionaries)
-        return (bad - good) / np.maximum(bad + good, 1)
+        return (bad - good) / np.sqrt(np.maximum(np.diff(offsets) * Texts.of(column).lengths, 1))
+
+    def smoothed(self, margins: np.ndarray, column: pa.Array, typical: float) -> np.ndarray:
+        """The ``margins`` drawn toward the ``typical`` one, the more so the shorter the text. Zero for empty ones."""
+        lengths = Texts.of(column).lengths
+        prior = np.where(lengths > 0, self.prior_bytes, 0)
+        return (lengths * margins + prior * typical) / np.maximum(lengths + prior, 1)
 
     def _blocks(self, column: pa.Array) -> tuple[list[bytes], np.ndarray]:
         texts = Texts.of(column)
@@ -87,16 +102,18 @@ class CompressionClassifier:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The bad and the good dictionary, and the curve from margin to score."""
+    """The bad and the good dictionary, the mean margin of labelled texts, and the curve from margin to score."""
 
     settings: CompressionClassifier
     dictionaries: tuple[bytes, bytes]
+    typical_margin: float
     slope: float
     intercept: float
 
     def scores(self, column: pa.Array) -> np.ndarray:
         """The probability that each text is good."""
-        return logistic(self.slope * self.settings.margins(self.dictionaries, column) + self.intercept)
+        margins = self.settings.margins(self.dictionaries, column)
+        return logistic(self.slope * self.settings.smoothed(margins, column, self.typical_margin) + self.intercept)
 
 
 def with_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
