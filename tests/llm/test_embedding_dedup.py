@@ -38,8 +38,23 @@ def test_pairs_at_the_threshold_are_found_whatever_the_table_size(table_size):
     assert (hasher.buckets(vectors, lengths) == far).mean() < 0.2 / table_size
 
 
-def test_links_and_components_equal_brute_force(spark, tmp_path, monkeypatch, like_a_cluster):
+def test_the_parts_of_a_hasher_give_the_buckets_of_the_whole():
+    hasher = StableHasher.design(10**6, 64, threshold=0.95, recall=0.99, seed=0)
+    vectors, lengths = unit(np.random.default_rng(0).standard_normal((50, 64))), np.full(50, 64)
+    parts = [part.buckets(vectors, lengths) for part in hasher.in_parts(64)]
+    assert len(parts) > 1 and max(part.shape[1] for part in parts) <= 64
+    assert np.array_equal(np.hstack(parts), hasher.buckets(vectors, lengths))
+
+
+def test_wide_vectors_get_more_tables_so_that_fewer_of_them_travel():
+    narrow, wide = (StableHasher.design(10**6, size, threshold=0.95, recall=0.99, seed=0) for size in (32, 1024))
+    assert narrow.tables < wide.tables
+
+
+@pytest.mark.parametrize("tables_per_pass", [16, 64])
+def test_links_and_components_equal_brute_force(spark, tmp_path, monkeypatch, like_a_cluster, tables_per_pass):
     monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", 16)
+    monkeypatch.setattr(embedding_dedup, "TABLES_PER_PASS", tables_per_pass)
     rng = np.random.default_rng(1)
     seeds = unit(rng.standard_normal((60, 64)))
     close = turned(seeds[:30], 0.965, rng)

@@ -3,13 +3,16 @@
 Between unit vectors, a high cosine is a small Euclidean distance. Each table quantises a few Gaussian projections
 of a vector, and close vectors probably share a bucket in some table. Cosines are then computed exactly, tile by
 tile. A tile gives back counts and one link per vector, never its pairs.
+
+Larger collections need more tables. They are worked through in passes, so the disk space per vector stays the same.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,18 +22,22 @@ from pyspark.sql import functions as F
 from tillroll.llm.components import connected_components, local_roots
 from tillroll.llm.groups import block_count, block_of_id, collapse_copies, in_tiles, map_groups, shared_buckets
 from tillroll.llm.kernels.hashing import mix
-from tillroll.llm.kernels.ragged import from_lists, owners, ranges, to_lists
+from tillroll.llm.kernels.ragged import from_lists, owners, ranges
+from tillroll.llm.postings import exchange_postings
 from tillroll.llm.rows import attach, identified
-from tillroll.workspace import materialize, temporary_tables
+from tillroll.workspace import Keep, materialize, temporary_tables
 
 BLOCK_VECTORS = 512
+TABLES_PER_PASS = 64
 
 # A cell is this many times as wide as the distance at the threshold.
 _CELL_WIDTH = 4.0
-# How many unrelated vectors a vector should meet per table.
-_CHANCE_MEETINGS = 0.05
+# What a shuffle takes for a vector's entry in a table, and for each of its components.
+_ENTRY_BYTES = 10
+_COMPONENT_BYTES = 4
 # The table's number stands above this many bits of hash, so lower buckets belong to earlier tables.
 _BUCKET_BITS = 51
+_MAX_TABLES = 2 ** (63 - _BUCKET_BITS)
 _HASHED_AT_ONCE = 512
 _COMPARED_AT_ONCE = 128
 
@@ -42,15 +49,22 @@ class StableHasher:
     tables: int
     directions: np.ndarray
     shifts: np.ndarray
+    first_table: int = 0
 
     @classmethod
     def design(cls, vectors: int, dimensions: int, threshold: float, recall: float, seed: int) -> StableHasher:
-        """Enough projections to keep so many unrelated ``vectors`` apart, and enough tables for the ``recall``."""
+        """Enough tables for the ``recall``, with the number of projections that moves the fewest bytes.
+
+        More projections take more tables. Fewer let unrelated ``vectors`` meet, which then travel to be compared.
+        """
         width = _CELL_WIDTH * math.sqrt(2 - 2 * threshold)
         near, far = _same_cell_chance(_CELL_WIDTH), _same_cell_chance(width / math.sqrt(2))
-        projections = math.ceil(math.log(_CHANCE_MEETINGS / max(vectors, 1), far))
-        while (tables := math.ceil(math.log1p(-recall) / math.log1p(-(near**projections)))) > 2 ** (63 - _BUCKET_BITS):
-            projections -= 1
+        designs, projections = [], 1
+        while (tables := math.ceil(math.log1p(-recall) / math.log1p(-(near**projections)))) <= _MAX_TABLES:
+            meetings = vectors * far**projections
+            designs.append((tables * (_ENTRY_BYTES + meetings * dimensions * _COMPONENT_BYTES), tables, projections))
+            projections += 1
+        _, tables, projections = min(designs)
         rng = np.random.default_rng(seed)
         directions = _on_grid(rng.standard_normal((dimensions, tables * projections)) / width)
         return cls(tables, directions, _on_grid(rng.random(tables * projections)))
@@ -60,7 +74,21 @@ class StableHasher:
         cells = np.floor(_on_grid(units) @ self.directions[: units.shape[1]] + self.shifts).astype(np.int64)
         cells = cells.reshape(len(units), self.tables, len(self.shifts) // self.tables)
         hashes = mix(cells @ mix(np.arange(cells.shape[2])).view(np.int64) + lengths[:, None])
-        return np.arange(self.tables) << _BUCKET_BITS | (hashes >> 64 - _BUCKET_BITS).view(np.int64)
+        numbers = self.first_table + np.arange(self.tables)
+        return numbers << _BUCKET_BITS | (hashes >> 64 - _BUCKET_BITS).view(np.int64)
+
+    def postings(self, embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row, the bucket and the table of every entry that ``embeddings`` have in the tables."""
+        parts = (embeddings.slice(start, _HASHED_AT_ONCE) for start in range(0, len(embeddings), _HASHED_AT_ONCE))
+        buckets = np.concatenate([self.buckets(*_unit_vectors(part)) for part in parts]).ravel()
+        return np.arange(len(embeddings)).repeat(self.tables), buckets, buckets >> _BUCKET_BITS
+
+    def in_parts(self, max_tables: int) -> Iterator[StableHasher]:
+        """The same tables, in even runs of at most ``max_tables``."""
+        projections = len(self.shifts) // self.tables
+        for run in np.array_split(np.arange(self.tables), math.ceil(self.tables / max_tables)):
+            own = slice(run[0] * projections, (run[-1] + 1) * projections)
+            yield StableHasher(len(run), self.directions[:, own], self.shifts[own], self.first_table + int(run[0]))
 
 
 def with_embedding_duplicates(
@@ -84,13 +112,9 @@ def with_embedding_duplicates(
         count, dimensions = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
         hasher = StableHasher.design(count, dimensions or 1, _checked(threshold), _checked(recall), seed)
         originals, copies = collapse_copies(usable, ["embedding"], keep)
-        hashed = keep(originals.withColumn("buckets", _bucket_udf(hasher)("embedding")).withColumn("load", F.lit(1)))
-
-        members = shared_buckets(hashed.select("id", "load", F.explode("buckets").alias("bucket")), keep)
-        blocks = block_count(F.col("total_load"), BLOCK_VECTORS)
-        tiles = in_tiles(members, block_of_id(blocks), blocks).join(hashed.drop("buckets"), "id")
-        compare = partial(_compare, hasher, threshold)
-        found = keep(map_groups(tiles, "tile", compare, "id bigint, root bigint, links bigint", _COMPARED_AT_ONCE))
+        originals = keep(originals)
+        passes = [_search(originals, part, hasher, threshold, keep) for part in hasher.in_parts(TABLES_PER_PASS)]
+        found = reduce(DataFrame.unionByName, passes)
 
         roots = connected_components(found.where(F.col("id") > F.col("root")).select("id", "root"), keep)
         linked = found.groupBy("id").agg(F.sum("links").alias("links")).join(roots, "id", "left")
@@ -110,14 +134,19 @@ def with_embedding_duplicates(
     )
 
 
-def _bucket_udf(hasher: StableHasher):
-    @F.arrow_udf("array<bigint>")
-    def buckets(embeddings: pa.Array) -> pa.Array:
-        starts = range(0, len(embeddings), _HASHED_AT_ONCE)
-        parts = [hasher.buckets(*_unit_vectors(embeddings.slice(start, _HASHED_AT_ONCE))) for start in starts]
-        return to_lists(np.concatenate(parts).ravel(), np.arange(len(embeddings) + 1) * hasher.tables)
-
-    return buckets
+def _search(originals: DataFrame, part: StableHasher, whole: StableHasher, threshold: float, keep: Keep) -> DataFrame:
+    """What :func:`_compare` finds in a ``part`` of the tables. Nothing else of the pass stays on disk."""
+    contents = originals.select(F.col("id").alias("doc_id"), F.col("embedding").alias("content"))
+    bucket = F.shiftleft("values", _BUCKET_BITS).bitwiseOR(F.shiftrightunsigned("keys", 64 - _BUCKET_BITS))
+    load, blocks = F.lit(1).alias("load"), block_count(F.col("total_load"), BLOCK_VECTORS)
+    with temporary_tables(originals.sparkSession) as keep_for_pass:
+        shared = keep_for_pass(exchange_postings(contents, part.postings, originals.count() * part.tables))
+        entries = shared.select(F.col("doc_id").alias("id"), F.inline(F.arrays_zip("keys", "values")))
+        members = shared_buckets(entries.select("id", bucket.alias("bucket"), load), keep_for_pass)
+        tiles = in_tiles(members, block_of_id(blocks), blocks).join(originals.select("*", load), "id")
+        compare = partial(_compare, whole, threshold)
+        found = map_groups(tiles, "tile", compare, "id bigint, root bigint, links bigint", _COMPARED_AT_ONCE)
+        return keep(found.groupBy("id", "root").agg(F.sum("links").alias("links")))
 
 
 def _compare(hasher: StableHasher, threshold: float, rows: pa.RecordBatch) -> pa.RecordBatch:

@@ -65,8 +65,9 @@ class Texts:
 
 
 def in_portions(column: pa.Array, size: int) -> Iterator[tuple[int, pa.Array]]:
-    """Slices of whole texts with about ``size`` bytes each, after the number of their first row."""
-    for start, stop in portions(offsets_of(pc.binary_length(column).fill_null(0).to_numpy()), size):
+    """Slices of whole texts or lists with about ``size`` bytes or elements, after the number of their first row."""
+    lengths = pc.list_value_length(column) if pa.types.is_nested(column.type) else pc.binary_length(column)
+    for start, stop in portions(offsets_of(lengths.fill_null(0).to_numpy()), size):
         yield start, column[start:stop]
 
 

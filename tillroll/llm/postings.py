@@ -1,4 +1,4 @@
-"""Finding the fingerprints (of shingles, chunks or anchors) that occur more than once in a corpus.
+"""Finding the fingerprints (of shingles, chunks, anchors or vectors) that occur more than once in a corpus.
 
 A posting is a document, a 64-bit key and a value. There are hundreds per document and most keys occur once, so
 postings cross the shuffles as packed arrays instead of rows: first to the shard of their key, where the
@@ -27,7 +27,7 @@ from tillroll.llm.kernels.ragged import run_offsets, to_lists
 from tillroll.llm.kernels.texts import in_portions
 from tillroll.llm.rows import shuffle_partitions
 
-# Gives the row, the key and the value of every posting in a portion of texts.
+# Gives the row, the key and the value of every posting in a portion of texts or vectors.
 Extractor = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 SHARD_POSTINGS = 2**20
@@ -51,6 +51,11 @@ def shared_postings(docs: DataFrame, extract: Extractor, bytes_per_posting: floa
     result has ``doc_id`` and the parallel arrays ``keys`` (scrambled), ``values`` and ``counts``, in no order.
     """
     expected = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / bytes_per_posting
+    return exchange_postings(docs.select("doc_id", F.col("text").alias("content")), extract, expected)
+
+
+def exchange_postings(docs: DataFrame, extract: Extractor, expected: float) -> DataFrame:
+    """:func:`shared_postings` for about ``expected`` postings in a column ``content`` of texts or of arrays."""
     shards = max(shuffle_partitions(docs.sparkSession), math.ceil(expected / SHARD_POSTINGS))
     hot_keys = _hot_keys(docs, extract, expected / shards / _HOT_KEYS_PER_SHARD)
     by_key = docs.mapInArrow(partial(_send_to_keys, extract, hot_keys, shards), _PARCEL_SCHEMA)
@@ -88,8 +93,8 @@ def _extract_all(extract: Extractor, batches: Iterable[pa.RecordBatch]) -> Itera
     pending, size = [], 0
     for batch in batches:
         doc_ids = batch["doc_id"].to_numpy()
-        for first, texts in in_portions(batch["text"], _PORTION_BYTES):
-            rows, keys, values = extract(texts)
+        for first, contents in in_portions(batch["content"], _PORTION_BYTES):
+            rows, keys, values = extract(contents)
             pending.append(np.column_stack([doc_ids[first + rows], mix(keys).view(np.int64), values]))
             size += len(rows)
             if size >= SHARD_POSTINGS // 2:
