@@ -9,6 +9,7 @@ import pytest
 from tests.comparing import assert_matches_sql
 from tests.handmade import AWKWARD_TABLES, write_tables
 from tillroll.cli import find_jobs
+from tillroll.operators.encoding import MAX_VOCABULARY_SIZE
 
 JOBS = find_jobs()
 STATEMENTS = {
@@ -52,3 +53,10 @@ def test_with_next_to_nothing_to_learn_from(spark, tmp_path, name, train_rows):
         tmp_path, train_lines=AWKWARD_TABLES["train_lines"][:train_rows], test_lines=AWKWARD_TABLES["test_lines"]
     )
     assert_matches_sql(JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+
+def test_predictions_are_validated_for_any_number_of_models(spark, tmp_path):
+    proper = [1.0] + [0.0] * 37
+    rows = [(model % 2, f"model {model}", 0, proper if model % 3 else None) for model in range(MAX_VOCABULARY_SIZE + 1)]
+    data_dir, name = write_tables(tmp_path, past_predictions=rows + rows[:5]), "prediction_validation"
+    assert_matches_sql(JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)

@@ -14,6 +14,8 @@ from tillroll.functions.arrays import literal_array
 from tillroll.functions.probability import VECTOR_PROBLEMS, label_loss, predicted_label, vector_problem
 from tillroll.operators.aggregates import array_sum
 from tillroll.operators.encoding import Vocabulary
+from tillroll.operators.joins import Lookup
+from tillroll.operators.ordering import row_position
 from tillroll.operators.overlap import head_to_head
 from tillroll.sources import tables
 from tillroll.sources.prediction_files import read_predictions_by_model, write_predictions_by_model
@@ -77,24 +79,29 @@ FROM judged LEFT JOIN usable USING (model_name, visit_id) GROUP BY model_name
 def prediction_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every model and visit whose prediction is missing, isn't a proper probability vector, or is repeated."""
     rows = tables.read_past_predictions(spark, data_dir)
-    models = Vocabulary.fit(rows, "model_name")
+    models = row_position(rows.select("model_name").distinct(), ["model_name"], "model")
     # Spark sorts the rows to aggregate text, so flaws travel as numbers.
     flaws = literal_array(VECTOR_PROBLEMS, "string")
-    checked = rows.withColumns({"model": models.position(), "flaw": F.array_position(flaws, _flaw()).cast("int") - 1})
+    checked = rows.select("model_name", "visit_id", (F.array_position(flaws, _flaw()).cast("int") - 1).alias("flaw"))
+    visits = (
+        Lookup.of(models, "model_name")
+        .attach(checked)
+        .groupBy("visit_id", "model")
+        .agg(F.count("*").alias("copies"), F.max("flaw").alias("flaw"))
+        .groupBy("visit_id")
+        .agg(F.collect_list(F.struct("model", "copies", "flaw")).alias("given"))
+    )
 
-    def findings(model: int) -> Column:
-        is_own = F.col("model") == model
-        return F.struct(F.count_if(is_own).alias("copies"), F.max(F.when(is_own, F.col("flaw"))).alias("flaw"))
+    def no_prediction(model: Column) -> Column:
+        return F.struct(model.alias("model"), F.lit(0).alias("copies"), F.lit(None).alias("flaw"))
 
-    # One slot per model on each visit shows the absent predictions without pairing two tables.
-    visits = checked.groupBy("visit_id").agg(F.array(*map(findings, range(max(len(models), 1)))).alias("slots"))
-    copies, flaw = F.col("slot.copies"), F.get(flaws, F.col("slot.flaw"))
+    # The gaps among a visit's model numbers are its absent predictions, so no two tables are paired.
+    absent = F.array_except(F.sequence(F.lit(0), F.lit(models.count() - 1)), "given.model")
+    copies, flaw = F.col("copies"), F.get(flaws, F.col("flaw"))
     problem = F.coalesce(F.when(copies == 0, "missing"), flaw, F.when(copies > 1, "repeated"))
-    return (
-        visits.select("visit_id", F.posexplode("slots").alias("model", "slot"))
-        .select(models.value_at(F.col("model")).alias("model_name"), "visit_id", copies, problem.alias("problem"))
-        .where(F.col("problem").isNotNull())
-    )
+    findings = visits.select("visit_id", F.inline(F.concat("given", F.transform(absent, no_prediction))))
+    problems = findings.withColumn("problem", problem).where(F.col("problem").isNotNull())
+    return Lookup.of(models, "model").attach(problems).select("model_name", "visit_id", "copies", "problem")
 
 
 PREDICTION_VALIDATION_SQL = f"""
