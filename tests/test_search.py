@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import inspect
 import math
+import subprocess
+import sys
 from dataclasses import replace
 from itertools import accumulate
+from pathlib import Path
 
 import pytest
 
@@ -32,6 +35,17 @@ def test_guided_trials_close_in_on_an_optimum_within_the_bounds():
     assert max(scores[:5]) < -0.5 and max(scores[5:]) > -0.05
 
 
+def test_a_late_trial_can_be_the_first_proposal_of_a_process_that_has_forked():
+    resume = """
+import subprocess, sys
+from tillroll.models.search import ForestSearch
+subprocess.run([sys.executable, "-V"], preexec_fn=lambda: None)  # This is how a session starts its JVM.
+search = ForestSearch()
+search.propose(18, [([10 + 20 * n, 10 + n, 2, 2], n % 7 / 10) for n in range(17)])
+"""
+    subprocess.run([sys.executable, "-c", resume], cwd=Path(__file__).parents[1], check=True, timeout=60)
+
+
 def test_proposals_are_rounded_down_and_raised_to_usable_values():
     assert ForestSearch(seed=4).forest([10.9, 499.9, 1.7, 1.0]) == Forest(10, 499, 2, 2, seed=4)
 
