@@ -13,6 +13,7 @@ import pytest
 from tests.llm.corpora import assert_untouched, documents, prose, smallest_reachable, with_clashing_columns, with_word
 from tillroll.llm import jobs, near_dedup, postings
 from tillroll.llm.components import connected_components
+from tillroll.llm.kernels import weighted_sets
 from tillroll.llm.kernels.weighted_sets import consistent_samples, similarities
 from tillroll.llm.near_dedup import with_duplicate_classes
 from tillroll.operators.bounded import small_table
@@ -56,6 +57,16 @@ def test_samples_agree_as_often_as_the_sets_are_similar(change):
     assert (left == right).mean() == pytest.approx(dense.min(axis=0).sum() / dense.max(axis=0).sum(), abs=0.025)
 
 
+@pytest.mark.parametrize("likely_bid", [0.0, 0.5, 4.0])
+def test_skipping_unlikely_bids_changes_no_sample(monkeypatch, likely_bid):
+    rng = np.random.default_rng(0)
+    sets = as_sets(np.tril(rng.lognormal(2, 2, (300, 300))))
+    monkeypatch.setattr(weighted_sets, "LIKELY_BID", math.inf)
+    from_all_bids = consistent_samples(*sets, count=64, seed=0)
+    monkeypatch.setattr(weighted_sets, "LIKELY_BID", likely_bid)
+    assert np.array_equal(consistent_samples(*sets, count=64, seed=0), from_all_bids)
+
+
 def test_long_chains_become_one_component(spark):
     ids = random.Random(0).sample(range(-50, 50), 30)
     links = [pair for number, pair in enumerate(zip(ids, ids[1:])) if number != 17]
@@ -84,6 +95,27 @@ def test_large_buckets_and_hot_shingles_lose_no_link(spark, monkeypatch, like_a_
     assert {row.doc_id: row.class_id for row in result} == expected
 
 
+@pytest.mark.parametrize("broadcast_copies", [0, 1_000])
+def test_equal_texts_are_shingled_once_but_all_count_for_the_weights(spark, monkeypatch, broadcast_copies):
+    shingled, count_shingles = spark.sparkContext.accumulator(0), near_dedup.count_shingles
+
+    def counting(size, column):
+        shingled.add(len(column))
+        return count_shingles(size, column)
+
+    monkeypatch.setattr(near_dedup, "count_shingles", counting)
+    monkeypatch.setattr(near_dedup, "MAX_BROADCAST_COPIES", broadcast_copies)
+    monkeypatch.setattr(postings, "SAMPLE_ONE_IN", 2**40)
+    rare, common = prose("rare", 80), prose("common", 80)
+    edited = [with_word(text, "new", 50) for text in (rare, common)]
+    texts = dict(enumerate([*edited, *[rare] * 2, *[common] * 30, *[prose("alone", 50)] * 3]))
+    expected = classes_by_brute_force(texts)
+    assert sorted(set(expected.values())) == [0, 1, 4, 34]
+    result = with_duplicate_classes(documents(spark, texts.items())).collect()
+    assert {row.doc_id: row.class_id for row in result} == expected
+    assert shingled.value == len(set(texts.values()))
+
+
 def test_odd_rows(spark):
     text, long = prose(1, 300), prose(2, 60_000)
     rows = [(-5, text), (1, text.upper()), (2, with_word(text, "new", 150)), (3, None), (4, None), (5, ""), (6, " \n")]

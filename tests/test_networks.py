@@ -9,7 +9,7 @@ import pytest
 
 from tests import scoring
 from tillroll.models import network as network_module
-from tillroll.models import network_math
+from tillroll.models import network_math, network_tasks
 from tillroll.models.features import FirstLineFeatures
 from tillroll.models.network import Network, NetworkModel
 from tillroll.models.resumable import load_network, train_resumably
@@ -64,6 +64,31 @@ def test_the_first_step_has_its_textbook_size_whatever_the_slope(optimizer, firs
     np.testing.assert_allclose(parameters[0], [-first_step, first_step], rtol=1e-4)
 
 
+@pytest.mark.parametrize("optimizer", ["adam", "rmsprop"])
+def test_long_training_leaves_no_subnormal_numbers_and_the_same_weights(points, monkeypatch, optimizer):
+    features, labels, _ = points
+    sweep = network_tasks.Sweep([], SIZES, 0, optimizer, 0.008, batch_size=8, seed=0, measure=False, learn=True)
+
+    def trained():
+        weights = network_math.initial_weights(SIZES, np.random.default_rng(0))
+        parameters = np.stack([weights, *[np.full_like(weights, 1e-6)] * network_math.OPTIMIZER_SLOTS[optimizer]])
+        network_math.layer_views(parameters[0], SIZES)[0][1][0] = -1_000  # This unit never fires.
+        steps = 0
+        for _ in range(30):
+            steps += network_tasks._learn(sweep, parameters, steps, features, labels)
+        return parameters
+
+    def has_subnormals(values):
+        return ((values != 0) & (np.abs(values) < np.finfo(np.float32).tiny)).any()
+
+    cleared = trained()
+    assert not has_subnormals(cleared)
+    assert not has_subnormals(network_math.predict(cleared[0], SIZES, 10 * features))
+    monkeypatch.setattr(network_math, "NEGLIGIBLE", 0)
+    plain = trained()
+    assert has_subnormals(plain) and np.array_equal(plain[0], cleared[0])
+
+
 def test_equal_features_give_exactly_equal_probabilities(spark):
     sizes, rng = (80, 128, 128, 38), np.random.default_rng(2)
     model = NetworkModel(sizes, network_math.initial_weights(sizes, rng))
@@ -108,6 +133,23 @@ def test_all_folds_share_one_pass_per_epoch(spark, points, monkeypatch):
     assert len(passes) == SMALL.epochs + 1
 
 
+def test_folds_take_up_idle_cores_and_learn_the_same(spark, points, monkeypatch):
+    tasks, merge = [], network_module._merge_in_levels
+
+    def counting_merge(results, count):
+        tasks.append(results.rdd.getNumPartitions())
+        return merge(results, count)
+
+    monkeypatch.setattr(network_module, "_merge_in_levels", counting_merge)
+    monkeypatch.setattr(network_module, "BATCHES_PER_BLOCK", 2)
+    histories = []
+    for cores in (2, 6):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        histories.append(fold_history(replace(SMALL, epochs=2, replicas=2), as_table(spark, *points), 3).collect())
+    assert tasks == [2, 2, 2, 6, 6, 6]
+    assert histories[0] == histories[1]
+
+
 def test_several_replicas_learn_as_well_as_one(spark, medium_dir):
     features = FirstLineFeatures.fit(read_train_lines(spark, medium_dir))
 
