@@ -280,3 +280,29 @@ def test_the_two_attempt_job_saves_a_model_that_has_learned(spark, medium_dir, t
     assert {row.visit_count for row in epochs} == {len(scoring.visits_by_sql(medium_dir, "train"))}
     assert epochs[-1].loss < epochs[0].loss and epochs[-1].accuracy >= 3 * max(shares.values())
     assert load_network(spark, str(tmp_path / "model/network")).sizes[1:] == (128, 128, len(shares))
+
+
+def test_scoring_the_held_out_side_alone_gives_the_same_validation_figures(spark, points):
+    both, alone = (fold_history(SMALL, as_table(spark, *points), 3, validation_only=only) for only in (False, True))
+    assert alone.select("loss", "accuracy").distinct().collect() == [(None, None)]
+    assert alone.drop("loss", "accuracy").collect() == both.drop("loss", "accuracy").collect()
+
+
+@pytest.fixture
+def measured_epochs(monkeypatch):
+    """The outcome of every epoch that is measured during the test."""
+    measured, train = [], Network.train
+
+    def recording_train(*arguments):
+        for epochs in train(*arguments):
+            measured.extend(epochs)
+            yield epochs
+
+    monkeypatch.setattr(Network, "train", recording_train)
+    return measured
+
+
+def test_the_baseline_job_scores_only_the_visits_that_its_curve_shows(spark, awkward_dir, measured_epochs):
+    network = replace(networks.BASELINE_NETWORK, epochs=1)
+    networks.baseline_mlp_predictions(spark, awkward_dir, curve_epochs=2, network=network)
+    assert [(epoch.fit.visits, epoch.validation.visits > 0) for epoch in measured_epochs] == [(0, True)] * 6
