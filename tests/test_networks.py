@@ -306,3 +306,11 @@ def test_the_baseline_job_scores_only_the_visits_that_its_curve_shows(spark, awk
     network = replace(networks.BASELINE_NETWORK, epochs=1)
     networks.baseline_mlp_predictions(spark, awkward_dir, curve_epochs=2, network=network)
     assert [(epoch.fit.visits, epoch.validation.visits > 0) for epoch in measured_epochs] == [(0, True)] * 6
+
+
+def test_indicator_features_take_little_room_in_the_shards(spark, points):
+    _, labels, folds = points
+    features = (9 * np.eye(80) - 0.1)[np.arange(300) % 80].astype(np.float32)
+    with SMALL.cached_shards(as_table(spark, features, labels, folds)) as shards:
+        assert shards.feature_count == 80
+        assert sum(len(block.features) for block in shards.table.collect()) < features.nbytes / 5
