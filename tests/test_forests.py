@@ -9,7 +9,9 @@ import pytest
 from tests import scoring
 from tests.comparing import assert_same_rows
 from tests.handmade import write_tables
+from tillroll.models import forest as forest_module
 from tillroll.models.basket_classifier import BasketClassifier
+from tillroll.models.examples import with_mllib_probability
 from tillroll.models.forest import Forest
 from tillroll.plans import comparison, forests, labels
 from tillroll.plans.restartable import StagedForestJob, csv_to_predictions_restartable
@@ -169,3 +171,23 @@ def test_a_visit_that_spans_files_starts_in_the_file_that_sorts_first(spark, awk
     features, test = StagedForestJob(spark, data_dir, str(tmp_path / "output")).features()
     assert features.visits.collect() == [(1, 1, 3, 1, 2, 2.0, "FIRST")]
     assert test.collect() == [(7, 0, 1, 2, 2.0, "FIRST")]
+
+
+@pytest.fixture
+def noisy_examples(spark):
+    """400 visits in three folds, with two counts and 30 indicators that say little about their label."""
+    rows = [
+        (n, n % 3, n**2 % 11 % 3, [n % 31.0, n % 17.0, *(float(n % 30 == place) for place in range(30))])
+        for n in range(400)
+    ]
+    return spark.createDataFrame(rows, "visit_id bigint, fold int, label int, features array<double>")
+
+
+@pytest.mark.parametrize(("min_split", "balanced"), [(2, False), (10, False), (10, True)])
+def test_scores_equal_those_of_mllib_without_rebuilding_its_model(noisy_examples, monkeypatch, min_split, balanced):
+    forest = Forest(trees=3, max_depth=12, min_split=min_split, min_leaf=2, balanced=balanced)
+    with monkeypatch.context() as patch:
+        patch.delattr(forest_module, "_undo_small_splits")
+        model = forest.fit(noisy_examples, 3)
+        scores = model.transform(noisy_examples).collect()
+    assert scores == with_mllib_probability(model.forest, noisy_examples, 3).collect()
