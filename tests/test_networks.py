@@ -314,3 +314,8 @@ def test_indicator_features_take_little_room_in_the_shards(spark, points):
     with SMALL.cached_shards(as_table(spark, features, labels, folds)) as shards:
         assert shards.feature_count == 80
         assert sum(len(block.features) for block in shards.table.collect()) < features.nbytes / 5
+
+
+def test_tuning_scores_only_the_visits_that_judge_a_candidate(spark, awkward_dir, measured_epochs):
+    networks.tuned_mlp_predictions(spark, awkward_dir, curve_epochs=2)
+    assert [(epoch.fit.visits, epoch.validation.visits > 0) for epoch in measured_epochs] == [(0, True)] * 12
