@@ -319,3 +319,12 @@ def test_indicator_features_take_little_room_in_the_shards(spark, points):
 def test_tuning_scores_only_the_visits_that_judge_a_candidate(spark, awkward_dir, measured_epochs):
     networks.tuned_mlp_predictions(spark, awkward_dir, curve_epochs=2)
     assert [(epoch.fit.visits, epoch.validation.visits > 0) for epoch in measured_epochs] == [(0, True)] * 12
+
+
+def test_large_shards_are_streamed_and_give_the_same_network(spark, points, monkeypatch):
+    examples = as_table(spark, *points)
+    from_cache = SMALL.fit(examples, 3)
+    monkeypatch.setattr(network_module, "MAX_CACHED_SHARD_BYTES", 100)
+    with SMALL.cached_shards(examples) as shards:
+        assert not shards.table.is_cached
+    assert np.array_equal(SMALL.fit(examples, 3).weights, from_cache.weights)
