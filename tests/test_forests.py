@@ -11,7 +11,7 @@ from tests.comparing import assert_same_rows
 from tests.handmade import write_tables
 from tillroll.models import forest as forest_module
 from tillroll.models.basket_classifier import BasketClassifier
-from tillroll.models.examples import with_mllib_probability
+from tillroll.models.examples import cached_vectors, with_mllib_probability
 from tillroll.models.forest import Forest
 from tillroll.plans import comparison, forests, labels
 from tillroll.plans.restartable import StagedForestJob, csv_to_predictions_restartable
@@ -191,3 +191,11 @@ def test_scores_equal_those_of_mllib_without_rebuilding_its_model(noisy_examples
         model = forest.fit(noisy_examples, 3)
         scores = model.transform(noisy_examples).collect()
     assert scores == with_mllib_probability(model.forest, noisy_examples, 3).collect()
+
+
+def test_cached_vectors_store_no_zeros_and_keep_their_values(noisy_examples):
+    with cached_vectors(noisy_examples, 3) as vectors:
+        stored = dict(vectors.select("visit_id", "vector").collect())
+    assert max(len(vector.values) for vector in stored.values()) == 3
+    features = dict(noisy_examples.select("visit_id", "features").collect())
+    assert {visit: vector.toArray().tolist() for visit, vector in stored.items()} == features

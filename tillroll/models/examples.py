@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from typing import Protocol
 
 from pyspark.ml import Transformer
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,16 +51,22 @@ def into_shards(examples: DataFrame, shards: int) -> DataFrame:
 def cached_vectors(examples: DataFrame, class_count: int) -> Iterator[DataFrame]:
     """The examples as MLlib takes them, with ``label`` and ``vector``, kept cached inside the block.
 
-    Such a table passes through as it is, so that many fits can share one.
+    Vectors of mostly zeros are sparse, which leaves the memory to the fit. Such a table passes through as it is,
+    so that many fits can share one.
     """
     if "vector" in examples.columns:
         yield examples
         return
+    rows, width = examples.agg(F.count("*"), F.max(F.size("features"))).first()
+    if rows == 0:
+        raise ValueError("There are no visits to fit on.")
     # Declaring the classes keeps the output as wide as the label set when a fold lacks the last ones.
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(class_count, 2)}}
-    shards = into_shards(examples.select("visit_id", "label", "features"), _partition_count(examples))
+    shards = into_shards(examples.select("visit_id", "label", "features"), _partition_count(rows, width))
     label = F.col("label").cast("double").alias("label", metadata=classes)
-    with cached(shards.select("visit_id", label, array_to_vector("features").alias("vector"))) as vectors:
+    dense = array_to_vector("features").alias("dense", metadata={"ml_attr": {"num_attrs": width}})
+    compact = VectorAssembler(inputCols=["dense"], outputCol="vector", handleInvalid="keep")
+    with cached(compact.transform(shards.select("visit_id", label, dense)).drop("dense")) as vectors:
         yield vectors
 
 
@@ -99,16 +106,13 @@ def spread_for_scoring(visits: DataFrame) -> DataFrame:
     return _deal(visits, max(visits.sparkSession.sparkContext.defaultParallelism, len(visits.inputFiles())))
 
 
-def _partition_count(examples: DataFrame) -> int:
+def _partition_count(rows: int, width: int) -> int:
     """How many tasks gather MLlib's statistics, which add up exactly however the rows are divided.
 
     Every pass costs a task time in proportion to its rows, and the merge time in proportion to the
     number of tasks; a square root balances the two. The count depends on the data alone, so a seeded
     fit gives the same model on any cluster.
     """
-    rows, width = examples.agg(F.count("*"), F.max(F.size("features"))).first()
-    if rows == 0:
-        raise ValueError("There are no visits to fit on.")
     # Few features don't make a visit cheap: it still needs room for its class probabilities.
     values = rows * max(width, _NARROWEST_VISIT)
     return max(math.ceil(math.sqrt(rows / _SMALLEST_MLLIB_SHARD)), math.ceil(values / MAX_SHARD_VALUES))
