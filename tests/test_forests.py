@@ -199,3 +199,25 @@ def test_cached_vectors_store_no_zeros_and_keep_their_values(noisy_examples):
     assert max(len(vector.values) for vector in stored.values()) == 3
     features = dict(noisy_examples.select("visit_id", "features").collect())
     assert {visit: vector.toArray().tolist() for visit, vector in stored.items()} == features
+
+
+@pytest.fixture
+def fits_in_flight(monkeypatch):
+    """Let every table count as large, and list how many fits are running whenever one starts."""
+    running, counts, fit = [], [], Forest.fit
+
+    def counting_fit(forest, examples, class_count):
+        running.append(forest)
+        counts.append(len(running))
+        model = fit(forest, examples, class_count)
+        running.pop()
+        return model
+
+    monkeypatch.setattr("tillroll.models.examples.MAX_VISITS_IN_FLIGHT", 1)
+    monkeypatch.setattr(Forest, "fit", counting_fit)
+    return counts
+
+
+def test_large_folds_are_fitted_one_after_the_other(spark, awkward_dir, fits_in_flight):
+    forests.forest_cross_validation(spark, awkward_dir, SMALL)
+    assert fits_in_flight == [1, 1, 1]
