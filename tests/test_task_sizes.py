@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.handmade import write_tables
 from tillroll.operators import aggregates
 from tillroll.plans.features import whole_basket_features
+from tillroll.plans.preparation import visit_department_counts
 
 
 @pytest.fixture
@@ -32,3 +33,7 @@ def assert_bounded_and_unchanged(job, spark, data_dir, monkeypatch):
 
 def test_baskets_are_rolled_up_in_tasks_of_bounded_size(spark, many_visits_dir, monkeypatch):
     assert_bounded_and_unchanged(whole_basket_features, spark, many_visits_dir, monkeypatch)
+
+
+def test_departments_are_counted_in_tasks_of_bounded_size(spark, many_visits_dir, monkeypatch):
+    assert_bounded_and_unchanged(visit_department_counts, spark, many_visits_dir, monkeypatch)
