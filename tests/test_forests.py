@@ -221,3 +221,8 @@ def fits_in_flight(monkeypatch):
 def test_large_folds_are_fitted_one_after_the_other(spark, awkward_dir, fits_in_flight):
     forests.forest_cross_validation(spark, awkward_dir, SMALL)
     assert fits_in_flight == [1, 1, 1]
+
+
+def test_large_plain_and_weighted_forests_are_fitted_one_after_the_other(spark, awkward_dir, fits_in_flight):
+    forests.class_weighted_forest(spark, awkward_dir, forest=SMALL)
+    assert fits_in_flight == [1, 1]
