@@ -9,6 +9,8 @@ from tests.handmade import write_tables
 from tillroll.operators import aggregates
 from tillroll.plans.features import whole_basket_features
 from tillroll.plans.preparation import visit_department_counts
+from tillroll.plans.steps.lines import export_train_csv
+from tillroll.sources import csv_files, tables
 
 
 @pytest.fixture
@@ -37,3 +39,11 @@ def test_baskets_are_rolled_up_in_tasks_of_bounded_size(spark, many_visits_dir,
 
 def test_departments_are_counted_in_tasks_of_bounded_size(spark, many_visits_dir, monkeypatch):
     assert_bounded_and_unchanged(visit_department_counts, spark, many_visits_dir, monkeypatch)
+
+
+def test_an_export_from_one_task_is_read_back_by_many(spark, many_visits_dir, monkeypatch, configure):
+    monkeypatch.setattr(csv_files, "MAX_FILE_VALUES", 8 * 200)
+    configure({"spark.sql.files.maxPartitionBytes": "10000"})
+    exported = export_train_csv(spark, many_visits_dir)
+    assert sorted(exported.collect()) == sorted(tables.read_train_lines(spark, many_visits_dir).collect())
+    assert most_rows_in_a_task(exported) == 200
