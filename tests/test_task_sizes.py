@@ -47,3 +47,14 @@ def test_an_export_from_one_task_is_read_back_by_many(spark, many_visits_dir, mo
     exported = export_train_csv(spark, many_visits_dir)
     assert sorted(exported.collect()) == sorted(tables.read_train_lines(spark, many_visits_dir).collect())
     assert most_rows_in_a_task(exported) == 200
+
+
+@pytest.mark.parametrize(("text", "is_shared"), [("one, line", True), ("two\nlines", False)])
+def test_tasks_share_a_large_file_unless_records_span_lines(spark, tmp_path, monkeypatch, configure, text, is_shared):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 2_000)
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    path = tmp_path / "large.csv"
+    path.write_text("number,text\n" + "".join(f'{number},"{text}"\n' for number in range(1_000)))
+    table = csv_files.scan_csv(spark, str(path))
+    assert sorted(table.collect()) == [(number, text) for number in range(1_000)]
+    assert (most_rows_in_a_task(table) < 200) == is_shared
