@@ -116,6 +116,49 @@ def test_equal_texts_are_shingled_once_but_all_count_for_the_weights(spark, monk
     assert shingled.value == len(set(texts.values()))
 
 
+@pytest.fixture
+def compared_sets(spark, monkeypatch):
+    """Make the blocks small, and count the sets that are sent to be compared."""
+    sent, compare = spark.sparkContext.accumulator(0), near_dedup._compare
+
+    def counting(threshold, rows):
+        sent.add(len(rows))
+        return compare(threshold, rows)
+
+    monkeypatch.setattr(near_dedup, "_compare", counting)
+    monkeypatch.setattr(near_dedup, "BLOCK_LOAD", 2)
+    return sent
+
+
+def test_pages_of_one_template_are_not_all_compared_with_each_other(spark, compared_sets):
+    pages = [f"{prose('template', 200)} {prose(n, 8)}" for n in range(75)]
+    texts = dict(enumerate([*pages, *(f"{page} again" for page in pages)]))
+    expected = classes_by_brute_force(texts)
+    assert len(set(expected.values())) == len(pages)
+    result = with_duplicate_classes(documents(spark, texts.items())).collect()
+    assert {row.doc_id: row.class_id for row in result} == expected
+    assert compared_sets.value < 20 * len(texts)
+
+
+def test_a_family_with_shared_edits_is_compared_once_for_all_its_bands(spark, compared_sets):
+    rng, base = random.Random(0), prose("base", 200)
+    edits = [rng.sample(range(5, 200, 7), rng.randint(1, 4)) for _ in range(150)]
+    texts = dict(enumerate([base, *(with_word(base, "new", *places) for places in edits)]))
+    expected = classes_by_brute_force(texts)
+    assert 1 < len(set(expected.values())) < len(texts) / 2
+    result = with_duplicate_classes(documents(spark, texts.items())).collect()
+    assert {row.doc_id: row.class_id for row in result} == expected
+    assert compared_sets.value < 50 * len(texts)
+
+
+def test_exact_similarities_add_up_rare_and_common_keys(monkeypatch):
+    monkeypatch.setattr(weighted_sets, "_MATRIX_CELLS", 100)
+    rng = np.random.default_rng(0)
+    dense = rng.integers(1, 4, size=(80, 60)) * (rng.random((80, 60)) < np.geomspace(0.01, 1, 60)) * 1.5
+    expected = np.minimum(dense[:, None], dense).sum(axis=2) / np.maximum(dense[:, None], dense).sum(axis=2)
+    assert similarities(*as_sets(dense)) == pytest.approx(expected - np.eye(80))
+
+
 def test_odd_rows(spark):
     text, long = prose(1, 300), prose(2, 60_000)
     rows = [(-5, text), (1, text.upper()), (2, with_word(text, "new", 150)), (3, None), (4, None), (5, ""), (6, " \n")]
