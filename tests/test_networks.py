@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -328,3 +329,30 @@ def test_large_shards_are_streamed_and_give_the_same_network(spark, points, monk
     with SMALL.cached_shards(examples) as shards:
         assert not shards.table.is_cached
     assert np.array_equal(SMALL.fit(examples, 3).weights, from_cache.weights)
+
+
+def test_mini_batches_share_their_arrays_and_follow_the_moving_weights(points):
+    features, labels, _ = points
+    weights, arrays = network_math.initial_weights(SIZES, np.random.default_rng(0)), []
+    gradients = network_math.batch_gradients(weights, SIZES, features, labels, 128)
+    for rows, slopes in zip((slice(0, 128), slice(128, 256), slice(256, 300)), gradients, strict=True):
+        assert np.array_equal(slopes, network_math.gradient(weights.copy(), SIZES, features[rows], labels[rows]))
+        weights -= 0.1 * slopes
+        arrays.append(slopes)
+    assert all(each is arrays[0] for each in arrays)
+
+
+def test_an_adam_step_follows_its_formula_with_one_spare_array():
+    weights, mean, mean_square, slopes = np.random.default_rng(0).random((4, 30_000), np.float32)
+    parameters = np.stack([weights, mean, mean_square])
+    mean += (1 - 0.9) * (slopes - mean)
+    mean_square += (1 - 0.999) * (slopes * slopes - mean_square)
+    weights -= 0.008 * ((1 - 0.999**5) ** 0.5 / (1 - 0.9**5)) * mean / (np.sqrt(mean_square) + 1e-7)
+    tracemalloc.start()
+    try:
+        network_math.take_step("adam", parameters, slopes, step=5, rate=0.008)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(parameters, [weights, mean, mean_square])
+    assert peak < 1.5 * slopes.nbytes
