@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.ml import classification
 
 from tests import scoring
 from tests.comparing import assert_same_rows
@@ -226,3 +227,11 @@ def test_large_folds_are_fitted_one_after_the_other(spark, awkward_dir, fits_in_
 def test_large_plain_and_weighted_forests_are_fitted_one_after_the_other(spark, awkward_dir, fits_in_flight):
     forests.class_weighted_forest(spark, awkward_dir, forest=SMALL)
     assert fits_in_flight == [1, 1]
+
+
+def test_single_trees_are_fetched_only_on_request(noisy_examples, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.delattr(classification, "DecisionTreeClassificationModel")
+        model = SMALL.fit(noisy_examples, 3)
+    assert len(model.forest.trees) == SMALL.trees
+    assert sum(tree.numNodes for tree in model.forest.trees) == model.forest.totalNumNodes
