@@ -107,3 +107,12 @@ def test_a_restarted_search_repeats_no_trial_and_ends_the_same(spark, small_dir,
     scoring.assert_proper_predictions(predictions, test_visits, scoring.class_shares(small_dir))
     assert {row[3:] for row in predictions} == {(best.trees, best.max_depth, best.min_split, best.min_leaf)}
     assert spark.read.csv(str(tmp_path / "trials"), header=True).count() == 4
+
+
+def test_a_finished_search_is_read_without_preparing_its_folds(spark, tmp_path, monkeypatch):
+    rows = [(visit, visit % 3, visit % 2, [float(visit % 4)]) for visit in range(60)]
+    examples = spark.createDataFrame(rows, "visit_id bigint, fold int, label int, features array<double>")
+    search = replace(SHORT, random_trials=1, guided_trials=0)
+    trials = search.run(examples, 2, str(tmp_path)).collect()
+    monkeypatch.delattr("tillroll.models.search.cached_folds")
+    assert search.run(examples, 2, str(tmp_path)).collect() == trials
