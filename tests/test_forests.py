@@ -6,6 +6,7 @@ import math
 
 import pytest
 from pyspark.ml import classification
+from pyspark.sql import functions as F
 
 from tests import scoring
 from tests.comparing import assert_same_rows
@@ -235,3 +236,11 @@ def test_single_trees_are_fetched_only_on_request(noisy_examples, monkeypatch):
         model = SMALL.fit(noisy_examples, 3)
     assert len(model.forest.trees) == SMALL.trees
     assert sum(tree.numNodes for tree in model.forest.trees) == model.forest.totalNumNodes
+
+
+def test_sizing_the_shards_does_not_build_the_features_of_every_visit(spark):
+    features = F.when(F.col("id") < 999, F.array(F.col("id") / 2)).otherwise(F.raise_error("built too early"))
+    columns = {"visit_id": F.col("id"), "label": F.lit(0), "features": features}
+    examples = spark.range(1_000, numPartitions=4).withColumns(columns)
+    with cached_vectors(examples, 2) as vectors:
+        assert vectors.schema["vector"].metadata["ml_attr"]["num_attrs"] == 1
