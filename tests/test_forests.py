@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import pytest
 from pyspark.ml import classification
@@ -244,3 +245,8 @@ def test_sizing_the_shards_does_not_build_the_features_of_every_visit(spark):
     examples = spark.range(1_000, numPartitions=4).withColumns(columns)
     with cached_vectors(examples, 2) as vectors:
         assert vectors.schema["vector"].metadata["ml_attr"]["num_attrs"] == 1
+
+
+def test_the_base_forest_is_grown_before_a_checkpoint_of_its_visits_falls_due(noisy_examples):
+    grown = replace(forests.BASE_FOREST, trees=2).fit(noisy_examples, 3).grown
+    assert grown.getCacheNodeIds() and grown.getCheckpointInterval() > grown.getMaxDepth()

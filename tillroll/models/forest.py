@@ -38,6 +38,10 @@ MAX_TREE_DEPTH = 30
 # From this depth on, remembering each row's node is faster than sending the trees with every task.
 _DEEP_TREE = 10
 
+# MLlib checkpoints those nodes, a number per visit and tree, after so many passes. With its default of 10, a forest of
+# depth 10 or 30 would write them after its last level, only to delete them unread.
+_PASSES_PER_CHECKPOINT = 12
+
 
 class _GrownForest(RandomForestClassificationModel):
     """MLlib's model. PySpark would at once wrap each of its trees, which takes many calls into the JVM."""
@@ -151,6 +155,7 @@ class Forest:
             bootstrap=True,
             featureSubsetStrategy="sqrt",
             cacheNodeIds=self.depth_limit >= _DEEP_TREE,
+            checkpointInterval=_PASSES_PER_CHECKPOINT,
             maxMemoryInMB=self.histogram_megabytes,
             seed=self.seed,
         )
