@@ -356,3 +356,11 @@ def test_an_adam_step_follows_its_formula_with_one_spare_array():
         tracemalloc.stop()
     assert np.array_equal(parameters, [weights, mean, mean_square])
     assert peak < 1.5 * slopes.nbytes
+
+
+def test_the_mean_curve_alone_scores_only_held_out_visits(spark, awkward_dir, tmp_path, measured_epochs):
+    arguments = spark, awkward_dir, str(tmp_path), replace(models.VALIDATED_NETWORK, epochs=2)
+    first, again = (sorted(models.baseline_mean_curve(*arguments).collect()) for _ in range(2))
+    assert [(epoch.fit.visits, epoch.validation.visits > 0) for epoch in measured_epochs] == [(0, True)] * 6
+    assert models.baseline_fold_history(*arguments).dropna().count() == 6
+    assert first == again == sorted(models.baseline_mean_curve(*arguments).collect())

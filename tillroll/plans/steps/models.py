@@ -77,20 +77,30 @@ def baseline_fold_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, network: Network = VALIDATED_NETWORK
 ) -> DataFrame:
     """Record the baseline network's loss and accuracy after every epoch on each contiguous fold."""
+    return _stored_history(spark, data_dir, output_dir, network)
+
+
+def _stored_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None, network: Network, validation_only: bool = False
+) -> DataFrame:
+    """The fold history, trained unless it is stored. A history of both sides also serves for ``validation_only``."""
     features = FirstLineFeatures.fit_base(read_train_lines(spark, data_dir))
 
     def train(path: str) -> None:
-        write_table(network_history(network, features, features.scaled_base(), network.epochs), path)
+        write_table(network_history(network, features, features.scaled_base(), network.epochs, validation_only), path)
 
     run = run_key(network, content_digest(features.visits))
-    return spark.read.parquet(run_stage(spark, files.join(progress_folder(spark, "history", output_dir), run), train))
+    folder = files.join(progress_folder(spark, "history", output_dir), run)
+    if validation_only and not files.is_finished(spark, folder):
+        folder = files.join(progress_folder(spark, "validation_history", output_dir), run)
+    return spark.read.parquet(run_stage(spark, folder, train))
 
 
 def baseline_mean_curve(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, network: Network = VALIDATED_NETWORK
 ) -> DataFrame:
     """Average the baseline network's validation accuracy per epoch over the folds."""
-    return metrics.mean_epoch_curve(baseline_fold_history(spark, data_dir, output_dir, network))
+    return metrics.mean_epoch_curve(_stored_history(spark, data_dir, output_dir, network, validation_only=True))
 
 
 def baseline_learning_curves(
