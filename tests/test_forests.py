@@ -250,3 +250,8 @@ def test_sizing_the_shards_does_not_build_the_features_of_every_visit(spark):
 def test_the_base_forest_is_grown_before_a_checkpoint_of_its_visits_falls_due(noisy_examples):
     grown = replace(forests.BASE_FOREST, trees=2).fit(noisy_examples, 3).grown
     assert grown.getCacheNodeIds() and grown.getCheckpointInterval() > grown.getMaxDepth()
+
+
+def test_no_checkpoint_falls_due_where_levels_take_several_passes(noisy_examples):
+    grown = replace(forests.BASE_FOREST, trees=2).fit(noisy_examples, 3).grown
+    assert grown.getCheckpointInterval() > 3 * grown.getMaxDepth()
