@@ -255,3 +255,13 @@ def test_the_base_forest_is_grown_before_a_checkpoint_of_its_visits_falls_due(no
 def test_no_checkpoint_falls_due_where_levels_take_several_passes(noisy_examples):
     grown = replace(forests.BASE_FOREST, trees=2).fit(noisy_examples, 3).grown
     assert grown.getCheckpointInterval() > 3 * grown.getMaxDepth()
+
+
+def test_a_loaded_forest_scores_without_being_saved_again(spark, noisy_examples, tmp_path, monkeypatch):
+    path, model = str(tmp_path / "forest"), replace(SMALL, min_split=40).fit(noisy_examples, 3)
+    expected = model.transform(noisy_examples).collect()
+    model.save(path)
+    monkeypatch.delattr(forest_module, "_saved_nodes")
+    loaded = forest_module.ForestModel.load(spark, path, 3)
+    Forest(trees=1, max_depth=1).fit(noisy_examples, 3).save(path)
+    assert loaded.transform(noisy_examples).collect() == expected

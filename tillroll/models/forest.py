@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 import numpy as np
@@ -23,7 +23,7 @@ from tillroll import files
 from tillroll.functions.arrays import literal_array
 from tillroll.models import forest_votes
 from tillroll.models.examples import cached_vectors, with_mllib_probability
-from tillroll.models.forest_votes import probabilities, trees_from_nodes
+from tillroll.models.forest_votes import Trees, probabilities, trees_from_nodes
 from tillroll.workspace import temporary_folder, write_table
 
 # This code travels with the tasks, so executors need no copy of the package.
@@ -63,12 +63,14 @@ class _ForestClassifier(RandomForestClassifier):
 class ForestModel:
     """A fitted forest. A class that it never saw keeps its entry, as 0.
 
-    Nodes of the ``grown`` trees with fewer than ``min_split`` visits count as leaves.
+    Nodes of the ``grown`` trees with fewer than ``min_split`` visits count as leaves. A forest that was read
+    from files brings its ``loaded_trees``, laid out for scoring.
     """
 
     grown: RandomForestClassificationModel
     class_count: int
     min_split: int = 0
+    loaded_trees: Trees | None = field(default=None, repr=False, compare=False)
 
     @cached_property
     def forest(self) -> RandomForestClassificationModel:
@@ -85,16 +87,11 @@ class ForestModel:
     @cached_property
     def _probability(self) -> Callable[[Column], Column]:
         """Scores batches of visits from the forest's saved table of nodes."""
-        spark, class_count = SparkSession.active(), self.class_count
-        with temporary_folder(spark) as folder:
-            nodes = _saved_nodes(spark, self.grown, self.min_split, files.join(folder, "grown")).select(
-                F.col("treeID").alias("tree"),
-                *[f"nodeData.{name}" for name in ("id", "leftChild", "rightChild")],
-                F.col("nodeData.split.featureIndex").alias("feature"),
-                F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("threshold"),
-                F.col("nodeData.impurityStats").alias("counts"),
-            )
-            trees = trees_from_nodes(nodes.toArrow(), self.grown.getMaxDepth())
+        spark, class_count, trees = SparkSession.active(), self.class_count, self.loaded_trees
+        if trees is None:
+            with temporary_folder(spark) as folder:
+                nodes = _saved_nodes(spark, self.grown, self.min_split, files.join(folder, "grown"))
+                trees = _scoring_trees(nodes, self.grown.getMaxDepth())
 
         @F.arrow_udf("array<double>")
         def probability(features: pa.Array) -> pa.Array:
@@ -114,7 +111,11 @@ class ForestModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str, class_count: int) -> ForestModel:
         """Read what :meth:`save` wrote."""
-        return cls(RandomForestClassificationModel.read().session(spark).load(path), class_count)
+        forest = RandomForestClassificationModel.read().session(spark).load(path)
+        if forest.totalNumNodes > MAX_COPIED_NODES:
+            return cls(forest, class_count)
+        nodes = spark.read.parquet(files.join(path, "data"))
+        return cls(forest, class_count, loaded_trees=_scoring_trees(nodes, forest.getMaxDepth()))
 
 
 @dataclass(frozen=True)
@@ -187,6 +188,18 @@ def _saved_nodes(spark: SparkSession, forest: RandomForestClassificationModel, m
     return nodes.withColumn("nodeData", F.when(node["rawCount"] < min_split, as_leaf).otherwise(node))
 
 
+def _scoring_trees(nodes: DataFrame, depth: int) -> Trees:
+    """Fetch MLlib's table of at most ``MAX_COPIED_NODES`` nodes, and lay it out for the tasks."""
+    needed = nodes.select(
+        F.col("treeID").alias("tree"),
+        *[f"nodeData.{name}" for name in ("id", "leftChild", "rightChild")],
+        F.col("nodeData.split.featureIndex").alias("feature"),
+        F.get("nodeData.split.leftCategoriesOrThreshold", 0).alias("threshold"),
+        F.col("nodeData.impurityStats").alias("counts"),
+    )
+    return trees_from_nodes(needed.toArrow(), depth)
+
+
 def _undo_small_splits(
     spark: SparkSession, forest: RandomForestClassificationModel, min_split: int
 ) -> RandomForestClassificationModel:
