@@ -265,3 +265,12 @@ def test_a_loaded_forest_scores_without_being_saved_again(spark, noisy_examples,
     loaded = forest_module.ForestModel.load(spark, path, 3)
     Forest(trees=1, max_depth=1).fit(noisy_examples, 3).save(path)
     assert loaded.transform(noisy_examples).collect() == expected
+
+
+def test_visits_are_shuffled_without_their_zeros(noisy_examples, monkeypatch):
+    shuffled = []
+    monkeypatch.setattr("tillroll.models.examples.into_shards", lambda rows, _: shuffled.append(rows) or rows)
+    with cached_vectors(noisy_examples, 3):
+        [rows] = shuffled
+        assert rows.columns == ["visit_id", "label", "vector"]
+        assert max(len(row.vector.values) for row in rows.collect()) == 3

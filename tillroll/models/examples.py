@@ -56,8 +56,8 @@ def into_shards(examples: DataFrame, shards: int) -> DataFrame:
 def cached_vectors(examples: DataFrame, class_count: int) -> Iterator[DataFrame]:
     """The examples as MLlib takes them, with ``label`` and ``vector``, kept cached inside the block.
 
-    Vectors of mostly zeros are sparse, which leaves the memory to the fit. Such a table passes through as it is,
-    so that many fits can share one.
+    Vectors of mostly zeros are shuffled, sorted and cached in sparse form, which leaves the memory to the fit.
+    Such a table passes through as it is, so that many fits can share one.
     """
     if "vector" in examples.columns:
         yield examples
@@ -69,11 +69,11 @@ def cached_vectors(examples: DataFrame, class_count: int) -> Iterator[DataFrame]
     width = examples.select(F.size("features")).first()[0]
     # Declaring the classes keeps the output as wide as the label set when a fold lacks the last ones.
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(class_count, 2)}}
-    shards = into_shards(examples.select("visit_id", "label", "features"), _partition_count(rows, width))
     label = F.col("label").cast("double").alias("label", metadata=classes)
     dense = array_to_vector("features").alias("dense", metadata={"ml_attr": {"num_attrs": width}})
     compact = VectorAssembler(inputCols=["dense"], outputCol="vector", handleInvalid="keep")
-    with cached(compact.transform(shards.select("visit_id", label, dense)).drop("dense")) as vectors:
+    compacted = compact.transform(examples.select("visit_id", label, dense)).drop("dense")
+    with cached(into_shards(compacted, _partition_count(rows, width))) as vectors:
         yield vectors
 
 
