@@ -14,8 +14,9 @@ from tests.comparing import assert_same_rows
 from tests.handmade import write_tables
 from tillroll.models import forest as forest_module
 from tillroll.models.basket_classifier import BasketClassifier
-from tillroll.models.examples import cached_vectors, with_mllib_probability
+from tillroll.models.examples import cached, cached_vectors, with_mllib_probability
 from tillroll.models.forest import Forest
+from tillroll.models.validation import cached_folds, cross_validate
 from tillroll.plans import comparison, forests, labels
 from tillroll.plans.restartable import StagedForestJob, csv_to_predictions_restartable
 from tillroll.plans.steps import models
@@ -274,3 +275,19 @@ def test_visits_are_shuffled_without_their_zeros(noisy_examples, monkeypatch):
         [rows] = shuffled
         assert rows.columns == ["visit_id", "label", "vector"]
         assert max(len(row.vector.values) for row in rows.collect()) == 3
+
+
+def test_cross_validation_caches_only_the_visits_of_the_running_fit(noisy_examples, monkeypatch):
+    with cached_folds(noisy_examples, 3) as folds:
+        expected = [fold.score(SMALL, 3) for fold in folds]
+    kept, counts = [], []
+
+    def counting_cache(rows):
+        counts.append(1 + sum(earlier.is_cached for earlier in kept))
+        kept.append(rows)
+        return cached(rows)
+
+    monkeypatch.setattr("tillroll.models.examples.MAX_VISITS_IN_FLIGHT", 1)
+    monkeypatch.setattr("tillroll.models.examples.cached", counting_cache)
+    assert cross_validate(SMALL, noisy_examples, 3) == expected
+    assert counts == [1, 1, 1]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.concurrency import in_parallel
-from tillroll.models.examples import Classifier, cached_vectors, fits_at_once
+from tillroll.models.examples import Classifier, cached_vectors, fits_at_once, spread_for_scoring
 from tillroll.models.network import Network
 from tillroll.operators.bounded import small_table
 from tillroll.operators.metrics import is_correct
@@ -36,7 +36,7 @@ class FoldScore(NamedTuple):
 
 
 @dataclass(frozen=True)
-class CachedFold:
+class Fold:
     """The two sides of a fold. They are None if either has no visits, as then there is nothing to judge."""
 
     number: int
@@ -55,34 +55,50 @@ class CachedFold:
         return FoldScore(self.number, self.fit_visits, self.validation_visits, correct, accuracy)
 
 
+def split_folds(examples: DataFrame, folds: int = FOLDS) -> list[Fold]:
+    """Count each ``fold`` of ``examples`` and describe its two sides, without computing them."""
+    sizes = dict(examples.groupBy("fold").count().take(folds + 1))
+
+    def sides(fold: int) -> Fold:
+        size = sizes.get(fold, 0)
+        others = sum(sizes.values()) - size
+        if not (size and others):
+            return Fold(fold, others, size)
+        return Fold(fold, others, size, outside_fold(examples, fold), examples.where(F.col("fold") == fold))
+
+    return [sides(fold) for fold in range(folds)]
+
+
 @contextmanager
-def cached_folds(examples: DataFrame, class_count: int, folds: int = FOLDS) -> Iterator[list[CachedFold]]:
+def cached_folds(examples: DataFrame, class_count: int, folds: int = FOLDS) -> Iterator[list[Fold]]:
     """Count, shuffle and cache each ``fold`` of ``examples`` once, for any number of fits inside the block."""
-    sizes = dict(examples.groupBy("fold").count().take(folds + 1))
     with ExitStack() as caches:
 
-        def prepare(fold: int) -> CachedFold:
-            size = sizes.get(fold, 0)
-            others = sum(sizes.values()) - size
-            if not (size and others):
-                return CachedFold(fold, others, size)
-            fit = caches.enter_context(cached_vectors(outside_fold(examples, fold), class_count))
-            validation = caches.enter_context(cached_vectors(examples.where(F.col("fold") == fold), class_count))
-            return CachedFold(fold, others, size, fit, validation)
+        def keep(side: DataFrame | None) -> DataFrame | None:
+            return None if side is None else caches.enter_context(cached_vectors(side, class_count))
 
-        yield [prepare(fold) for fold in range(folds)]
+        split = split_folds(examples, folds)
+        yield [replace(fold, fit=keep(fold.fit), validation=keep(fold.validation)) for fold in split]
 
 
 def cross_validate(
     classifier: Classifier, examples: DataFrame, class_count: int, folds: int = FOLDS
 ) -> list[FoldScore]:
-    """The accuracy of an MLlib ``classifier`` on each ``fold`` of ``examples`` when fitted on the others."""
-    with cached_folds(examples, class_count, folds) as prepared:
-        fits = [partial(fold.score, classifier, class_count) for fold in prepared]
-        return in_parallel(examples.sparkSession, fits, folds_at_once(prepared))
+    """The accuracy of an MLlib ``classifier`` on each ``fold`` of ``examples`` when fitted on the others.
+
+    Every side is used once, so only the visits of a running fit are cached.
+    """
+
+    def score(fold: Fold) -> FoldScore:
+        if fold.validation is not None:
+            fold = replace(fold, validation=spread_for_scoring(fold.validation))
+        return fold.score(classifier, class_count)
+
+    split = split_folds(examples, folds)
+    return in_parallel(examples.sparkSession, [partial(score, fold) for fold in split], folds_at_once(split))
 
 
-def folds_at_once(folds: list[CachedFold]) -> int:
+def folds_at_once(folds: list[Fold]) -> int:
     """How many of ``folds`` may be fitted side by side."""
     return fits_at_once(max((fold.fit_visits for fold in folds), default=0))
 
